@@ -1,6 +1,6 @@
 """Helpers for writing projections and banding rules as SQL text."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 Scalar = str | int | float | None
@@ -38,6 +38,27 @@ def struct_of(**fields: str) -> str:
     return f"struct({', '.join(named(fields))})"
 
 
+def names_where(conditions: Mapping[str, str]) -> str:
+    """The names whose condition holds, sorted and joined by commas; empty if there are none."""
+    names = (f"IF({conditions[name]}, {literal(name)}, NULL)" for name in sorted(conditions))
+    return f"concat_ws(',', {', '.join(names)})"
+
+
+def _partition_by(keys: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)}" if keys else ""
+
+
+def group_total(amount: str, keys: Sequence[str]) -> str:
+    """The window sum of ``amount`` over all rows with the same ``keys``."""
+    return f"sum({amount}) OVER ({_partition_by(keys)})"
+
+
+def total_before(amount: str, keys: Sequence[str], order: Sequence[str]) -> str:
+    """The window sum of ``amount`` over the earlier rows with the same ``keys``; 0 in the first."""
+    window = f"{_partition_by(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    return f"(sum({amount}) OVER ({window}) - {amount})"
+
+
 @dataclass(frozen=True)
 class Bands:
     """An ordered rule table: the first bound that a value satisfies decides its result.
@@ -50,6 +71,11 @@ class Bands:
     results: Mapping[Scalar, Scalar]
     otherwise: Scalar = None
 
+    @property
+    def outcomes(self) -> tuple[Scalar, ...]:
+        """Every result that the rule can give."""
+        return (*self.results.values(), self.otherwise)
+
     def of(self, value: str) -> str:
         """The expression that applies the rule to ``value``."""
         cases = " ".join(

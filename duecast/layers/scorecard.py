@@ -31,10 +31,14 @@ _COPIED_COLUMNS = (
 )
 
 
+def points(**traits: str) -> str:
+    """The expression of the score. ``traits`` gives expressions to use in place of gold columns."""
+    return " + ".join(rule.of(traits.get(column, column)) for column, rule in POINTS.items())
+
+
 def scorecard(gold: DataFrame) -> DataFrame:
     """Score warehouse gold rows, classify them and predict default."""
-    score = " + ".join(points.of(column) for column, points in POINTS.items())
-    return gold.selectExpr(*_COPIED_COLUMNS, f"{score} AS weighted_risk_score").selectExpr(
+    return gold.selectExpr(*_COPIED_COLUMNS, f"{points()} AS weighted_risk_score").selectExpr(
         "*",
         f"{RISK_CATEGORY.of('weighted_risk_score')} AS risk_category",
         f"{PREDICTED_DEFAULT.of('weighted_risk_score')} AS predicted_default",

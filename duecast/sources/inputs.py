@@ -37,6 +37,10 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
         self.files_per_batch = files_per_batch
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the named table."""
+        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def accounts(self) -> DataFrame:
         """The typed account book."""
         return self._table("bronze_accounts", schema.BRONZE_COLUMNS)
@@ -81,7 +85,7 @@ class Inputs:
         return read_parquet(self.spark, f"{escape_glob(self.folder)}/{name}.parquet", columns)
 
     def _stream(self, name: str, columns: Mapping[str, str]) -> DataFrame:
-        if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+        if not self.has(name):
             raise MissingInputError(f"there is no input table at {self.folder}/{name}.parquet")
         # The file source refuses the plain path of a single file, but takes a glob that matches it.
         pattern = f"{escape_glob(self.folder)}/{{{name}.parquet}}"

@@ -3,14 +3,17 @@
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write
 goes to a new subfolder of its table and counts only once a marker file is added to it::
 
-    <root>/gold/0000000003-full-<token>/_PUBLISHED       replaces everything before it
-    <root>/scored/0000000007-batch-<token>/_PUBLISHED    adds the rows of micro-batch 7
+    <root>/gold/0000000003-full-<token>/_PUBLISHED        replaces everything before it
+    <root>/scored/0000000007-batch-<token>/_PUBLISHED     adds the rows of micro-batch 7
+    <root>/decisions/0000000007-shards-<token>/_PUBLISHED replaces the shards that it holds
 
-Nothing is renamed, so the guarantee also holds on object stores. Each table has one writer.
+Publishing renames nothing, so the guarantee also holds on object stores. Each table has one
+writer and is written in one of the three ways.
 """
 
 import logging
 from collections import defaultdict
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +24,9 @@ from duecast.sources.scratch import Measured, Meter, scratch_folder
 
 log = logging.getLogger(__name__)
 
+SHARD = "shard"
 _MARKER = "_PUBLISHED"
-_FULL = "full"
-_BATCH = "batch"
+_FULL, _BATCH, _SHARDS = "full", "batch", "shards"
 
 
 class MissingTableError(LookupError):
@@ -41,19 +44,17 @@ class _Part(NamedTuple):
 
 
 class TableStore:
-    """The tables under one root folder, which is created with the first write."""
+    """The tables under one root folder, which is created with the first write.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Without a root they go to the shared scratch folder and last as long as the application.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = Folder(spark, root)
+        self.root = Folder(spark, str(root) if root else scratch_folder(spark))
         self._schemas: dict[str, StructType] = {}
         self._own_versions: dict[str, list[OwnedFolder]] = defaultdict(list)
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "TableStore":
-        """An empty store in the shared scratch folder, for results that need not be kept."""
-        return cls(spark, scratch_folder(spark))
-
     def replace(self, table: str, frame: DataFrame, **measures: str) -> Measured:
         """Make ``frame`` the content of ``table``, once its stored row count is verified.
 
@@ -66,69 +67,99 @@ class TableStore:
         found = stored.frame.count()
         if found != stored.rows:
             raise RowCountError(f"wrote {stored.rows} rows to {folder.path} but found {found}")
-        self._publish_version(table, folder)
+        self._publish(folder)
+        self._retire_own_versions(table, folder)
         log.info("table %s: %d rows %s", table, stored.rows, stored.measures or "")
         return stored
 
+    def replace_stamped(self, table: str, frame: DataFrame, stamp: str = "run_at") -> DataFrame:
+        """Like ``replace``, storing the time of the run as ``stamp``. Returns the rows without."""
+        stamped = frame.selectExpr("*", f"current_timestamp() AS {stamp}")
+        return self.replace(table, stamped).frame.drop(stamp)
+
     def append_batch(self, table: str, frame: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of a micro-batch, unless an earlier attempt did. Returns them as stored."""
-        for part in self._published(table, f"{batch_id:010d}-{_BATCH}"):
+        for part in self._published(table, batch_id):
             return self._scan(table, [part.folder])
         folder = self._write(table, frame, batch_id, _BATCH)
-        self.root.touch(f"{folder.name}/{_MARKER}")
+        self._publish(folder)
         return self._scan(table, [folder.name])
 
-    def replace_as_of_batch(self, table: str, frame: DataFrame, batch_id: int) -> None:
-        """Make ``frame`` the whole content of a streamed table, up to and including a batch."""
-        if not self._published(table, f"{batch_id:010d}-{_FULL}"):
-            self._publish_version(table, self._write(table, frame, batch_id, _FULL))
-
-    def has(self, table: str) -> bool:
-        """Whether anything has been published to ``table``."""
-        return bool(self._published(table))
-
-    def read(self, table: str) -> DataFrame:
-        """The current rows of ``table``."""
-        current, _ = self._current_and_superseded(table)
-        if not current:
+    def replace_shards(self, table: str, frame: DataFrame, batch_id: int) -> None:
+        """Replace, all at once, the shards that occur in the integer ``SHARD`` column."""
+        self._publish(self._write(table, frame, batch_id, _SHARDS, SHARD))
+
+    def declare(self, table: str, schema: StructType) -> None:
+        """Let ``table`` read as empty until something is published to it."""
+        self._schemas[table] = schema
+
+    def has(self, table: str, batch_id: int | None = None) -> bool:
+        """Whether anything, or the given micro-batch, has been published to ``table``."""
+        return bool(self._published(table, batch_id))
+
+    def read(self, table: str, shards: Collection[int] | None = None) -> DataFrame:
+        """The current rows of ``table``, or of some of its shards."""
+        folders = self._current(table)
+        if shards is not None:
+            endings = tuple(f"/{SHARD}={shard}" for shard in shards)
+            folders = [folder for folder in folders if folder.endswith(endings)]
+        if not folders and table not in self._schemas:
             raise MissingTableError(f"there is no table {table!r} in {self.root.path}")
-        return self._scan(table, [part.folder for part in current])
+        return self._scan(table, folders)
 
     def tables(self) -> list[str]:
         """The names of all tables."""
         return sorted({marker.split("/")[0] for marker in self.root.glob(f"*/*/{_MARKER}")})
 
+    def register_views(self) -> None:
+        """Make every table, as it is now, available to ``spark.sql`` under its name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table)
+
     def superseded(self, table: str) -> list[str]:
         """Folders of ``table`` that are no longer read, for a retention policy to expire."""
-        _, superseded = self._current_and_superseded(table)
-        return [self.root.child(part.folder) for part in superseded]
+        in_use = {folder.partition(f"/{SHARD}=")[0] for folder in self._current(table)}
+        parts = self._published(table)
+        return [self.root.child(part.folder) for part in parts if part.folder not in in_use]
 
-    def _write(self, table: str, frame: DataFrame, number: int, kind: str) -> OwnedFolder:
+    def _write(
+        self, table: str, frame: DataFrame, number: int, kind: str, *partition_by: str
+    ) -> OwnedFolder:
         folder = self.root.new_subfolder(f"{table}/{number:010d}-{kind}")
-        frame.write.parquet(folder.path)
-        self._schemas[table] = frame.schema
+        frame.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        self.declare(table, StructType([f for f in frame.schema if f.name not in partition_by]))
         return folder
 
-    def _publish_version(self, table: str, folder: OwnedFolder) -> None:
-        """Publish, keeping two of this run's versions: readers may still be on the one before."""
+    def _publish(self, folder: OwnedFolder) -> None:
         self.root.touch(f"{folder.name}/{_MARKER}")
+
+    def _retire_own_versions(self, table: str, newest: OwnedFolder) -> None:
+        """Keep two of the versions that this run wrote: readers may still be on the older one."""
         versions = self._own_versions[table]
-        versions.append(folder)
+        versions.append(newest)
         while len(versions) > 2:
             versions.pop(0).remove()
 
-    def _published(self, table: str, prefix: str = "") -> list[_Part]:
+    def _published(self, table: str, number: int | None = None) -> list[_Part]:
+        prefix = "" if number is None else f"{number:010d}"
         parts = []
         for marker in self.root.glob(f"{table}/{prefix}*/{_MARKER}"):
             folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = folder.removeprefix(f"{table}/").split("-")
-            parts.append(_Part(int(number), kind, folder))
-        return sorted(parts, key=lambda part: (part.number, part.kind == _FULL))
+            digits, kind, _ = folder.removeprefix(f"{table}/").split("-")
+            parts.append(_Part(int(digits), kind, folder))
+        return sorted(parts)
 
-    def _current_and_superseded(self, table: str) -> tuple[list[_Part], list[_Part]]:
+    def _current(self, table: str) -> list[str]:
         parts = self._published(table)
-        start = max((at for at, part in enumerate(parts) if part.kind == _FULL), default=0)
-        return parts[start:], parts[:start]
+        folders = [part.folder for part in parts]
+        if not parts or parts[-1].kind == _BATCH:
+            return folders
+        if parts[-1].kind == _FULL:
+            return folders[-1:]
+        published = set(folders)
+        written = (path.rpartition("/") for path in self.root.glob(f"{table}/*/{SHARD}=*"))
+        newest = {shard: folder for folder, _, shard in written if folder in published}
+        return [f"{folder}/{shard}" for shard, folder in newest.items()]
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read
