@@ -110,3 +110,6 @@ def daily_run(
     log.info("the daily job %s", "succeeded" if passed else "was stopped by the quality gate")
     listing = small_table(spark, outcomes, "table_name", "task", "status", "row_count")
     return listing.withColumn("row_count", listing.row_count.cast("bigint"))
+
+
+JOBS = (daily_run,)

@@ -79,3 +79,12 @@ def branch_score_drift(spark: SparkSession, source: str, model: str | None = Non
     train, _ = split_features(inputs)
     applicants = with_gold_columns(inputs.events().where("branch_id IS NOT NULL"))
     return score_drift(with_probability(train, trees), with_probability(applicants, trees), "branch_id")
+
+
+JOBS = (
+    feature_drift_log,
+    application_drift,
+    application_drift_approx,
+    retrain_recommendation,
+    branch_score_drift,
+)

@@ -60,3 +60,6 @@ def csv_delivery_audit(spark: SparkSession, source: str, output: str | None = No
         history = history.unionByName(extend(earlier.drop("in_latest_run"), in_latest_run="false"))
     stored = store.replace(DELIVERY_AUDIT, history, blocked_files="count_if(gate = 'BLOCKED')")
     return stored.frame.where("in_latest_run").select(*verdicts.columns)
+
+
+JOBS = (bronze_ingest_upload, bronze_ingest_csv, csv_delivery_audit)

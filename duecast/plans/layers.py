@@ -97,3 +97,6 @@ def feature_matrix(spark: SparkSession, source: str) -> DataFrame:
 def application_features(spark: SparkSession, source: str) -> DataFrame:
     """The 38 model features of every incoming application, derived as for the account book."""
     return model_features(with_gold_columns(Inputs(spark, source).events()), "event_id")
+
+
+JOBS = (silver_transform, gold_features, gold_upload_merge, feature_matrix, application_features)

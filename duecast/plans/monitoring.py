@@ -150,3 +150,18 @@ def model_monitoring_run(spark: SparkSession, source: str, output: str | None =
     """Retrain the weighted model and sum up its performance, drift, stability and fairness."""
     data = Dataset.from_gold(gold_of(Inputs(spark, source).accounts()))
     return monitor_model(TableStore(spark, output), data, Boosted.fit(data))
+
+
+JOBS = (
+    model_performance_log,
+    classification_report,
+    roc_auc_approx,
+    probability_labels,
+    prediction_stability,
+    monthly_model_tracking,
+    segment_performance_age,
+    segment_performance_credit,
+    fairness_by_gender,
+    disparate_impact,
+    model_monitoring_run,
+)

@@ -138,3 +138,17 @@ def unique_applications_approx(spark: SparkSession, source: str) -> DataFrame:
     )
     estimate = "least(hll_sketch_estimate(sketch), events) AS unique_applications"
     return scopes.selectExpr("scope", "branch_id", "events", estimate)
+
+
+JOBS = (
+    bronze_summary,
+    bronze_describe,
+    bronze_describe_approx,
+    bronze_null_profile,
+    bronze_preview,
+    category_value_counts,
+    silver_quality_report,
+    gold_summary,
+    layer_counts,
+    unique_applications_approx,
+)

@@ -81,3 +81,14 @@ def quality_gate(
         decisions = pin(decisions).frame
         quality.enforce_gate(decisions.where("row_window = 'default'"))
     return decisions
+
+
+JOBS = (
+    data_quality_run,
+    quality_checks_bronze,
+    quality_checks_silver,
+    quality_checks_gold,
+    quality_checks_distribution,
+    quality_summary,
+    quality_gate,
+)

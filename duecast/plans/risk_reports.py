@@ -159,3 +159,19 @@ def high_risk_profile(spark: SparkSession, source: str, groups: int = 10) -> Dat
         customer_count="count(*)",
     )
     return profiles.orderBy(profiles.customer_count.desc(), *keys).limit(groups)
+
+
+JOBS = (
+    default_rate_by_months_delayed,
+    default_rate_by_risk_band,
+    default_rate_by_education,
+    default_rate_by_age_group,
+    default_rate_by_credit_bucket,
+    default_rate_by_latest_status,
+    default_rate_by_utilization,
+    scorecard_category_distribution,
+    scorecard_confusion_matrix,
+    scorecard_metrics,
+    scorecard_score_distribution,
+    high_risk_profile,
+)

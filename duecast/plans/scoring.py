@@ -110,3 +110,15 @@ def batch_responses(spark: SparkSession, source: str, model: str | None = None)
     batches = spread(inputs.requests().where(f"endpoint = '{validation.BATCH_ENDPOINT}'"))
     accepted = where_computed(validation.validate_requests(batches), "status = 'accepted'")
     return batch_answers(answer_requests(accepted, serving_model(inputs, model)))
+
+
+JOBS = (
+    portfolio_scoring,
+    scorecard_versus_model,
+    tree_contributions,
+    contribution_importance,
+    customer_reason_codes,
+    validate_requests,
+    score_requests,
+    batch_responses,
+)

@@ -69,3 +69,15 @@ def stream_daily_drift(spark: SparkSession, source: str, output: str | None = No
     inputs, store = Inputs(spark, source), TableStore(spark, output)
     baseline = drift.fixed_baseline(store, lambda: split_features(inputs)[0])
     return drift.keep_daily_drift(inputs.event_stream(), baseline, store)
+
+
+JOBS = (
+    stream_score_applications,
+    stream_batch_metrics,
+    stream_summary,
+    stream_window_metrics,
+    stream_latest_decision,
+    stream_validation,
+    stream_score_requests,
+    stream_daily_drift,
+)

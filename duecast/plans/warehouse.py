@@ -62,3 +62,6 @@ def warehouse_run(spark: SparkSession, source: str, output: str | None = None) -
     silver_rows = store.replace_stamped(SILVER, silver.warehouse_silver(bronze_rows), LOADED_AT)
     gold_rows = store.replace_stamped(GOLD, gold.warehouse_gold(silver_rows), LOADED_AT)
     return store.replace(SCORES, scorecard(gold_rows)).frame
+
+
+JOBS = (warehouse_bronze, warehouse_silver, warehouse_gold, risk_scorecard, warehouse_run)
