@@ -4,16 +4,29 @@ Spark's own casts are too forgiving for uploads: they read ``2d``, ``NaN`` and `
 numbers. A pattern therefore decides what a number is, and the cast only converts it.
 """
 
-import sys
+from collections.abc import Iterable
 
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
+# Fewer than 309 digits cannot overflow a double.
+_PLAIN = r"\A[0-9-]{0,308}+\z"
+
+
+def all_plain(cells: Iterable[str]) -> str:
+    """Whether the cells hold nothing but digits and minus signs, so that casts read them right.
+
+    Most rows do, and matching one pattern per row costs a fraction of matching one per cell.
+    """
+    return f"concat_ws('', {', '.join(cells)}) RLIKE r'{_PLAIN}'"
 
 
 def as_double(cell: str) -> str:
-    """A finite number in decimal or exponent notation, ignoring spaces around it."""
-    value = f"try_cast({cell} AS DOUBLE)"
-    return f"IF({cell} RLIKE r'{_NUMBER}' AND abs({value}) <= {sys.float_info.max}D, {value}, NULL)"
+    """A finite number in decimal or exponent notation, ignoring spaces around it.
+
+    Its remainder by infinity is the number itself, but NaN if the number overflowed.
+    """
+    finite = f"nanvl(try_cast({cell} AS DOUBLE) % double('inf'), NULL)"
+    return f"IF({cell} RLIKE r'{_NUMBER}', {finite}, NULL)"
 
 
 def strict_number(cell: str, sql_type: str) -> str:

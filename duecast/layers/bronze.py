@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import named, names_where
-from duecast.functions.numbers import lenient_number, strict_number
+from duecast.functions.expressions import names_where
+from duecast.functions.numbers import all_plain, lenient_number, strict_number
 from duecast.operators.frames import extend, where_computed
 from duecast.schema import ACCOUNT_FIELDS, BRONZE_COLUMNS, LABEL, MONTHS
 
@@ -32,6 +32,8 @@ HEADINGS = {
     LABEL: ("Y", "X24", "default.payment.next.month", "default payment next month"),
 }
 
+_TYPED_COLUMNS = [f"typed_{name} AS {name}" for name in BRONZE_COLUMNS]
+
 
 class UnknownLayoutError(ValueError):
     """None of an upload's columns is a bronze column."""
@@ -53,13 +55,18 @@ def standard_cells(upload: DataFrame) -> DataFrame:
     return upload.selectExpr(*(f"string({cells.get(name, 'NULL')}) AS {name}" for name in HEADINGS))
 
 
-def _converted(read_number: Callable[[str, str], str]) -> dict[str, str]:
-    return {name: read_number(name, sql_type) for name, sql_type in BRONZE_COLUMNS.items()}
+def _with_numbers(cells: DataFrame, read_number: Callable[[str, str], str]) -> DataFrame:
+    """Add each bronze column as a number, under its name with ``typed_`` in front."""
+    numbers = {
+        f"typed_{name}": f"IF(plain, try_cast({name} AS {sql_type}), {read_number(name, sql_type)})"
+        for name, sql_type in BRONZE_COLUMNS.items()
+    }
+    return extend(extend(cells, plain=all_plain(BRONZE_COLUMNS)), **numbers)
 
 
 def typed_leniently(cells: DataFrame, *keep: str) -> DataFrame:
     """``keep`` and the bronze columns as numbers; an unreadable cell becomes null."""
-    return cells.selectExpr(*keep, *named(_converted(lenient_number)))
+    return _with_numbers(cells, lenient_number).selectExpr(*keep, *_TYPED_COLUMNS)
 
 
 def daily_bronze(upload: DataFrame) -> DataFrame:
@@ -73,12 +80,9 @@ def strict_bronze(upload: DataFrame) -> tuple[DataFrame, DataFrame]:
     Header rows and rows without an id cell are in neither.
     """
     cells = standard_cells(upload).where("id <> 'ID'")
-    numbers = {f"typed_{name}": number for name, number in _converted(strict_number).items()}
     unreadable = {name: f"{name} IS NOT NULL AND typed_{name} IS NULL" for name in BRONZE_COLUMNS}
-    judged = extend(extend(cells, **numbers), bad_cells=names_where(unreadable))
-    loaded = where_computed(judged, "bad_cells = ''")
-    rejected = where_computed(judged, "bad_cells <> ''")
+    judged = extend(_with_numbers(cells, strict_number), bad_cells=names_where(unreadable))
     return (
-        loaded.selectExpr(*(f"typed_{name} AS {name}" for name in BRONZE_COLUMNS)),
-        rejected.select(*BRONZE_COLUMNS, "bad_cells"),
+        where_computed(judged, "bad_cells = ''").selectExpr(*_TYPED_COLUMNS),
+        where_computed(judged, "bad_cells <> ''").select(*BRONZE_COLUMNS, "bad_cells"),
     )

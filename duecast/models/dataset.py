@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 
 from duecast.layers.features import model_features
 from duecast.models.split import TEST, TRAIN, with_folds, with_sides
+from duecast.operators.frames import spread
 from duecast.schema import LABEL
 from duecast.sources.scratch import pin
 
 
+def _feature_rows(gold: DataFrame, usable: DataFrame, *keep: str) -> DataFrame:
+    return spread(model_features(usable, "id", f"{LABEL} AS actual", *keep), scan=gold)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Both sides of the split as ``id``, ``gender``, ``actual`` and the features.
@@ -26,7 +31,7 @@ class Dataset:
     def from_gold(cls, gold: DataFrame) -> "Dataset":
         """Split the usable gold rows. They are pinned, because training reads them many times."""
         rows = pin(
-            model_features(with_sides(gold), "id", "side", "gender", f"{LABEL} AS actual"),
+            _feature_rows(gold, with_sides(gold), "side", "gender"),
             train_rows=f"count_if({TRAIN})",
             train_defaults=f"count_if({TRAIN} AND actual = 1)",
         )
@@ -42,4 +47,4 @@ class Dataset:
 def folded_rows(gold: DataFrame, fold: str) -> DataFrame:
     """``id``, ``actual``, ``fold`` and the features of the gold rows that have the given fold."""
     rows = with_folds(gold).where(f"{fold} IS NOT NULL")
-    return pin(model_features(rows, "id", f"{LABEL} AS actual", f"{fold} AS fold")).frame
+    return pin(_feature_rows(gold, rows, f"{fold} AS fold")).frame

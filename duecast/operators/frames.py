@@ -51,10 +51,12 @@ def column_name(columns: Sequence[str]) -> str:
     return f"array({literals(columns)})[column_no]"
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a part of a table that is too small to have a file split for each.
 
-    For scans that feed costly per-row work. A table with enough splits is not shuffled.
+    For rows that feed costly work. ``scan`` is the table that they come from, if ``frame`` is more
+    than a scan. A table with enough splits is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    splits = (frame if scan is None else scan).select().rdd.getNumPartitions()
+    return frame.repartition(cores) if 2 * splits <= cores else frame

@@ -6,59 +6,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import array_of, literal, struct_of
-from duecast.operators.frames import column_name, extend, melt, summarise
-from duecast.operators.quantiles import exact_quantiles
+from duecast.operators.frames import extend, melt, small_table, summarise
+from duecast.operators.quantiles import exact_quantiles, sketched_quantiles
 
-# Approximate quartiles are off by at most one part in this many of the ranks.
-SKETCH_ACCURACY = 2_000
+_QUARTILES = [
+    f"quantiles[{at}] AS {name}"
+    for at, name in enumerate(("min_value", "p25", "p50", "p75", "max_value"))
+]
 
 
-def _per_column(frame: DataFrame, **aggregates: str) -> DataFrame:
-    """One row per column, from one pass. ``{0}`` in an aggregate stands for the column."""
-    rows = array_of(
-        struct_of(
-            column_name=literal(column),
-            **{name: aggregate.format(column) for name, aggregate in aggregates.items()},
-        )
-        for column in frame.columns
-    )
-    return frame.selectExpr(f"{rows} AS columns").selectExpr("inline(columns)")
+def _per_column(frame: DataFrame, *figures: DataFrame) -> DataFrame:
+    """Join figures by ``column_no``, keeping the columns of ``frame`` that have no values."""
+    table = small_table(frame.sparkSession, enumerate(frame.columns), "column_no", "column_name")
+    for more in figures:
+        table = table.join(more, "column_no", "left")
+    return extend(table, non_null="coalesce(total, 0)")
 
 
 def describe(frame: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of every column."""
-    moments = _per_column(frame, non_null="count({0})", mean="avg({0})", std="stddev_samp({0})")
-    names = ("min_value", "p25", "p50", "p75", "max_value")
-    quartiles = exact_quantiles(melt(frame, frame.columns), ["column_no"], parts=4).selectExpr(
-        f"{column_name(frame.columns)} AS column_name",
-        *(f"quantiles[{at}] AS {name}" for at, name in enumerate(names)),
-    )
-    return moments.join(quartiles, "column_name", "left")
+    values = melt(frame, frame.columns)
+    deviations = summarise(values, ["column_no"], std="stddev_samp(value)")
+    figures = _per_column(frame, exact_quantiles(values, ["column_no"], parts=4), deviations)
+    return figures.selectExpr("column_name", "non_null", "mean", "std", *_QUARTILES)
 
 
 def describe_approximately(frame: DataFrame) -> DataFrame:
     """Exact count and extremes and sketched quartiles of every column, from a single pass."""
-    sketched = _per_column(
-        frame,
-        non_null="count({0})",
-        min_value="double(min({0}))",
-        quartiles=f"percentile_approx(double({{0}}), array(0.25, 0.5, 0.75), {SKETCH_ACCURACY})",
-        max_value="double(max({0}))",
-    )
-    quartiles = (f"quartiles[{at}] AS {name}" for at, name in enumerate(("p25", "p50", "p75")))
-    return sketched.selectExpr("column_name", "non_null", "min_value", *quartiles, "max_value")
+    quartiles = sketched_quantiles(melt(frame, frame.columns), ["column_no"], parts=4)
+    return _per_column(frame, quartiles).selectExpr("column_name", "non_null", *_QUARTILES)
 
 
 def null_profile(frame: DataFrame, must_be_positive: Sequence[str]) -> DataFrame:
     """Missing values per column, and values of 0 or less in the ``must_be_positive`` columns."""
-    counts = _per_column(
-        frame,
-        total_records="count(*)",
-        null_count="count(*) - count({0})",
-        non_positive_count="count_if({0} <= 0)",
+    profiles = array_of(
+        struct_of(
+            column_name=literal(column),
+            total_records="count(*)",
+            null_count=f"count(*) - count({column})",
+            non_positive_count=(
+                f"count_if({column} <= 0)" if column in must_be_positive else "bigint(NULL)"
+            ),
+        )
+        for column in frame.columns
     )
-    applies = F.col("column_name").isin(*must_be_positive)
-    return counts.withColumn("non_positive_count", F.when(applies, F.col("non_positive_count")))
+    return summarise(frame, [], profiles=profiles).selectExpr("inline(profiles)")
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

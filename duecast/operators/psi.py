@@ -14,13 +14,11 @@ from duecast.functions.expressions import Bands, array_of
 from duecast.functions.rounding import rounded
 from duecast.operators.frames import summarise
 from duecast.operators.joins import broadcast_if_small
-from duecast.operators.quantiles import exact_quantiles
+from duecast.operators.quantiles import exact_quantiles, sketched_quantiles
 from duecast.sources.scratch import Measured, pin
 
 BINS = 10
 SMOOTHING = 0.001
-# Approximate deciles are off by at most one part in this many of the ranks.
-SKETCH_ACCURACY = 2_000
 
 # What an index says about a feature, and about a model's scores.
 FEATURE_STATUS = Bands("<", {0.10: "STABLE", 0.25: "MONITOR"}, "DRIFT")
@@ -55,11 +53,8 @@ class Baseline:
     @classmethod
     def approximate(cls, values: DataFrame, keys: Sequence[str]) -> "Baseline":
         """Bin by sketched deciles between the exact extremes. The bins are counted exactly."""
-        fractions = array_of(f"{decile / BINS}D" for decile in range(1, BINS))
-        deciles = f"percentile_approx(value, {fractions}, {SKETCH_ACCURACY})"
-        candidates = f"concat(array(min(value)), {deciles}, array(max(value)))"
-        distinct = f"array_distinct(transform({candidates}, edge -> edge + 0D))"
-        edges = cls(pin(summarise(values, keys, edges=distinct)), keys)
+        deciles = sketched_quantiles(values, keys, BINS)
+        edges = cls(pin(deciles.selectExpr(*keys, "array_distinct(quantiles) AS edges")), keys)
         table = edges._attach(edges.tally(values)).selectExpr(
             *keys,
             "edges",

@@ -1,4 +1,4 @@
-"""Exact quantiles by narrowing down, instead of sorting or gathering the values.
+"""Quantiles of large groups: exact ones without sorting or gathering the values, and sketched ones.
 
 One pass counts the values per coarse range. That tells which few ranges hold a wanted position;
 later passes look at those alone, cutting them finer until each is small enough to sort. All that
@@ -9,12 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import group_total, total_before
+from duecast.functions.expressions import array_of, group_total, total_before
 from duecast.operators.frames import extend, summarise
 from duecast.operators.joins import broadcast_if_small
 from duecast.sources.scratch import Measured, pin
 
 SORTABLE_ROWS = 2_000_000
+# A KLL sketch of this size misses a rank by less than 0.03% of the rows, 99 times out of 100.
+SKETCH_SIZE = 12_000
 
 # Rises with the value in steps of about 1%, for ratios and amounts alike; 131,073 cells at most.
 _CELL = "int(signum(value) * least(512 * sqrt(sqrt(sqrt(abs(value)))), 65536))"
@@ -56,6 +58,21 @@ def exact_quantiles(
         ranges = _narrow(celled, wanted, keys, parts, _PIECE)
 
 
+def sketched_quantiles(values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """``total`` and ``quantiles`` from a single pass. Only the count and the extremes are exact."""
+    sketches = summarise(
+        values.where("value IS NOT NULL").selectExpr(*keys, "value + 0D AS value"),
+        keys,
+        total="count(*)",
+        low="min(value)",
+        high="max(value)",
+        sketch=f"kll_sketch_agg_double(value, {SKETCH_SIZE})",
+    )
+    ranks = array_of(f"{part / parts}D" for part in range(1, parts))
+    quantiles = f"concat(array(low), kll_sketch_get_quantile_double(sketch, {ranks}), array(high))"
+    return sketches.selectExpr(*keys, "total", f"{quantiles} AS quantiles")
+
+
 def _holds_wanted_position(parts: int) -> str:
     """Whether a range, which begins at position ``start``, holds a neighbour of some quantile."""
     next_quantile = f"((start - 1) * {parts}) DIV greatest(total - 1, 1) + 1"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import array_of, literals, named, names_where
+from duecast.functions.expressions import array_of, named, names_where
 from duecast.functions.numbers import as_double
 from duecast.operators.frames import extend, where_computed
 from duecast.schema import ACCOUNT_FIELDS, MONTHLY_FIELDS
@@ -20,7 +20,8 @@ BATCH_ENDPOINT = "/predict_batch"
 LARGEST_BATCH = 1_000
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_APPLICATION = "map<string, string>"
+# As variants, fields may hold any JSON value, and an explicit null differs from an absent field.
+_APPLICATION = f"struct<{', '.join(f'{field}: variant' for field in ACCOUNT_FIELDS)}, seal: string>"
 _BATCH = f"struct<applications: array<{_APPLICATION}>, seal: string>"
 
 
@@ -36,7 +37,7 @@ def validate_applications(applications: DataFrame) -> DataFrame:
 
 
 def _with_objects(requests: DataFrame) -> DataFrame:
-    """Add ``objects``: the applications in the body as maps of text; null if it is malformed.
+    """Add ``objects``: the applications in the body; null if it is malformed.
 
     ``from_json`` stops after the first value and overlooks what follows it. So the body is parsed
     as the first element of a list whose second one is a seal, its own hash: the seal arrives in
@@ -54,7 +55,7 @@ def _with_objects(requests: DataFrame) -> DataFrame:
         batch=parsed(BATCH_ENDPOINT, _BATCH),
     )
     content = """CASE
-        WHEN try_element_at(get(single, 1), 'seal') = seal THEN array(single[0])
+        WHEN get(single, 1).seal = seal THEN array(single[0])
         WHEN get(batch, 1).seal = seal THEN batch[0].applications
     END"""
     objects = f"IF(forall({content}, object -> object IS NOT NULL), {content}, NULL)"
@@ -62,17 +63,14 @@ def _with_objects(requests: DataFrame) -> DataFrame:
 
 
 def _numbers_of(objects: str) -> str:
-    """Per object, the account fields as an array of doubles; null where one holds no number.
+    """Per object, the account fields as an array of doubles; null where one holds no number."""
 
-    Keys are searched from the end, so the last of repeated ones counts, and then the defaults.
-    """
-    fields = f"array({literals(ACCOUNT_FIELDS)})"
-    defaults = array_of("NULL" if field in REQUIRED_FIELDS else "'0'" for field in ACCOUNT_FIELDS)
-    entries = f"""transform({objects}, object -> struct(
-        concat(reverse(map_keys(object)), {fields}) AS names,
-        concat(reverse(map_values(object)), {defaults}) AS cells))"""
-    cells = f"transform({fields}, field -> sent.cells[int(array_position(sent.names, field)) - 1])"
-    return f"transform({entries}, sent -> transform({cells}, cell -> {as_double('cell')}))"
+    def text(field: str) -> str:
+        sent = f"try_cast(sent.{field} AS STRING)"
+        return sent if field in REQUIRED_FIELDS else f"IF(sent.{field} IS NULL, '0', {sent})"
+
+    cells = array_of(map(text, ACCOUNT_FIELDS))
+    return f"transform({objects}, sent -> transform({cells}, cell -> {as_double('cell')}))"
 
 
 def _is_acceptable(field: str, number: str) -> str:

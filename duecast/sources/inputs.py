@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast import schema
+from duecast.session import tuned
 from duecast.sources.folders import Folder, escape_glob
 
 
@@ -27,13 +28,13 @@ def read_parquet(
 
 
 class Inputs:
-    """The tables of one input folder.
+    """The tables of one input folder, read in a session that is ``tuned`` for their width.
 
     ``files_per_batch`` limits how many new files a stream takes into one micro-batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 10_000):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.folder = str(folder).rstrip("/")
         self.files_per_batch = files_per_batch
 
