@@ -43,9 +43,11 @@ def lenient_number(cell: str, sql_type: str) -> str:
     """
     if sql_type == "double":
         return as_double(cell)
+    nearest = f"try_cast({cell} AS DOUBLE)"
     exact = f"try_cast(trim({cell}) AS DECIMAL(38, 19))"
     return f"""CASE
         WHEN {cell} RLIKE r'{_INTEGER}' THEN try_cast({cell} AS {sql_type})
-        WHEN {cell} RLIKE r'{_NUMBER}' AND try_cast({cell} AS DOUBLE) % 1 = 0 AND {exact} % 1 = 0
-            THEN try_cast({exact} AS {sql_type})
+        WHEN {cell} NOT RLIKE r'{_NUMBER}' OR {nearest} % 1 <> 0 THEN NULL
+        WHEN {nearest} = 0 THEN 0
+        WHEN {exact} % 1 = 0 THEN try_cast({exact} AS {sql_type})
     END"""

@@ -10,7 +10,8 @@ GENDER = Bands("=", {1: "male", 2: "female"}, "unknown")
 EDUCATION = Bands("=", {1: "graduate_school", 2: "university", 3: "high_school"}, "other")
 MARITAL_STATUS = Bands("=", {1: "married", 2: "single"}, "other")
 
-REPORTABLE = "credit_limit > 0 AND age > 0"
+MUST_BE_POSITIVE = ("credit_limit", "age")
+REPORTABLE = " AND ".join(f"{column} > 0" for column in MUST_BE_POSITIVE)
 
 
 def _categories(education_column: str) -> dict[str, str]:

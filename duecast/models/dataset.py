@@ -30,13 +30,9 @@ class Dataset:
     @classmethod
     def from_gold(cls, gold: DataFrame) -> "Dataset":
         """Split the usable gold rows. They are pinned, because training reads them many times."""
-        rows = pin(
-            _feature_rows(gold, with_sides(gold), "side", "gender"),
-            train_rows=f"count_if({TRAIN})",
-            train_defaults=f"count_if({TRAIN} AND actual = 1)",
-        )
-        train, test = (rows.frame.where(side).drop("side") for side in (TRAIN, TEST))
-        return cls(train, test, **rows.measures)
+        rows = pin(_feature_rows(gold, with_sides(gold), "side", "gender"))
+        train, test = (rows.where(side).drop("side") for side in (TRAIN, TEST))
+        return cls(train, test, *train.selectExpr("count(*)", "count_if(actual = 1)").first())
 
     @property
     def has_both_classes(self) -> bool:
@@ -47,4 +43,4 @@ class Dataset:
 def folded_rows(gold: DataFrame, fold: str) -> DataFrame:
     """``id``, ``actual``, ``fold`` and the features of the gold rows that have the given fold."""
     rows = with_folds(gold).where(f"{fold} IS NOT NULL")
-    return pin(_feature_rows(gold, rows, f"{fold} AS fold")).frame
+    return pin(_feature_rows(gold, rows, f"{fold} AS fold"))

@@ -25,6 +25,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Scalar]], *columns:
     return spark.sql(f"VALUES {values} AS small_table({', '.join(columns)})")
 
 
+def one_row_each(summary: DataFrame, key: str, values: Iterable[Scalar]) -> DataFrame:
+    """The row of a small ``summary`` for each of the values of ``key``; nulls where it has none."""
+    wanted = small_table(summary.sparkSession, ([value] for value in values), key)
+    return wanted.join(summary, key, "left")
+
+
 def one_row(*parts: DataFrame) -> DataFrame:
     """Put frames of at most one row each side by side. An empty one leaves its columns null."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import literals
-from duecast.sources.scratch import Measured, pin
+from duecast.sources.scratch import pin
 
 BROADCAST_ROWS = 1_000_000
 HOT_KEYS = 2_000
 
 
-def broadcast_if_small(table: Measured) -> DataFrame:
-    """The rows of a narrow table, marked for broadcast if their counted number allows it."""
-    return F.broadcast(table.frame) if table.rows <= BROADCAST_ROWS else table.frame
+def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """A narrow, pinned table, marked for broadcast if the count of its ``rows`` allows it."""
+    fits = (table.count() if rows is None else rows) <= BROADCAST_ROWS
+    return F.broadcast(table) if fits else table
 
 
 class Lookup:
@@ -26,6 +27,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: str):
         self.table = pin(table)
+        self.rows = self.table.count()
         self.key = key
 
     def attach_to(self, facts: DataFrame, only_where: str = "true") -> DataFrame:
@@ -33,8 +35,8 @@ class Lookup:
 
         A caller who knows that only facts ``only_where`` can match spares the rest the shuffle.
         """
-        key, table = self.key, self.table.frame
-        if self.table.rows <= BROADCAST_ROWS:
+        key, table = self.key, self.table
+        if self.rows <= BROADCAST_ROWS:
             return facts.join(F.broadcast(table), key, "left")
 
         can_match = F.expr(f"({key} IS NOT NULL AND ({only_where})) IS TRUE")

@@ -108,13 +108,13 @@ def approximate_auc(scored: DataFrame, keys: Sequence[str], tolerance: float) ->
     bins = extend(bins, score="bin", wins=half, doubt=f"IF(mixed, {half}, 0D)")
     merged = _merge(bins, keys, [*_CLASS_COUNTS, "doubt"])
     too_vague = f"doubt > {literal(tolerance)} * defaults * non_defaults"
-    estimates = pin(extend(merged, too_vague=too_vague), vague_groups="count_if(too_vague)")
+    estimates = pin(merged)
 
     columns = [*keys, *_CLASS_COUNTS, f"{_AUC} AS auc"]
-    result = estimates.frame.where("NOT too_vague").selectExpr(*columns)
-    if not estimates.measures["vague_groups"]:
+    result, vague = estimates.where(f"NOT {too_vague}").selectExpr(*columns), estimates.where(too_vague)
+    if not (groups := vague.count()):
         return result
-    crowded = scored.join(broadcast_if_small(estimates).where("too_vague"), list(keys), "semi")
+    crowded = scored.join(broadcast_if_small(vague, groups), list(keys), "semi")
     return result.unionByName(evaluate(crowded, keys).selectExpr(*columns))
 
 

@@ -63,8 +63,8 @@ def score_stability(scored: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per model, the drift of the later half of its scores, by ``order``, from the earlier half."""
     divided = halves(scored, ["model_name"], [*order, "score"])
     values = pin(divided.selectExpr("model_name", "score AS value", "first_half", "second_half"))
-    earlier = Baseline.exact(values.frame, ["model_name"], weight="first_half")
-    return earlier.compare(values.frame, weight="second_half").selectExpr(
+    earlier = Baseline.exact(values, ["model_name"], weight="first_half")
+    return earlier.compare(values, weight="second_half").selectExpr(
         "model_name",
         "baseline_records AS period_1_records",
         "records AS period_2_records",
@@ -102,7 +102,7 @@ def score_drift(baseline_scores: DataFrame, scores: DataFrame, by: str) -> DataF
     def values(frame: DataFrame) -> DataFrame:
         return extend(frame, column_no="0", value="score")
 
-    baseline = Baseline.exact(pin(values(baseline_scores.select("score"))).frame, ["column_no"])
+    baseline = Baseline.exact(pin(values(baseline_scores.select("score"))), ["column_no"])
     drift = baseline.compare(values(scores), [by]).where(LARGE_ENOUGH)
     return drift.selectExpr(
         by, "records", "mean AS avg_probability", "psi", f"{SCORE_STATUS.of('psi')} AS status"

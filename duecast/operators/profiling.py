@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import array_of, literal, struct_of
-from duecast.operators.frames import extend, melt, small_table, summarise
+from duecast.operators.frames import column_name, extend, melt, one_row_each, summarise
 from duecast.operators.quantiles import exact_quantiles, sketched_quantiles
 
 _QUARTILES = [
@@ -15,26 +15,26 @@ _QUARTILES = [
 ]
 
 
-def _per_column(frame: DataFrame, *figures: DataFrame) -> DataFrame:
-    """Join figures by ``column_no``, keeping the columns of ``frame`` that have no values."""
-    table = small_table(frame.sparkSession, enumerate(frame.columns), "column_no", "column_name")
-    for more in figures:
-        table = table.join(more, "column_no", "left")
-    return extend(table, non_null="coalesce(total, 0)")
+def _per_column(frame: DataFrame, figures: DataFrame, *keep: str) -> DataFrame:
+    return one_row_each(figures, "column_no", range(len(frame.columns))).selectExpr(
+        f"{column_name(frame.columns)} AS column_name",
+        "coalesce(total, 0) AS non_null",
+        *keep,
+        *_QUARTILES,
+    )
 
 
 def describe(frame: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of every column."""
     values = melt(frame, frame.columns)
+    quartiles = exact_quantiles(values, ["column_no"], parts=4)
     deviations = summarise(values, ["column_no"], std="stddev_samp(value)")
-    figures = _per_column(frame, exact_quantiles(values, ["column_no"], parts=4), deviations)
-    return figures.selectExpr("column_name", "non_null", "mean", "std", *_QUARTILES)
+    return _per_column(frame, quartiles.join(deviations, "column_no"), "mean", "std")
 
 
 def describe_approximately(frame: DataFrame) -> DataFrame:
     """Exact count and extremes and sketched quartiles of every column, from a single pass."""
-    quartiles = sketched_quantiles(melt(frame, frame.columns), ["column_no"], parts=4)
-    return _per_column(frame, quartiles).selectExpr("column_name", "non_null", *_QUARTILES)
+    return _per_column(frame, sketched_quantiles(melt(frame, frame.columns), ["column_no"], parts=4))
 
 
 def null_profile(frame: DataFrame, must_be_positive: Sequence[str]) -> DataFrame:

@@ -6,7 +6,6 @@ with just two distinct deciles, such as a 0/1 flag, has a single bin and so cann
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +14,7 @@ from duecast.functions.rounding import rounded
 from duecast.operators.frames import summarise
 from duecast.operators.joins import broadcast_if_small
 from duecast.operators.quantiles import exact_quantiles, sketched_quantiles
-from duecast.sources.scratch import Measured, pin
+from duecast.sources.scratch import pin
 
 BINS = 10
 SMOOTHING = 0.001
@@ -25,16 +24,17 @@ FEATURE_STATUS = Bands("<", {0.10: "STABLE", 0.25: "MONITOR"}, "DRIFT")
 SCORE_STATUS = Bands("<", {0.10: "STABLE", 0.25: "MONITOR"}, "ALERT")
 
 
-@dataclass(frozen=True)
 class Baseline:
     """The binned distribution of a ``value`` column, one row per group of ``keys``.
 
-    The table has ``edges``, ``baseline_records``, ``baseline_mean`` and ``baseline_tails``: for
-    each bin, the number of values in it or in a higher bin.
+    The pinned or stored table has ``edges``, ``baseline_records``, ``baseline_mean`` and
+    ``baseline_tails``: for each bin, the number of values in it or in a higher bin.
     """
 
-    table: Measured
-    keys: Sequence[str]
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table = table
+        self.keys = list(keys)
+        self._join_side = broadcast_if_small(table)
 
     @classmethod
     def exact(cls, values: DataFrame, keys: Sequence[str], weight: str = "1L") -> "Baseline":
@@ -99,4 +99,4 @@ class Baseline:
         return self.index(self.tally(values, by, weight))
 
     def _attach(self, frame: DataFrame) -> DataFrame:
-        return frame.join(broadcast_if_small(self.table), list(self.keys))
+        return frame.join(self._join_side, self.keys)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from duecast.functions.expressions import array_of, group_total, total_before
 from duecast.operators.frames import extend, summarise
 from duecast.operators.joins import broadcast_if_small
-from duecast.sources.scratch import Measured, pin
+from duecast.sources.scratch import pin
 
 SORTABLE_ROWS = 2_000_000
 # A KLL sketch of this size misses a rank by less than 0.03% of the rows, 99 times out of 100.
@@ -52,10 +52,14 @@ def exact_quantiles(
     )
     ranges = ranges.drop("amount").where(_holds_wanted_position(parts))
     while True:
-        wanted = pin(ranges, largest=_LARGEST_OPEN_RANGE)
-        if wanted.measures["largest"] <= sortable_rows:
-            return _interpolate(_narrow(celled, wanted, keys, parts, "value"), keys, parts)
-        ranges = _narrow(celled, wanted, keys, parts, _PIECE)
+        wanted = pin(ranges)
+        count, largest = wanted.selectExpr("count(*)", _LARGEST_OPEN_RANGE).first()
+        sortable = largest <= sortable_rows
+        open_ranges = broadcast_if_small(wanted.where("low < high"), count)
+        pieces = _narrow(celled, open_ranges, keys, parts, "value" if sortable else _PIECE)
+        ranges = pieces.unionByName(wanted.where("low = high"))
+        if sortable:
+            return _interpolate(ranges, keys, parts)
 
 
 def sketched_quantiles(values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
@@ -80,10 +84,9 @@ def _holds_wanted_position(parts: int) -> str:
 
 
 def _narrow(
-    celled: DataFrame, wanted: Measured, keys: Sequence[str], parts: int, piece: str
+    celled: DataFrame, open_ranges: DataFrame, keys: Sequence[str], parts: int, piece: str
 ) -> DataFrame:
     """Cut the wanted ranges that hold several values into pieces, and keep the wanted pieces."""
-    open_ranges = broadcast_if_small(wanted).where("low < high")
     inside = celled.join(open_ranges, [*keys, "cell"]).where("value BETWEEN low AND high")
     pieces = summarise(
         extend(inside, piece=piece, range_start="start"),
@@ -92,7 +95,7 @@ def _narrow(
     )
     start = f"range_start + {total_before('rows', [*keys, 'range_start'], ['low'])}"
     narrowed = extend(pieces, start=start).where(_holds_wanted_position(parts))
-    return narrowed.drop("range_start", "piece").unionByName(wanted.frame.where("low = high"))
+    return narrowed.drop("range_start", "piece")
 
 
 def _interpolate(points: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:

@@ -6,6 +6,7 @@ from duecast.functions.expressions import array_of, named, names_where
 from duecast.functions.numbers import as_double
 from duecast.operators.frames import extend, where_computed
 from duecast.schema import ACCOUNT_FIELDS, MONTHLY_FIELDS
+from duecast.session import tuned
 
 # The required fields and their ranges. Monthly fields have no range and are 0 when absent.
 REQUIRED_FIELDS = {
@@ -19,10 +20,8 @@ SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/predict_batch"
 LARGEST_BATCH = 1_000
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # As variants, fields may hold any JSON value, and an explicit null differs from an absent field.
-_APPLICATION = f"struct<{', '.join(f'{field}: variant' for field in ACCOUNT_FIELDS)}, seal: string>"
-_BATCH = f"struct<applications: array<{_APPLICATION}>, seal: string>"
+_APPLICATION = f"struct<{', '.join(f'{field}: variant' for field in ACCOUNT_FIELDS)}>"
 
 
 def validate_applications(applications: DataFrame) -> DataFrame:
@@ -39,27 +38,21 @@ def validate_applications(applications: DataFrame) -> DataFrame:
 def _with_objects(requests: DataFrame) -> DataFrame:
     """Add ``objects``: the applications in the body; null if it is malformed.
 
-    ``from_json`` stops after the first value and overlooks what follows it. So the body is parsed
+    Spark's parsers stop after the first value and overlook what follows it. So the body is parsed
     as the first element of a list whose second one is a seal, its own hash: the seal arrives in
     second place only if the body was exactly one value.
     """
-    sealed = """concat('[', body, ',{"seal":"', seal, '"}]')"""
-
-    def parsed(endpoint: str, body_type: str) -> str:
-        values = f"from_json({sealed}, 'array<{body_type}>', {_STRICT_JSON})"
-        return f"IF(endpoint = '{endpoint}', {values}, NULL)"
-
-    envelopes = extend(
-        extend(requests, seal="string(xxhash64(body))"),
-        single=parsed(SINGLE_ENDPOINT, _APPLICATION),
-        batch=parsed(BATCH_ENDPOINT, _BATCH),
-    )
-    content = """CASE
-        WHEN get(single, 1).seal = seal THEN array(single[0])
-        WHEN get(batch, 1).seal = seal THEN batch[0].applications
+    tuned(requests.sparkSession)
+    seal = "string(xxhash64(body))"
+    parsed = extend(requests, sealed=f"try_parse_json(concat('[', body, ',', {seal}, ']'))")
+    content = f"""CASE endpoint
+        WHEN '{SINGLE_ENDPOINT}' THEN array(try_variant_get(sealed, '$[0]', '{_APPLICATION}'))
+        WHEN '{BATCH_ENDPOINT}'
+            THEN try_variant_get(sealed, '$[0].applications', 'array<{_APPLICATION}>')
     END"""
-    objects = f"IF(forall({content}, object -> object IS NOT NULL), {content}, NULL)"
-    return extend(envelopes, objects=objects)
+    well_formed = f"""try_variant_get(sealed, '$[1]', 'string') = {seal}
+        AND forall(content, object -> object IS NOT NULL)"""
+    return extend(extend(parsed, content=content), objects=f"IF({well_formed}, content, NULL)")
 
 
 def _numbers_of(objects: str) -> str:

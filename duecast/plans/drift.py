@@ -32,7 +32,7 @@ def split_features(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
 def store_holdout_drift(store: TableStore, train: DataFrame, test: DataFrame) -> DataFrame:
     """Replace the feature drift log with the drift of the test rows from the training rows."""
     drift = feature_drift(feature_baseline(train), test)
-    return store.replace(FEATURE_DRIFT_LOG, drift.withColumnRenamed("current_mean", "test_mean")).frame
+    return store.replace(FEATURE_DRIFT_LOG, drift.withColumnRenamed("current_mean", "test_mean"))
 
 
 def feature_drift_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

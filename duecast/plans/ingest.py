@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.layers.bronze import daily_bronze
-from duecast.operators.frames import extend
+from duecast.operators.frames import extend, summarise
 from duecast.operators.quality import audit_files
+from duecast.plans.reporting import report
 from duecast.schema import LABEL
 from duecast.sources.deliveries import Deliveries
 from duecast.sources.inputs import Inputs
@@ -16,15 +17,18 @@ DELIVERY_AUDIT = "delivery_audit"
 
 def store_bronze(store: TableStore, accounts: DataFrame) -> DataFrame:
     """Replace the bronze table, reporting how the label is distributed."""
-    return store.replace(
-        BRONZE,
-        accounts,
+    bronze = store.replace(BRONZE, accounts, verify=True)
+    labels = summarise(
+        bronze,
+        [],
         defaults=f"count_if({LABEL} = 1)",
         non_defaults=f"count_if({LABEL} = 0)",
         other_labels=f"count_if({LABEL} NOT IN (0, 1))",
         unlabelled=f"count_if({LABEL} IS NULL)",
         default_rate=f"avg({LABEL})",
-    ).frame
+    )
+    report("labels in bronze", labels)
+    return bronze
 
 
 def _deliveries(spark: SparkSession, source: str) -> Deliveries:
@@ -58,8 +62,7 @@ def csv_delivery_audit(spark: SparkSession, source: str, output: str | None = No
     if store.has(DELIVERY_AUDIT):
         earlier = store.read(DELIVERY_AUDIT).join(deliveries.headers, "file_name", "anti")
         history = history.unionByName(extend(earlier.drop("in_latest_run"), in_latest_run="false"))
-    stored = store.replace(DELIVERY_AUDIT, history, blocked_files="count_if(gate = 'BLOCKED')")
-    return stored.frame.where("in_latest_run").select(*verdicts.columns)
+    return store.replace(DELIVERY_AUDIT, history).where("in_latest_run").select(*verdicts.columns)
 
 
 JOBS = (bronze_ingest_upload, bronze_ingest_csv, csv_delivery_audit)

@@ -6,12 +6,14 @@ from duecast.layers.bronze import daily_bronze
 from duecast.layers.features import model_features, with_gold_columns
 from duecast.layers.gold import daily_gold
 from duecast.layers.merge import ROW_ACTION, merge_accounts
-from duecast.layers.silver import daily_silver
+from duecast.layers.silver import MUST_BE_POSITIVE, daily_silver
 from duecast.operators.frames import summarise
-from duecast.plans.reporting import log, report
+from duecast.operators.profiling import null_profile
+from duecast.plans.reporting import report
 from duecast.schema import LABEL
+from duecast.session import side_by_side
 from duecast.sources.inputs import Inputs
-from duecast.sources.scratch import Meter
+from duecast.sources.scratch import pin
 from duecast.sources.store import TableStore
 
 SILVER = "silver"
@@ -25,38 +27,26 @@ def gold_of(bronze: DataFrame) -> DataFrame:
 
 def store_silver(store: TableStore, bronze: DataFrame) -> DataFrame:
     """Replace the silver table, reporting the gaps and impossible values that bronze has."""
-    meter = Meter(
-        bronze,
-        {
-            **{f"null_{column}": f"count_if({column} IS NULL)" for column in bronze.columns},
-            "non_positive_limits": "count_if(credit_limit <= 0)",
-            "non_positive_ages": "count_if(age <= 0)",
-        },
+    silver, _ = side_by_side(
+        store.spark,
+        lambda: store.replace(SILVER, daily_silver(bronze), verify=True),
+        lambda: report("gaps in bronze", null_profile(bronze, MUST_BE_POSITIVE)),
     )
-    silver = store.replace(SILVER, daily_silver(meter.frame)).frame
-    log.info("bronze as read: %s", meter.reading(bronze).measures)
     return silver
 
 
 def store_gold(store: TableStore, silver: DataFrame) -> DataFrame:
-    """Replace the gold table, reporting the range of the risk score."""
-    return store.replace(
-        GOLD,
-        daily_gold(silver),
-        lowest_risk_score="min(total_risk_score)",
-        highest_risk_score="max(total_risk_score)",
-    ).frame
+    """Replace the gold table."""
+    return store.replace(GOLD, daily_gold(silver), verify=True)
 
 
 def merge_upload(store: TableStore, upload: DataFrame) -> DataFrame:
     """Merge an upload into the stored gold table. Readers see it as before or as after."""
-    bronze = daily_bronze(upload)
-    actions = {
-        action: f"count_if({ROW_ACTION} = '{action}')" for action in ("updated", "inserted", "kept")
-    }
-    merged = store.replace(GOLD, merge_accounts(store.read(GOLD), gold_of(bronze)), **actions)
-    report("upload rows without an id", summarise(bronze, [], skipped="count_if(id IS NULL)"))
-    return merged.frame
+    bronze = pin(daily_bronze(upload))
+    merged = store.replace(GOLD, merge_accounts(store.read(GOLD), gold_of(bronze)))
+    actions = merged.select(ROW_ACTION).union(bronze.where("id IS NULL").selectExpr("'skipped'"))
+    report("merged rows", summarise(actions, [ROW_ACTION], rows="count(*)"))
+    return merged
 
 
 def silver_transform(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from duecast.schema import FEATURES
 from duecast.session import side_by_side
 from duecast.sources.inputs import Inputs
 from duecast.sources.scratch import pin
-from duecast.sources.store import TableStore
+from duecast.sources.store import RUN_AT, TableStore
 
 PERFORMANCE_LOG = "model_performance_log"
 LOGGED_MODEL_PERFORMANCE = "logged_model_performance"
@@ -53,7 +53,7 @@ def model_performance_log(spark: SparkSession, source: str, output: str | None =
         *metrics.CONFUSION_COUNTS,
         *metrics.figures("default_rate", *metrics.PERFORMANCE, decimals=4),
     )
-    return TableStore(spark, output).replace_stamped(LOGGED_MODEL_PERFORMANCE, performance)
+    return TableStore(spark, output).replace(LOGGED_MODEL_PERFORMANCE, performance, stamp=RUN_AT)
 
 
 def classification_report(spark: SparkSession, source: str) -> DataFrame:
@@ -114,7 +114,7 @@ def monitor_model(store: TableStore, data: Dataset, model: Boosted) -> DataFrame
         model.score(data.test).selectExpr(
             "'weighted_boosting' AS model_name", "id", "gender", "age", "credit_limit", "actual", "score"
         )
-    ).frame
+    )
     measured = metrics.evaluate(scored, []).selectExpr(
         f"{literal(WEIGHTED_MODEL_TYPE)} AS model_type",
         f"bigint({data.train_rows}) AS train_size",
@@ -128,7 +128,7 @@ def monitor_model(store: TableStore, data: Dataset, model: Boosted) -> DataFrame
     by_limit = monitoring.segment_performance(scored, CREDIT_SEGMENT.of("credit_limit"))
     performance, drift, stability, *_ = side_by_side(
         store.spark,
-        lambda: store.replace_stamped(PERFORMANCE_LOG, measured),
+        lambda: store.replace(PERFORMANCE_LOG, measured, stamp=RUN_AT),
         lambda: store_holdout_drift(store, data.train, data.test),
         lambda: monitoring.score_stability(scored, ["id"]),
         lambda: report("performance by age", by_age),
@@ -141,7 +141,7 @@ def monitor_model(store: TableStore, data: Dataset, model: Boosted) -> DataFrame
         stability.selectExpr("psi AS prediction_psi"),
         monitoring.four_fifths_rule(scored).selectExpr("impact_ratio AS disparate_impact_ratio"),
     )
-    dashboard = pin(parts).frame
+    dashboard = pin(parts)
     report("monitoring dashboard", dashboard)
     return dashboard.selectExpr("* EXCEPT (recommendation, drifted)", "recommendation")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duecast.functions.rounding import percent, rounded
 from duecast.layers.gold import daily_gold, warehouse_gold
 from duecast.layers.scorecard import scorecard
-from duecast.layers.silver import daily_silver, warehouse_silver
+from duecast.layers.silver import MUST_BE_POSITIVE, daily_silver, warehouse_silver
 from duecast.operators import profiling
 from duecast.operators.frames import extend, summarise
 from duecast.plans.layers import gold_of
@@ -52,7 +52,7 @@ def bronze_describe_approx(spark: SparkSession, source: str) -> DataFrame:
 
 def bronze_null_profile(spark: SparkSession, source: str) -> DataFrame:
     """Missing values in each bronze column, and the limits and ages that are not positive."""
-    return profiling.null_profile(Inputs(spark, source).accounts(), ["credit_limit", "age"])
+    return profiling.null_profile(Inputs(spark, source).accounts(), MUST_BE_POSITIVE)
 
 
 def bronze_preview(spark: SparkSession, source: str, rows: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from duecast.operators.quality import DEFAULT_WINDOW, OPEN_WINDOW, RowWindow
 from duecast.plans.reporting import report
 from duecast.sources.inputs import Inputs
 from duecast.sources.scratch import pin
-from duecast.sources.store import TableStore
+from duecast.sources.store import RUN_AT, TableStore
 
 QUALITY_LOG = "data_quality_log"
 
@@ -22,7 +22,7 @@ def _layers(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, Dat
 
 def store_quality_log(store: TableStore, checks: DataFrame) -> DataFrame:
     """Replace the quality log, and report its totals and the gate."""
-    stored = store.replace_stamped(QUALITY_LOG, checks.coalesce(1))
+    stored = store.replace(QUALITY_LOG, checks.coalesce(1), stamp=RUN_AT)
     report("quality checks", quality.summarise_log(stored))
     report("quality gate", quality.decide_gate(stored))
     return stored
@@ -78,7 +78,7 @@ def quality_gate(
     logs = quality.under_windows(quality.quality_log(bronze, silver, gold), bronze, windows)
     decisions = quality.decide_gate(logs, "row_window")
     if enforce:
-        decisions = pin(decisions).frame
+        decisions = pin(decisions)
         quality.enforce_gate(decisions.where("row_window = 'default'"))
     return decisions
 

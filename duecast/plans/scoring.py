@@ -14,7 +14,7 @@ from duecast.models.serving import answer_requests, batch_answers
 from duecast.models.storage import serving_model
 from duecast.models.trees import Tree
 from duecast.operators import validation
-from duecast.operators.frames import extend, spread, where_computed
+from duecast.operators.frames import extend, one_row_each, spread, where_computed
 from duecast.operators.metrics import evaluate, figures
 from duecast.plans.layers import gold_of
 from duecast.schema import FEATURES, LABEL
@@ -43,7 +43,7 @@ def portfolio_scoring(
         f"{PREDICTION.of('score')} AS prediction",
         f"{SERVICE_LABEL.of('score')} AS risk_label",
     )
-    return TableStore(spark, output).replace(PORTFOLIO_PREDICTIONS, predictions).frame
+    return TableStore(spark, output).replace(PORTFOLIO_PREDICTIONS, predictions)
 
 
 def scorecard_versus_model(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
@@ -58,7 +58,8 @@ def scorecard_versus_model(spark: SparkSession, source: str, model: str | None =
         struct_of(scorer="'deployed_model'", score="score", verdict=PREDICTION.of("score")),
     ]
     both = scored.selectExpr(f"{LABEL} AS actual", f"inline({array_of(verdicts)})")
-    return evaluate(both, ["scorer"], predicted="verdict = 1").selectExpr(
+    counts = evaluate(both, ["scorer"], predicted="verdict = 1")
+    return one_row_each(counts, "scorer", ["scorecard", "deployed_model"]).fillna(0).selectExpr(
         "scorer",
         "records",
         "true_positives + false_positives AS predicted_defaults",
@@ -92,7 +93,7 @@ def validate_requests(spark: SparkSession, source: str, output: str | None = Non
     """Give every scoring request its verdict, and store the refused ones with body and reason."""
     validated = validation.validate_requests(spread(Inputs(spark, source).requests()))
     refused_body = F.expr("IF(status = 'accepted', NULL, body)")
-    verdicts = pin(validated.withColumn("body", refused_body).drop("applications")).frame
+    verdicts = pin(validated.withColumn("body", refused_body).drop("applications"))
     TableStore(spark, output).replace(REFUSED_REQUESTS, validation.refused_requests(verdicts))
     return verdicts.select("request_id", "status", "application_count", "invalid_fields")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duecast.layers import gold, silver
 from duecast.layers.bronze import strict_bronze
 from duecast.layers.scorecard import scorecard
+from duecast.plans.reporting import report
 from duecast.session import side_by_side
 from duecast.sources.inputs import Inputs
 from duecast.sources.store import TableStore
@@ -26,10 +27,10 @@ def _store_bronze(store: TableStore, upload: DataFrame) -> DataFrame:
     loaded, rejected = strict_bronze(upload)
     stored, _ = side_by_side(
         store.spark,
-        lambda: store.replace(BRONZE, loaded),
-        lambda: store.replace(QUARANTINE, rejected),
+        lambda: store.replace(BRONZE, loaded, verify=True),
+        lambda: report("rejected rows", store.replace(QUARANTINE, rejected).groupBy().count()),
     )
-    return stored.frame
+    return stored
 
 
 def warehouse_bronze(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -40,28 +41,28 @@ def warehouse_bronze(spark: SparkSession, source: str, output: str | None = None
 def warehouse_silver(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build warehouse silver from the accounts with a positive limit and age."""
     rows = silver.warehouse_silver(Inputs(spark, source).accounts())
-    return TableStore(spark, output).replace_stamped(SILVER, rows, LOADED_AT)
+    return TableStore(spark, output).replace(SILVER, rows, LOADED_AT, verify=True)
 
 
 def warehouse_gold(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build warehouse gold, with ratios to four decimals and no mean where a month is missing."""
     rows = reportable_gold(spark, source)
-    return TableStore(spark, output).replace_stamped(GOLD, rows, LOADED_AT)
+    return TableStore(spark, output).replace(GOLD, rows, LOADED_AT, verify=True)
 
 
 def risk_scorecard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Give every reportable account its scorecard points, risk category and predicted default."""
     scores = scorecard(reportable_gold(spark, source))
-    return TableStore(spark, output).replace(SCORES, scores).frame
+    return TableStore(spark, output).replace(SCORES, scores, verify=True)
 
 
 def warehouse_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Run the whole chain on the upload, each table from the stored one before it."""
     store = TableStore(spark, output)
     bronze_rows = _store_bronze(store, Inputs(spark, source).uploads())
-    silver_rows = store.replace_stamped(SILVER, silver.warehouse_silver(bronze_rows), LOADED_AT)
-    gold_rows = store.replace_stamped(GOLD, gold.warehouse_gold(silver_rows), LOADED_AT)
-    return store.replace(SCORES, scorecard(gold_rows)).frame
+    silver_rows = store.replace(SILVER, silver.warehouse_silver(bronze_rows), LOADED_AT, verify=True)
+    gold_rows = store.replace(GOLD, gold.warehouse_gold(silver_rows), LOADED_AT, verify=True)
+    return store.replace(SCORES, scorecard(gold_rows), verify=True)
 
 
 JOBS = (warehouse_bronze, warehouse_silver, warehouse_gold, risk_scorecard, warehouse_run)

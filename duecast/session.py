@@ -12,6 +12,8 @@ QUERY_SETTINGS = {
     # The JVM only interprets methods of more than 8,000 bytes, and the generated code of a wide
     # projection is one. Past this limit Spark splits it up, which makes features 4 times faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Of repeated keys in a request the last one counts; by default they make it unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 STARTUP_SETTINGS = {

@@ -1,13 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from duecast.functions.expressions import named
 from duecast.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -37,31 +33,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-@dataclass(frozen=True)
-class Measured:
-    """Rows on durable storage, with their number and whatever else was measured on the way."""
-
-    frame: DataFrame
-    rows: int
-    measures: dict[str, Any]
-
-
-class Meter:
-    """Counts the rows of ``frame`` and evaluates aggregates while an action consumes it."""
-
-    def __init__(self, frame: DataFrame, measures: dict[str, str]):
-        self._observation = Observation()
-        aggregates = named({"metered_rows": "count(*)", **measures})
-        self.frame = frame.observe(self._observation, *map(F.expr, aggregates))
-
-    def reading(self, stored: DataFrame) -> Measured:
-        """The figures of the finished action, attached to the rows that it stored."""
-        measures = dict(self._observation.get)
-        return Measured(stored, measures.pop("metered_rows"), measures)
-
-
-def pin(frame: DataFrame, **measures: str) -> Measured:
-    """Compute ``frame`` once into a reliable checkpoint, measuring it in the same pass."""
+def pin(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into a reliable checkpoint."""
     shared_folder(frame.sparkSession)
-    meter = Meter(frame, measures)
-    return meter.reading(meter.frame.checkpoint())
+    return frame.checkpoint()

@@ -17,13 +17,16 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duecast.session import side_by_side
 from duecast.sources.folders import Folder, OwnedFolder, escape_glob
-from duecast.sources.scratch import Measured, Meter, scratch_folder
+from duecast.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+RUN_AT = "run_at"
 SHARD = "shard"
 _MARKER = "_PUBLISHED"
 _FULL, _BATCH, _SHARDS = "full", "batch", "shards"
@@ -55,27 +58,27 @@ class TableStore:
         self._schemas: dict[str, StructType] = {}
         self._own_versions: dict[str, list[OwnedFolder]] = defaultdict(list)
 
-    def replace(self, table: str, frame: DataFrame, **measures: str) -> Measured:
-        """Make ``frame`` the content of ``table``, once its stored row count is verified.
+    def replace(
+        self, table: str, frame: DataFrame, stamp: str | None = None, verify: bool = False
+    ) -> DataFrame:
+        """Make ``frame`` the content of ``table``, and return its rows as stored.
 
-        ``measures`` are aggregate expressions to evaluate and log during the write.
+        ``stamp`` names a further column to store, with the time of the run. With ``verify``, the
+        rows of ``frame`` are counted on their own, which reads next to nothing of a layer that
+        only adds columns, and the table is published only if it holds as many.
         """
-        meter = Meter(frame, measures)
         parts = self._published(table)
-        folder = self._write(table, meter.frame, parts[-1].number + 1 if parts else 0, _FULL)
-        stored = meter.reading(self._scan(table, [folder.name]))
-        found = stored.frame.count()
-        if found != stored.rows:
-            raise RowCountError(f"wrote {stored.rows} rows to {folder.path} but found {found}")
+        stamped = frame.withColumn(stamp, F.current_timestamp()) if stamp else frame
+        folder = self._write(table, stamped, parts[-1].number + 1 if parts else 0, _FULL)
+        stored = self._scan(table, [folder.name])
+        if verify:
+            expected, found = side_by_side(self.spark, frame.count, stored.count)
+            if found != expected:
+                raise RowCountError(f"{folder.path} holds {found} rows instead of {expected}")
+            log.info("table %s holds %d rows", table, found)
         self._publish(folder)
         self._retire_own_versions(table, folder)
-        log.info("table %s: %d rows %s", table, stored.rows, stored.measures or "")
-        return stored
-
-    def replace_stamped(self, table: str, frame: DataFrame, stamp: str = "run_at") -> DataFrame:
-        """Like ``replace``, storing the time of the run as ``stamp``. Returns the rows without."""
-        stamped = frame.selectExpr("*", f"current_timestamp() AS {stamp}")
-        return self.replace(table, stamped).frame.drop(stamp)
+        return stored.drop(stamp) if stamp else stored
 
     def append_batch(self, table: str, frame: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of a micro-batch, unless an earlier attempt did. Returns them as stored."""

@@ -82,7 +82,7 @@ def batch_metrics(scores: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 def keep_batch_metrics(scored: DataFrame, store: TableStore) -> DataFrame:
     """Store the new scores, then bring the table of batch metrics up to date."""
-    return store.replace(BATCH_METRICS, batch_metrics(keep_scores(scored, store))).frame
+    return store.replace(BATCH_METRICS, batch_metrics(keep_scores(scored, store)))
 
 
 def _totals(scored: DataFrame) -> DataFrame:

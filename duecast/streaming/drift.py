@@ -9,7 +9,6 @@ from duecast.operators.frames import melt
 from duecast.operators.monitoring import FEATURE_NAME, feature_baseline
 from duecast.operators.psi import FEATURE_STATUS, Baseline
 from duecast.schema import FEATURES
-from duecast.sources.scratch import pin
 from duecast.sources.store import TableStore
 from duecast.streaming.sinks import KeyedTable, drain
 
@@ -19,10 +18,9 @@ _DAILY_DRIFT = KeyedTable("streaming_daily_drift", ["applied_day", "feature"], s
 
 def fixed_baseline(store: TableStore, training_features: Callable[[], DataFrame]) -> Baseline:
     """The baseline that this stream began with. Its running counts belong to these very bins."""
-    if store.has(BASELINE):
-        return Baseline(pin(store.read(BASELINE)), ["column_no"])
-    baseline = feature_baseline(training_features())
-    return Baseline(store.replace(BASELINE, baseline.table.frame), baseline.keys)
+    if not store.has(BASELINE):
+        store.replace(BASELINE, feature_baseline(training_features()).table)
+    return Baseline(store.read(BASELINE), ["column_no"])
 
 
 def keep_daily_drift(events: DataFrame, baseline: Baseline, store: TableStore) -> DataFrame:

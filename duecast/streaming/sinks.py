@@ -51,9 +51,9 @@ class KeyedTable:
             changes.write.format("noop").mode("append").save()
             return
         if store.has(self.name):
-            pinned = pin(changes, shards=f"collect_set({self.shard})")
-            stored = store.read(self.name, pinned.measures["shards"])
-            changes = self._merged(stored, pinned.frame)
+            pinned = pin(changes)
+            (touched,) = pinned.selectExpr(f"collect_set({self.shard})").first()
+            changes = self._merged(store.read(self.name, touched), pinned)
         store.replace_shards(self.name, extend(changes, **{SHARD: self.shard}), batch_id)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:

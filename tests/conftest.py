@@ -35,3 +35,17 @@ def tables() -> str:
 @pytest.fixture(scope="session")
 def odd_tables(small_tables, tmp_path_factory) -> str:
     return write_odd_tables(Path(small_tables), tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def setting(spark):
+    """Change settings of the session until the test ends."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
