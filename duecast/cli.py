@@ -9,6 +9,7 @@ from duecast.operators.quality import RowWindow
 from duecast.plans.catalog import JOBS
 from duecast.plans.training import STUDIES
 from duecast.session import build_session
+from duecast.sources.store import TableStore
 
 
 def _row_window(text: str) -> RowWindow:
@@ -36,18 +37,26 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("source", help="folder of the input tables")
         command.add_argument("--save", help="new folder for the whole result, instead of a preview")
-        for option in list(inspect.signature(job).parameters)[2:]:
+        options = list(inspect.signature(job).parameters)[2:]
+        for option in options:
             command.add_argument(f"--{option}", default=argparse.SUPPRESS, **_OPTIONS[option])
+        if "output" in options:
+            command.add_argument("--schema", help="catalog schema for views of the output tables")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show or save its result. A failed job ends the process with an error."""
-    options = vars(_parser().parse_args(arguments))
-    job, save = JOBS[options.pop("job")], options.pop("save")
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    job, save, schema = JOBS[options.pop("job")], options.pop("save"), options.pop("schema", None)
+    if schema and "output" not in options:
+        parser.error("--schema needs --output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("duecast").setLevel(logging.INFO)
     result = job(build_session(), **options)
+    if schema:
+        TableStore(result.sparkSession, options["output"]).register_views(schema)
     if save:
         result.write.parquet(save)
     else:

@@ -34,6 +34,11 @@ class Dataset:
         train, test = (rows.where(side).drop("side") for side in (TRAIN, TEST))
         return cls(train, test, *train.selectExpr("count(*)", "count_if(actual = 1)").first())
 
+    @property
+    def train_default_rate(self) -> float:
+        """The share of defaults among the training rows; 0 if there are none."""
+        return self.train_defaults / max(self.train_rows, 1)
+
     @property
     def has_both_classes(self) -> bool:
         """Whether there is anything to learn."""

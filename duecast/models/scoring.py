@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import array_of, literal, struct_of
-from duecast.models import shapley, trees
 from duecast.layers.features import MODEL_INPUTS
+from duecast.models import shapley, trees
 from duecast.models.trees import Tree
 from duecast.operators.frames import column_name, extend, summarise
 from duecast.schema import FEATURES
@@ -27,6 +27,8 @@ PROBABILITY = "1 / (1 + exp(-margin))"
 TOP_FEATURES = 15
 REASONS_PER_ACCOUNT = 5
 
+_INPUTS = struct_of(**MODEL_INPUTS)
+
 
 def margins_column(models: Sequence[Sequence[Tree]]) -> Column:
     """The log-odds of default that each of the models gives a gold row, as an array."""
@@ -38,7 +40,7 @@ def margins_column(models: Sequence[Sequence[Tree]]) -> Column:
         starts = np.arange(0, values.size + 1, len(models), dtype=np.int32)
         return pa.ListArray.from_arrays(starts, values.ravel())
 
-    return tree_margins(F.expr(struct_of(**MODEL_INPUTS)))
+    return tree_margins(F.expr(_INPUTS))
 
 
 def with_probability(gold: DataFrame, model: Sequence[Tree]) -> DataFrame:
@@ -61,7 +63,7 @@ def with_contributions(gold: DataFrame, model: Sequence[Tree]) -> DataFrame:
         return pa.ListArray.from_arrays(starts, look_up(tables, batch).ravel(order="F"))
 
     explained = extend(gold, base_value=literal(shapley.base_value(model)))
-    return explained.withColumn("contributions", tree_contributions(F.expr(struct_of(**MODEL_INPUTS))))
+    return explained.withColumn("contributions", tree_contributions(F.expr(_INPUTS)))
 
 
 def top_features(importances: DataFrame) -> DataFrame:
@@ -77,6 +79,27 @@ def most_influential(explained: DataFrame) -> DataFrame:
     return top_features(means.selectExpr(f"{column_name(FEATURES)} AS feature", "importance"))
 
 
+def summarise_contributions(explained: DataFrame) -> DataFrame:
+    """Per feature: how far it moves the log-odds, and whether high values raise or lower them.
+
+    ``direction`` is the correlation of value and contribution; null if either is constant.
+    """
+    cells = explained.selectExpr(
+        f"{array_of(MODEL_INPUTS.values())} AS inputs",
+        "posexplode(contributions) AS (column_no, contribution)",
+    )
+    spreads = "stddev_pop(value) * stddev_pop(contribution)"
+    measures = {
+        "importance": "avg(abs(contribution))",
+        "min_contribution": "min(contribution)",
+        "max_contribution": "max(contribution)",
+        "share_raising_risk": "avg(int(contribution > 0))",
+        "direction": f"try_divide(covar_pop(value, contribution), {spreads})",
+    }
+    summary = summarise(extend(cells, value="inputs[column_no]"), ["column_no"], **measures)
+    return summary.selectExpr(f"{column_name(FEATURES)} AS feature", *measures)
+
+
 def reason_codes(explained: DataFrame, *keep: str) -> DataFrame:
     """Up to five rows per explained row: the features that raise its risk most, in that order."""
     candidates = array_of(

@@ -35,13 +35,14 @@ def assign_ids(accounts: DataFrame) -> DataFrame:
 
     ``cv_fold`` divides all ids into five, ``tuning_fold`` the training ids into three.
     """
+    held_out = f"rows_before < {_TEST_IDS}"
     return with_positions(_ids(accounts), ["stratum"], ["draw", "id"]).selectExpr(
         "id",
         "stratum",
         "usable_rows",
-        f"IF(rows_before < {_TEST_IDS}, 'test', 'train') AS side",
+        f"IF({held_out}, 'test', 'train') AS side",
         f"int(1 + rows_before % {CV_FOLDS}) AS cv_fold",
-        f"IF(rows_before < {_TEST_IDS}, NULL, int(1 + rows_before % {TUNING_FOLDS})) AS tuning_fold",
+        f"IF({held_out}, NULL, int(1 + rows_before % {TUNING_FOLDS})) AS tuning_fold",
     )
 
 

@@ -46,7 +46,7 @@ class Tree(NamedTuple):
         return np.broadcast_to(reached(0), batch.shape[1])
 
 
-def margins(trees: Iterable[Tree], batch: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
+def margins(trees: Iterable[Tree], batch: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
     """The log-odds of default: ``start`` plus the value of the leaf reached in each tree."""
     total = np.zeros(batch.shape[1]) + start
     for tree in trees:

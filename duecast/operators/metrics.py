@@ -111,7 +111,8 @@ def approximate_auc(scored: DataFrame, keys: Sequence[str], tolerance: float) ->
     estimates = pin(merged)
 
     columns = [*keys, *_CLASS_COUNTS, f"{_AUC} AS auc"]
-    result, vague = estimates.where(f"NOT {too_vague}").selectExpr(*columns), estimates.where(too_vague)
+    result = estimates.where(f"NOT {too_vague}").selectExpr(*columns)
+    vague = estimates.where(too_vague)
     if not (groups := vague.count()):
         return result
     crowded = scored.join(broadcast_if_small(vague, groups), list(keys), "semi")

@@ -79,9 +79,9 @@ def monthly_tracking(scored: DataFrame) -> DataFrame:
     """Per model and month of ``scored_at``: drift from its first month, and its performance."""
     keys = ["model_name", "score_month"]
     monthly = extend(scored, score_month="trunc(date(scored_at), 'month')", value="score")
-    starts = Lookup(summarise(monthly, ["model_name"], first_month="min(score_month)"), "model_name")
-    first_months = starts.attach_to(monthly).where("score_month = first_month")
-    drift = Baseline.exact(first_months, ["model_name"]).compare(monthly, ["score_month"])
+    starts = summarise(monthly, ["model_name"], first_month="min(score_month)")
+    earliest = Lookup(starts, "model_name").attach_to(monthly).where("score_month = first_month")
+    drift = Baseline.exact(earliest, ["model_name"]).compare(monthly, ["score_month"])
     performance = evaluate(monthly.where(LABELLED), keys).selectExpr(
         *keys, "records AS labelled", *figures("default_rate", *PERFORMANCE, decimals=4)
     )
@@ -139,7 +139,11 @@ def four_fifths_rule(scored: DataFrame) -> DataFrame:
     groups = confusion(scored, ["model_name", "gender"]).where(LARGE_ENOUGH)
     rates = groups.selectExpr("model_name", *figures(rate="predicted_default_rate", decimals=4))
     ranges = summarise(
-        rates, ["model_name"], group_count="int(count(*))", min_rate="min(rate)", max_rate="max(rate)"
+        rates,
+        ["model_name"],
+        group_count="int(count(*))",
+        min_rate="min(rate)",
+        max_rate="max(rate)",
     )
     fair = "5 * CAST(min_rate AS DECIMAL(5, 4)) >= 4 * CAST(max_rate AS DECIMAL(5, 4))"
     return extend(

@@ -34,7 +34,8 @@ def describe(frame: DataFrame) -> DataFrame:
 
 def describe_approximately(frame: DataFrame) -> DataFrame:
     """Exact count and extremes and sketched quartiles of every column, from a single pass."""
-    return _per_column(frame, sketched_quantiles(melt(frame, frame.columns), ["column_no"], parts=4))
+    values = melt(frame, frame.columns)
+    return _per_column(frame, sketched_quantiles(values, ["column_no"], parts=4))
 
 
 def null_profile(frame: DataFrame, must_be_positive: Sequence[str]) -> DataFrame:

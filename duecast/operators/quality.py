@@ -84,7 +84,7 @@ class Check:
 def status(passed: str, checked: str) -> str:
     """``PASS`` if all passed, ``WARN`` if more than 95% did, else ``FAIL``."""
     nearly_all = f"100 * {passed} > {WARNING_PERCENT} * {checked}"
-    return f"CASE WHEN {passed} = {checked} THEN 'PASS' WHEN {nearly_all} THEN 'WARN' ELSE 'FAIL' END"
+    return f"IF({passed} = {checked}, 'PASS', IF({nearly_all}, 'WARN', 'FAIL'))"
 
 
 def run_checks(table: DataFrame, layer: str, checks: Iterable[Check], **also: str) -> DataFrame:
@@ -201,9 +201,8 @@ def check_distributions(gold: DataFrame) -> DataFrame:
     for column, ((lowest, highest), (mean_from, mean_to)) in EXPECTED_DISTRIBUTIONS.items():
         observed = {name: f"double({function}({column}))" for name, function in _OBSERVED.items()}
         low, high, mean = observed.values()
-        condition = (
-            f"{low} >= {lowest} AND {high} <= {highest} AND {mean} BETWEEN {mean_from} AND {mean_to}"
-        )
+        in_range = f"{low} >= {lowest} AND {high} <= {highest}"
+        condition = f"{in_range} AND {mean} BETWEEN {mean_from} AND {mean_to}"
         details = "from %s to %s, mean %.4f"
         checks.append(Check.of_table(f"distribution_{column}", condition, details, low, high, mean))
         observations += [literal(checks[-1].name), struct_of(**observed)]

@@ -1,4 +1,4 @@
-"""The daily job: from the raw upload to trained, checked and monitored models and fresh decisions."""
+"""The daily job: from the raw upload to checked layers, monitored models and fresh decisions."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -100,13 +100,14 @@ def daily_run(
             partial(STREAMING.run, lambda: _score_applications(store, inputs, model)),
         )
 
-    outcomes = [
-        (table, task.name, "DONE", store.read(table).count())
-        if passed or task in BEFORE_THE_GATE
-        else (table, task.name, "BLOCKED", None)
+    done = BEFORE_THE_GATE + (BEHIND_THE_GATE if passed else ())
+    written = [table for task in done for table in task.tables]
+    sizes = dict(zip(written, side_by_side(spark, *(store.read(table).count for table in written))))
+    outcomes = (
+        (table, task.name, "DONE" if task in done else "BLOCKED", sizes.get(table))
         for task in BEFORE_THE_GATE + BEHIND_THE_GATE
         for table in task.tables
-    ]
+    )
     log.info("the daily job %s", "succeeded" if passed else "was stopped by the quality gate")
     listing = small_table(spark, outcomes, "table_name", "task", "status", "row_count")
     return listing.withColumn("row_count", listing.row_count.cast("bigint"))

@@ -65,9 +65,10 @@ def retrain_recommendation(spark: SparkSession, source: str) -> DataFrame:
     """Whether feature drift calls for retraining, judged on the test rows and on applications."""
     train, test = split_features(Inputs(spark, source))
     baseline = feature_baseline(train)
+    samples = {"holdout": test, "applications": application_features(spark, source)}
     holdout, applications = (
         recommend(feature_drift(baseline, sample)).selectExpr(f"'{name}' AS comparison", "*")
-        for name, sample in (("holdout", test), ("applications", application_features(spark, source)))
+        for name, sample in samples.items()
     )
     return holdout.union(applications)
 
@@ -78,7 +79,8 @@ def branch_score_drift(spark: SparkSession, source: str, model: str | None = Non
     trees = serving_model(inputs, model)
     train, _ = split_features(inputs)
     applicants = with_gold_columns(inputs.events().where("branch_id IS NOT NULL"))
-    return score_drift(with_probability(train, trees), with_probability(applicants, trees), "branch_id")
+    then, now = with_probability(train, trees), with_probability(applicants, trees)
+    return score_drift(then, now, by="branch_id")
 
 
 JOBS = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.expressions import literal
 from duecast.functions.labels import AGE_SEGMENT, CREDIT_SEGMENT, SERVICE_LABEL, STREAM_LABEL
-from duecast.functions.rounding import rounded, share
+from duecast.functions.rounding import rounded
 from duecast.layers.silver import GENDER
 from duecast.models.dataset import Dataset
 from duecast.models.families import WEIGHTED_MODEL_TYPE, Boosted
@@ -63,7 +63,7 @@ def classification_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def roc_auc_approx(spark: SparkSession, source: str, tolerance: float = 0.001) -> DataFrame:
-    """The AUC of each logged model within ``tolerance``, shuffling only a histogram of its scores."""
+    """The AUC of each logged model within ``tolerance``, from a histogram of its scores."""
     return metrics.approximate_auc(_outcomes(spark, source), ["model_name"], tolerance)
 
 
@@ -74,7 +74,9 @@ def probability_labels(spark: SparkSession, source: str) -> DataFrame:
         "stream_label": f"coalesce({STREAM_LABEL.of('score')}, 'NONE')",
     }
     labelled = extend(_scores(spark, source), **labels)
-    return summarise(labelled, ["model_name", *labels], records="count(*)", defaults="count_if(actual = 1)")
+    return summarise(
+        labelled, ["model_name", *labels], records="count(*)", defaults="count_if(actual = 1)"
+    )
 
 
 def prediction_stability(spark: SparkSession, source: str) -> DataFrame:
@@ -89,7 +91,8 @@ def monthly_model_tracking(spark: SparkSession, source: str) -> DataFrame:
 
 def segment_performance_age(spark: SparkSession, source: str) -> DataFrame:
     """How well each logged model does in each age segment."""
-    return monitoring.segment_performance(_outcomes_with(spark, source, "age"), AGE_SEGMENT.of("age"))
+    outcomes = _outcomes_with(spark, source, "age")
+    return monitoring.segment_performance(outcomes, AGE_SEGMENT.of("age"))
 
 
 def segment_performance_credit(spark: SparkSession, source: str) -> DataFrame:
@@ -108,22 +111,23 @@ def disparate_impact(spark: SparkSession, source: str) -> DataFrame:
     return monitoring.four_fifths_rule(_outcomes_with_gender(spark, source))
 
 
-def monitor_model(store: TableStore, data: Dataset, model: Boosted) -> DataFrame:
-    """Store the model's performance and the feature drift, report on it, and return the dashboard."""
-    scored = pin(
-        model.score(data.test).selectExpr(
-            "'weighted_boosting' AS model_name", "id", "gender", "age", "credit_limit", "actual", "score"
-        )
-    )
-    measured = metrics.evaluate(scored, []).selectExpr(
+def _performance_record(data: Dataset, scored: DataFrame) -> DataFrame:
+    return metrics.evaluate(scored, []).selectExpr(
         f"{literal(WEIGHTED_MODEL_TYPE)} AS model_type",
         f"bigint({data.train_rows}) AS train_size",
         "coalesce(records, 0) AS test_size",
-        f"{rounded(share(data.train_defaults, data.train_rows), 4)} AS default_rate_train",
+        f"{rounded(literal(data.train_default_rate), 4)} AS default_rate_train",
         *metrics.figures(default_rate_test="default_rate", decimals=4),
         f"{len(FEATURES)} AS n_features",
         *metrics.figures(*metrics.PERFORMANCE, decimals=4),
     )
+
+
+def monitor_model(store: TableStore, data: Dataset, model: Boosted) -> DataFrame:
+    """Store the model's performance and the feature drift, report, and return the dashboard."""
+    traits = ("id", "gender", "age", "credit_limit", "actual")
+    scored = pin(model.score(data.test).selectExpr("'weighted' AS model_name", *traits, "score"))
+    measured = _performance_record(data, scored)
     by_age = monitoring.segment_performance(scored, AGE_SEGMENT.of("age"))
     by_limit = monitoring.segment_performance(scored, CREDIT_SEGMENT.of("credit_limit"))
     performance, drift, stability, *_ = side_by_side(

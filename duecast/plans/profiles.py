@@ -9,7 +9,7 @@ from duecast.layers.gold import daily_gold, warehouse_gold
 from duecast.layers.scorecard import scorecard
 from duecast.layers.silver import MUST_BE_POSITIVE, daily_silver, warehouse_silver
 from duecast.operators import profiling
-from duecast.operators.frames import extend, summarise
+from duecast.operators.frames import extend, one_row, summarise
 from duecast.plans.layers import gold_of
 from duecast.plans.warehouse import reportable_gold
 from duecast.schema import LABEL
@@ -18,6 +18,18 @@ from duecast.sources.inputs import Inputs
 # 2^14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_GOLD_FIGURES = {
+    "avg_credit_limit": rounded("avg(credit_limit)", 2),
+    "avg_age": rounded("avg(age)", 1),
+    "avg_utilization": rounded("avg(credit_utilization)", 3),
+    "avg_risk_score": rounded("avg(total_risk_score)", 2),
+    "min_risk_score": "min(total_risk_score)",
+    "max_risk_score": "max(total_risk_score)",
+    "min_months_delayed": "min(months_delayed)",
+    "max_months_delayed": "max(months_delayed)",
+    "min_max_delay": "min(max_delay_months)",
+    "max_max_delay": "max(max_delay_months)",
+}
 _DEFAULTS = {
     "total_defaults": f"sum({LABEL})",
     "total_records": "count(*)",
@@ -85,21 +97,20 @@ def silver_quality_report(spark: SparkSession, source: str) -> DataFrame:
 
 def gold_summary(spark: SparkSession, source: str) -> DataFrame:
     """One row on warehouse gold: feature means, ranges of the derived scores and default rate."""
-    return summarise(
-        reportable_gold(spark, source),
+    return summarise(reportable_gold(spark, source), [], **_GOLD_FIGURES, **_DEFAULTS)
+
+
+def daily_gold_summary(spark: SparkSession, source: str) -> DataFrame:
+    """One row on the gold that the models see. Its default rate leaves unlabelled rows out."""
+    gold = gold_of(Inputs(spark, source).accounts())
+    figures = summarise(
+        gold,
         [],
-        avg_credit_limit=rounded("avg(credit_limit)", 2),
-        avg_age=rounded("avg(age)", 1),
-        avg_utilization=rounded("avg(credit_utilization)", 3),
-        avg_risk_score=rounded("avg(total_risk_score)", 2),
-        min_risk_score="min(total_risk_score)",
-        max_risk_score="max(total_risk_score)",
-        min_months_delayed="min(months_delayed)",
-        max_months_delayed="max(months_delayed)",
-        min_max_delay="min(max_delay_months)",
-        max_max_delay="max(max_delay_months)",
-        **_DEFAULTS,
+        total_columns=str(len(gold.columns)),
+        **_GOLD_FIGURES,
+        default_rate_pct=rounded(f"100 * avg({LABEL})", 2),
     )
+    return one_row(profiling.size_of(gold), figures)
 
 
 def layer_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -125,14 +136,16 @@ def layer_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unique_applications_approx(spark: SparkSession, source: str) -> DataFrame:
-    """Events and estimated distinct applications per branch and overall, from mergeable sketches."""
+    """Events and estimated distinct applications per branch and overall, from sketches."""
     branches = summarise(
         Inputs(spark, source).events(),
         ["branch_id"],
         events="count(*)",
         sketch=f"hll_sketch_agg(application_id, {_SKETCH_BITS})",
     )
-    overall = summarise(branches, [], events="coalesce(sum(events), 0)", sketch="hll_union_agg(sketch)")
+    overall = summarise(
+        branches, [], events="coalesce(sum(events), 0)", sketch="hll_union_agg(sketch)"
+    )
     scopes = extend(branches, scope="'branch'").unionByName(
         extend(overall, scope="'all'"), allowMissingColumns=True
     )

@@ -61,7 +61,9 @@ def quality_checks_distribution(spark: SparkSession, source: str) -> DataFrame:
     return quality.check_distributions(gold)
 
 
-def quality_summary(spark: SparkSession, source: str, window: RowWindow = DEFAULT_WINDOW) -> DataFrame:
+def quality_summary(
+    spark: SparkSession, source: str, window: RowWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Checks by status and a score, per layer and overall."""
     return quality.summarise_log(quality.quality_log(*_layers(spark, source), window))
 

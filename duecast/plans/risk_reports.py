@@ -1,6 +1,7 @@
 """Portfolio reports: which traits go with default, and how well the scorecard predicts it.
 
-A default rate is the sum of the labels, as they are, over all rows of the group.
+In the warehouse chain, a default rate is the sum of the labels, as they are, over all rows of the
+group. The ``daily_`` reports look at the rows that the models see instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from duecast.functions.expressions import Bands, literal
 from duecast.functions.rounding import percent, rounded
 from duecast.layers.scorecard import scorecard
 from duecast.operators.frames import extend, summarise
+from duecast.plans.layers import gold_of
 from duecast.plans.warehouse import reportable_gold
 from duecast.schema import LABEL
+from duecast.sources.inputs import Inputs
 
 # The bands of the reports.
 RISK_BAND = Bands("<=", {4: "1. Low Risk (0-4)", 8: "2. Medium Risk (5-8)"}, "3. High Risk (9+)")
@@ -43,8 +46,20 @@ _DEFAULTS = f"sum({LABEL})"
 _DEFAULT_RATE = percent(_DEFAULTS, "count(*)", 1)
 
 
-def _default_rates(accounts: DataFrame, *keys: str, **measures: str) -> DataFrame:
-    return summarise(accounts, keys, **measures, default_rate_pct=_DEFAULT_RATE)
+def _by_band(accounts: DataFrame, *bands: str, **measures: str) -> DataFrame:
+    """Aggregate into a handful of rows. In one partition, they are sorted without a shuffle."""
+    return summarise(accounts, bands, **measures).coalesce(1)
+
+
+def _default_rates(accounts: DataFrame, *bands: str, **measures: str) -> DataFrame:
+    return _by_band(accounts, *bands, **measures, default_rate_pct=_DEFAULT_RATE)
+
+
+def _daily_default_rates(spark: SparkSession, source: str, band: str) -> DataFrame:
+    gold = gold_of(Inputs(spark, source).accounts())
+    banded = extend(gold, risk_category=RISK_BAND.of("total_risk_score"))
+    rate = rounded(f"100 * avg({LABEL})", 1)
+    return _by_band(banded, band, customer_count="count(id)", default_rate_pct=rate).orderBy(band)
 
 
 def _scores(spark: SparkSession, source: str) -> DataFrame:
@@ -53,7 +68,8 @@ def _scores(spark: SparkSession, source: str) -> DataFrame:
 
 def default_rate_by_months_delayed(spark: SparkSession, source: str) -> DataFrame:
     """How the default rate rises with the number of months paid late."""
-    rates = _default_rates(reportable_gold(spark, source), "months_delayed", customer_count="count(*)")
+    accounts = reportable_gold(spark, source)
+    rates = _default_rates(accounts, "months_delayed", customer_count="count(*)")
     return rates.orderBy("months_delayed")
 
 
@@ -89,7 +105,8 @@ def default_rate_by_credit_bucket(spark: SparkSession, source: str) -> DataFrame
 def default_rate_by_latest_status(spark: SparkSession, source: str) -> DataFrame:
     """The default rate per payment status of the latest month."""
     accounts = extend(reportable_gold(spark, source), factor="'Recent Payment Delay'")
-    rates = _default_rates(accounts, "factor", "pay_status_1", customers="count(*)")
+    keys = ["factor", "pay_status_1"]
+    rates = summarise(accounts, keys, customers="count(*)", default_rate_pct=_DEFAULT_RATE)
     return rates.orderBy("pay_status_1")
 
 
@@ -104,11 +121,22 @@ def default_rate_by_utilization(spark: SparkSession, source: str) -> DataFrame:
     return rates.orderBy("utilization_band")
 
 
+def daily_default_rate_by_months_delayed(spark: SparkSession, source: str) -> DataFrame:
+    """Accounts with an id, and the default rate of labelled rows, per months late in daily gold."""
+    return _daily_default_rates(spark, source, "months_delayed")
+
+
+def daily_default_rate_by_risk_band(spark: SparkSession, source: str) -> DataFrame:
+    """Accounts with an id, and the default rate of labelled rows, per risk band in daily gold."""
+    return _daily_default_rates(spark, source, "risk_category")
+
+
 def scorecard_category_distribution(spark: SparkSession, source: str) -> DataFrame:
     """The share of the portfolio and the actual default rate of each scorecard category."""
-    categories = summarise(
+    categories = _by_band(
         extend(_scores(spark, source), category_order=CATEGORY_ORDER.of("risk_category")),
-        ["risk_category", "category_order"],
+        "risk_category",
+        "category_order",
         customers="count(*)",
         actual_defaults=_DEFAULTS,
         actual_default_rate_pct=_DEFAULT_RATE,
@@ -119,9 +147,11 @@ def scorecard_category_distribution(spark: SparkSession, source: str) -> DataFra
 
 def scorecard_confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
     """The scorecard's confusion matrix. Rows without a binary label form a cell with no caption."""
-    cases = (f"WHEN {_IS_OUTCOME[name]} THEN {literal(text)}" for name, (*_, text) in OUTCOMES.items())
-    judged = extend(_scores(spark, source), prediction_result=f"CASE {' '.join(cases)} END")
-    cells = summarise(judged, ["prediction_result"], records="count(*)")
+    cases = " ".join(
+        f"WHEN {_IS_OUTCOME[name]} THEN {literal(text)}" for name, (*_, text) in OUTCOMES.items()
+    )
+    judged = extend(_scores(spark, source), prediction_result=f"CASE {cases} END")
+    cells = _by_band(judged, "prediction_result", records="count(*)")
     share = percent("records", "sum(records) OVER ()", 1)
     return extend(cells, percentage=share).orderBy("prediction_result")
 
@@ -169,6 +199,8 @@ JOBS = (
     default_rate_by_credit_bucket,
     default_rate_by_latest_status,
     default_rate_by_utilization,
+    daily_default_rate_by_months_delayed,
+    daily_default_rate_by_risk_band,
     scorecard_category_distribution,
     scorecard_confusion_matrix,
     scorecard_metrics,

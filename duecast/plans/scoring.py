@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.functions.expressions import array_of, struct_of
+from duecast.functions.expressions import array_of, literal, struct_of
 from duecast.functions.labels import PREDICTION, SERVICE_LABEL
 from duecast.functions.rounding import rounded_per_row
 from duecast.layers.gold import WAREHOUSE_DECIMALS
 from duecast.layers.scorecard import PREDICTED_DEFAULT, points
 from duecast.layers.silver import REPORTABLE
-from duecast.models.scoring import most_influential, reason_codes, with_contributions, with_probability
+from duecast.models.scoring import (
+    most_influential,
+    reason_codes,
+    summarise_contributions,
+    with_contributions,
+    with_probability,
+)
 from duecast.models.serving import answer_requests, batch_answers
 from duecast.models.storage import serving_model
 from duecast.models.trees import Tree
@@ -53,13 +59,17 @@ def scorecard_versus_model(spark: SparkSession, source: str, model: str | None =
         with_probability(gold.where(f"{REPORTABLE} AND {LABEL} IN (0, 1)"), trees),
         points=points(credit_utilization=rounded_per_row("credit_utilization", WAREHOUSE_DECIMALS)),
     )
-    verdicts = [
-        struct_of(scorer="'scorecard'", score="double(points)", verdict=PREDICTED_DEFAULT.of("points")),
-        struct_of(scorer="'deployed_model'", score="score", verdict=PREDICTION.of("score")),
-    ]
-    both = scored.selectExpr(f"{LABEL} AS actual", f"inline({array_of(verdicts)})")
-    counts = evaluate(both, ["scorer"], predicted="verdict = 1")
-    return one_row_each(counts, "scorer", ["scorecard", "deployed_model"]).fillna(0).selectExpr(
+    scorers = {
+        "scorecard": ("double(points)", PREDICTED_DEFAULT),
+        "deployed_model": ("score", PREDICTION),
+    }
+    verdicts = array_of(
+        struct_of(scorer=literal(name), score=score, verdict=rule.of(score))
+        for name, (score, rule) in scorers.items()
+    )
+    both = scored.selectExpr(f"{LABEL} AS actual", f"inline({verdicts})")
+    counts = one_row_each(evaluate(both, ["scorer"], predicted="verdict = 1"), "scorer", scorers)
+    return counts.fillna(0).selectExpr(
         "scorer",
         "records",
         "true_positives + false_positives AS predicted_defaults",
@@ -76,11 +86,18 @@ def tree_contributions(spark: SparkSession, source: str, model: str | None = Non
     return explained.selectExpr("id", "base_value", "margin", *columns)
 
 
-def contribution_importance(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+def contribution_importance(
+    spark: SparkSession, source: str, model: str | None = None
+) -> DataFrame:
     """The 15 features with the largest mean absolute contribution over the whole book."""
     return most_influential(with_contributions(*_book(spark, source, model)))
 
 
+def contribution_summary(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """The size, range and direction of each feature's contributions over the whole book."""
+    return summarise_contributions(with_contributions(*_book(spark, source, model)))
+
+
 def customer_reason_codes(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """For every account predicted to default, the five features that raise its risk most."""
     gold, trees = _book(spark, source, model)
@@ -118,6 +135,7 @@ JOBS = (
     scorecard_versus_model,
     tree_contributions,
     contribution_importance,
+    contribution_summary,
     customer_reason_codes,
     validate_requests,
     score_requests,

@@ -40,7 +40,8 @@ def stream_window_metrics(
     spark: SparkSession, source: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Risk and approval rate per 200 seconds of application time, late events included."""
-    return applications.keep_window_metrics(_scored(spark, source, model), TableStore(spark, output))
+    scored = _scored(spark, source, model)
+    return applications.keep_window_metrics(scored, TableStore(spark, output))
 
 
 def stream_latest_decision(
@@ -52,7 +53,8 @@ def stream_latest_decision(
 
 def stream_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Pass on the valid applications of the stream and quarantine the rest with their reasons."""
-    return intake.screen_applications(Inputs(spark, source).event_stream(), TableStore(spark, output))
+    events = Inputs(spark, source).event_stream()
+    return intake.screen_applications(events, TableStore(spark, output))
 
 
 def stream_score_requests(

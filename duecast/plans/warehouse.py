@@ -1,11 +1,13 @@
 """The warehouse chain: strictly typed bronze, reportable silver and gold, and scorecard scores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.layers import gold, silver
 from duecast.layers.bronze import strict_bronze
 from duecast.layers.scorecard import scorecard
-from duecast.plans.reporting import report
+from duecast.plans.reporting import log
 from duecast.session import side_by_side
 from duecast.sources.inputs import Inputs
 from duecast.sources.store import TableStore
@@ -24,13 +26,18 @@ def reportable_gold(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _store_bronze(store: TableStore, upload: DataFrame) -> DataFrame:
+    def keep(table: str, rows: DataFrame) -> DataFrame:
+        stored = store.replace(table, rows)
+        log.info("table %s holds %d rows", table, stored.count())
+        return stored
+
     loaded, rejected = strict_bronze(upload)
-    stored, _ = side_by_side(
-        store.spark,
-        lambda: store.replace(BRONZE, loaded, verify=True),
-        lambda: report("rejected rows", store.replace(QUARANTINE, rejected).groupBy().count()),
-    )
-    return stored
+    writes = partial(keep, BRONZE, loaded), partial(keep, QUARANTINE, rejected)
+    return side_by_side(store.spark, *writes)[0]
+
+
+def _store_layer(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+    return store.replace(table, rows, stamp=LOADED_AT, verify=True)
 
 
 def warehouse_bronze(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -41,13 +48,12 @@ def warehouse_bronze(spark: SparkSession, source: str, output: str | None = None
 def warehouse_silver(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build warehouse silver from the accounts with a positive limit and age."""
     rows = silver.warehouse_silver(Inputs(spark, source).accounts())
-    return TableStore(spark, output).replace(SILVER, rows, LOADED_AT, verify=True)
+    return _store_layer(TableStore(spark, output), SILVER, rows)
 
 
 def warehouse_gold(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build warehouse gold, with ratios to four decimals and no mean where a month is missing."""
-    rows = reportable_gold(spark, source)
-    return TableStore(spark, output).replace(GOLD, rows, LOADED_AT, verify=True)
+    return _store_layer(TableStore(spark, output), GOLD, reportable_gold(spark, source))
 
 
 def risk_scorecard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -60,8 +66,8 @@ def warehouse_run(spark: SparkSession, source: str, output: str | None = None) -
     """Run the whole chain on the upload, each table from the stored one before it."""
     store = TableStore(spark, output)
     bronze_rows = _store_bronze(store, Inputs(spark, source).uploads())
-    silver_rows = store.replace(SILVER, silver.warehouse_silver(bronze_rows), LOADED_AT, verify=True)
-    gold_rows = store.replace(GOLD, gold.warehouse_gold(silver_rows), LOADED_AT, verify=True)
+    silver_rows = _store_layer(store, SILVER, silver.warehouse_silver(bronze_rows))
+    gold_rows = _store_layer(store, GOLD, gold.warehouse_gold(silver_rows))
     return store.replace(SCORES, scorecard(gold_rows), verify=True)
 
 

@@ -70,7 +70,6 @@ class Deliveries:
         lines = Lookup(self.layouts(), "file_name").attach_to(self.lines.where("line_text <> ''"))
         split = lines.selectExpr("file_name", "places", f"{_cells('line_text')} AS cells")
         is_header = f"get(cells, places[0]) IN ({literals(HEADINGS['id'])})"
-        cells = where_computed(split, f"({is_header}) IS NOT TRUE").selectExpr(
-            "file_name", *(f"get(cells, places[{at}]) AS {name}" for at, name in enumerate(HEADINGS))
-        )
-        return typed_leniently(cells, "file_name")
+        cells = {name: f"get(cells, places[{at}])" for at, name in enumerate(HEADINGS)}
+        data = where_computed(split, f"({is_header}) IS NOT TRUE")
+        return typed_leniently(extend(data, **cells), "file_name")

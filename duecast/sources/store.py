@@ -114,10 +114,13 @@ class TableStore:
         """The names of all tables."""
         return sorted({marker.split("/")[0] for marker in self.root.glob(f"*/*/{_MARKER}")})
 
-    def register_views(self) -> None:
-        """Make every table, as it is now, available to ``spark.sql`` under its name."""
+    def register_views(self, schema: str) -> None:
+        """Show every table, as it is now, as a view in a catalog schema, which may be new."""
+        self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [schema])
         for table in self.tables():
-            self.read(table).createOrReplaceTempView(table)
+            if folders := self._current(table):
+                files = f"{escape_glob(self.root.path)}/{{{','.join(folders)}}}"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table} AS FROM parquet.`{files}`")
 
     def superseded(self, table: str) -> list[str]:
         """Folders of ``table`` that are no longer read, for a retention policy to expire."""

@@ -24,13 +24,18 @@ BATCH_SIZE = 100
 WINDOW = "200 seconds"
 
 _COUNTS = {label: f"count_if(risk_label = '{label}')" for label in ("HIGH", "MEDIUM", "LOW")}
+_EXTENT = {
+    "records": "count(*)",
+    "first_event_id": "min(event_id)",
+    "last_event_id": "max(event_id)",
+}
 _RISK = {
     "avg_probability": rounded("avg(default_probability)", 4),
     "high_risk_count": _COUNTS["HIGH"],
     "low_risk_count": _COUNTS["LOW"],
     "approval_rate": percent(f"count_if({APPROVED})", "count(*)", 1),
 }
-_DECISION = ("event_id", "applied_at", "branch_id", "credit_limit", "default_probability", "risk_label")
+_DECISION = ("branch_id", "credit_limit", "default_probability", "risk_label")
 
 
 def score_events(events: DataFrame, model: Sequence[Tree]) -> DataFrame:
@@ -54,7 +59,7 @@ def keep_scores(scored: DataFrame, store: TableStore) -> DataFrame:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stored = store.append_batch(SCORED, batch, batch_id)
-        metrics = summarise(stored, [], batch_id=f"bigint({batch_id})", records="count(*)", **_RISK)
+        metrics = summarise(stored, [], batch_id=f"bigint({batch_id})", **_EXTENT, **_RISK)
         store.append_batch(MICRO_BATCH_METRICS, metrics, batch_id)
 
     store.declare(SCORED, scored.schema)
@@ -62,27 +67,42 @@ def keep_scores(scored: DataFrame, store: TableStore) -> DataFrame:
     return store.read(SCORED)
 
 
-def batch_metrics(scores: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Risk and approval rate of each full run of ``size`` stored scores, in order of event id.
+def batch_metrics(scores: DataFrame, first_batch_id: int = 1) -> DataFrame:
+    """Risk and approval rate of each full run of 100 scores, in order of event id."""
+    narrow = scores.select("event_id", "default_probability", "risk_label")
+    placed = with_positions(range_slices(narrow, ["event_id"]), [], ["event_id"])
+    numbered = extend(placed, batch_id=f"rows_before DIV {BATCH_SIZE} + {first_batch_id}")
+    return summarise(numbered, ["batch_id"], **_EXTENT, **_RISK).where(f"records = {BATCH_SIZE}")
 
-    An event that is delivered late shifts all later runs, so they are cut from the stored scores
-    and not from the micro-batches.
-    """
-    sliced = range_slices(scores.select("event_id", "default_probability", "risk_label"), ["event_id"])
-    numbered = extend(with_positions(sliced, [], ["event_id"]), batch_id=f"rows_before DIV {size} + 1")
-    return summarise(
-        numbered,
-        ["batch_id"],
-        records="count(*)",
-        first_event_id="min(event_id)",
-        last_event_id="max(event_id)",
-        **_RISK,
-    ).where(f"records = {size}")
+
+def _undisturbed_batches(store: TableStore) -> DataFrame:
+    """The stored batches that end before every event that was scored after they were cut."""
+    batches = store.read(BATCH_METRICS)
+    (cut_after,) = batches.selectExpr("coalesce(max(cut_after), -1)").first()
+    since = store.read(MICRO_BATCH_METRICS).where(f"batch_id > {cut_after}")
+    (earliest,) = since.selectExpr("min(first_event_id)").first()
+    kept = batches if earliest is None else batches.where(f"last_event_id < {earliest}")
+    return kept.drop("cut_after")
 
 
 def keep_batch_metrics(scored: DataFrame, store: TableStore) -> DataFrame:
-    """Store the new scores, then bring the table of batch metrics up to date."""
-    return store.replace(BATCH_METRICS, batch_metrics(keep_scores(scored, store)))
+    """Store the new scores, then bring the table of batch metrics up to date.
+
+    An event that is delivered late shifts all batches after it. So batches are cut from the stored
+    scores and not from micro-batches, beginning with the first one that a new event disturbs.
+    """
+    scores = keep_scores(scored, store)
+    if not store.has(MICRO_BATCH_METRICS):
+        return batch_metrics(scores)
+    kept = _undisturbed_batches(store) if store.has(BATCH_METRICS) else None
+    last = kept and kept.orderBy("batch_id", ascending=False).first()
+    if last:
+        later = scores.where(f"event_id > {last.last_event_id}")
+        metrics = kept.unionByName(batch_metrics(later, last.batch_id + 1))
+    else:
+        metrics = batch_metrics(scores)
+    (newest,) = store.read(MICRO_BATCH_METRICS).selectExpr("max(batch_id)").first()
+    return store.replace(BATCH_METRICS, extend(metrics, cut_after=str(newest))).drop("cut_after")
 
 
 def _totals(scored: DataFrame) -> DataFrame:
@@ -99,7 +119,7 @@ def _totals(scored: DataFrame) -> DataFrame:
 
 def keep_totals(scored: DataFrame, store: TableStore) -> DataFrame:
     """Keep one row of running totals, updated with every micro-batch."""
-    drain(_totals(scored), store, TOTALS, lambda totals, _: store.replace(TOTALS, totals), "complete")
+    drain(_totals(scored), store, TOTALS, lambda row, _: store.replace(TOTALS, row), "complete")
     if not store.has(TOTALS):
         return _totals(store.spark.createDataFrame([], scored.schema))
     return store.read(TOTALS)
@@ -125,13 +145,15 @@ def latest_decisions(decisions: DataFrame) -> DataFrame:
 
     Structs compare field by field with null first, which is the order wanted: time, then event id.
     """
-    version = ", ".join(dict.fromkeys(["applied_at", "event_id", *_DECISION]))
     latest = summarise(
-        decisions, ["application_id"], latest=f"max(struct({version}))", events_seen="sum(events_seen)"
+        decisions,
+        ["application_id"],
+        latest=f"max(struct(applied_at, event_id, {', '.join(_DECISION)}))",
+        events_seen="sum(events_seen)",
     )
     return latest.selectExpr(
         "application_id",
-        *(f"latest.{column}" for column in _DECISION),
+        *(f"latest.{column}" for column in ("event_id", "applied_at", *_DECISION)),
         f"latest.{APPROVED} AS approved",
         "events_seen",
     )

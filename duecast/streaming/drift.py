@@ -13,7 +13,9 @@ from duecast.sources.store import TableStore
 from duecast.streaming.sinks import KeyedTable, drain
 
 BASELINE = "streaming_drift_baseline"
-_DAILY_DRIFT = KeyedTable("streaming_daily_drift", ["applied_day", "feature"], shard="year(applied_day)")
+_DAILY_DRIFT = KeyedTable(
+    "streaming_daily_drift", ["applied_day", "feature"], shard="year(applied_day)"
+)
 
 
 def fixed_baseline(store: TableStore, training_features: Callable[[], DataFrame]) -> Baseline:
@@ -27,8 +29,9 @@ def keep_daily_drift(events: DataFrame, baseline: Baseline, store: TableStore) -
     """Keep the stability index per day of application and feature. The state is ten counts each."""
 
     def rated(tallies: DataFrame) -> DataFrame:
-        status = f"{FEATURE_STATUS.of('psi')} AS status"
-        return baseline.index(tallies).selectExpr("applied_day", FEATURE_NAME, "records", "psi", status)
+        return baseline.index(tallies).selectExpr(
+            "applied_day", FEATURE_NAME, "records", "psi", f"{FEATURE_STATUS.of('psi')} AS status"
+        )
 
     def write(tallies: DataFrame, batch_id: int) -> None:
         _DAILY_DRIFT.upsert(store, rated(tallies), batch_id)

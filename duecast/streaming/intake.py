@@ -1,6 +1,6 @@
 """Validating what streams in: typed applications, and JSON requests that are then scored."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,11 @@ DEAD_LETTERS = "streaming_dead_letters"
 
 
 def _route(
-    stream: DataFrame, store: TableStore, name: str, prepare, tables
+    stream: DataFrame,
+    store: TableStore,
+    name: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    tables: Callable[[DataFrame], dict[str, DataFrame]],
 ) -> dict[str, DataFrame]:
     """Prepare each micro-batch once and append it to several tables. Returns them as stored."""
 
@@ -57,8 +61,8 @@ def screen_applications(events: DataFrame, store: TableStore) -> DataFrame:
         }
 
     stored = _route(events, store, VALID_APPLICATIONS, validation.validate_applications, tables)
-    both = stored[VALID_APPLICATIONS].unionByName(stored[QUARANTINE])
-    return both.select("event_id", "application_id", "is_valid", "invalid_fields", "defaulted_fields")
+    verdict = ["event_id", "application_id", "is_valid", "invalid_fields", "defaulted_fields"]
+    return stored[VALID_APPLICATIONS].unionByName(stored[QUARANTINE]).select(verdict)
 
 
 def answer_messages(messages: DataFrame, model: Sequence[Tree], store: TableStore) -> DataFrame:
@@ -82,4 +86,5 @@ def answer_messages(messages: DataFrame, model: Sequence[Tree], store: TableStor
         high_risk_count="count_if(risk_label = 'HIGH')",
         max_probability="max(default_probability)",
     )
-    return stored[VERDICTS].join(risks, "request_id", "left").fillna(0, ["scored", "high_risk_count"])
+    summaries = stored[VERDICTS].join(risks, "request_id", "left")
+    return summaries.fillna(0, ["scored", "high_risk_count"])

@@ -54,7 +54,9 @@ class KeyedTable:
             pinned = pin(changes)
             (touched,) = pinned.selectExpr(f"collect_set({self.shard})").first()
             changes = self._merged(store.read(self.name, touched), pinned)
-        store.replace_shards(self.name, extend(changes, **{SHARD: self.shard}), batch_id)
+        sharded = extend(changes, **{SHARD: self.shard})
+        # Without the hint every task would write a small file into every shard.
+        store.replace_shards(self.name, sharded.hint("rebalance", SHARD), batch_id)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if self.combine:

@@ -22,8 +22,9 @@ def test_a_report_is_shown(spark, small_tables, capsys):
 
 def test_tables_and_the_result_are_written_where_asked(spark, small_tables, tmp_path):
     output, result = str(tmp_path / "output"), str(tmp_path / "result")
-    main(["silver_transform", small_tables, "--output", output, "--save", result])
+    main(["silver_transform", small_tables, "--output", output, "--save", result, "--schema", "a"])
     assert_same_rows(spark.read.parquet(result), TableStore(spark, output).read("silver"))
+    assert_same_rows(spark.read.parquet(result), spark.table("a.silver"))
 
 
 def test_an_enforced_gate_fails_the_command(spark, small_tables):

@@ -101,6 +101,16 @@ def test_importance_is_the_mean_absolute_contribution(spark, book, explained):
     assert sorted(scoring.contribution_importance(spark, book).collect()) == expected
 
 
+def test_the_summary_tells_the_range_and_direction_of_contributions(spark, book, explained):
+    found = {row.feature: row for row in scoring.contribution_summary(spark, book).collect()}
+    for feature, values, contributions in zip(FEATURES, explained[0].T, explained[1].T):
+        extremes = (found[feature].min_contribution, found[feature].max_contribution)
+        assert extremes == pytest.approx((contributions.min(), contributions.max()))
+        if contributions.std() > 1e-9:
+            correlation = np.corrcoef(values, contributions)[0, 1]
+            assert found[feature].direction == pytest.approx(correlation)
+
+
 def test_reason_codes_are_the_largest_positive_contributions(spark, book, explained):
     expected = []
     for account in in_duckdb(book, "portfolio_scoring").sort_by("id").to_pylist():

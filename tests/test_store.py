@@ -76,9 +76,10 @@ def test_shards_are_replaced_one_by_one(spark, store):
 
 
 def test_tables_can_be_queried_in_sql(spark, store):
-    store.replace("stored_numbers", spark.range(4))
-    reopened(store).register_views()
-    assert spark.sql("SELECT sum(id) FROM stored_numbers").first()[0] == 6
+    for batch_id in range(2):
+        store.append_batch("numbers", spark.range(4), batch_id)
+    reopened(store).register_views("stored")
+    assert spark.sql("SELECT sum(id) FROM stored.numbers").first()[0] == 12
 
 
 def test_a_missing_table_gives_a_clear_error(store):
