@@ -20,13 +20,14 @@ def all_plain(cells: Iterable[str]) -> str:
     return f"concat_ws('', {', '.join(cells)}) RLIKE r'{_PLAIN}'"
 
 
-def as_double(cell: str) -> str:
-    """A finite number in decimal or exponent notation, ignoring spaces around it.
+def finite_double(value: str) -> str:
+    """``value`` as a double; null if it overflows, as its remainder by infinity is NaN then."""
+    return f"nanvl(try_cast({value} AS DOUBLE) % double('inf'), NULL)"
 
-    Its remainder by infinity is the number itself, but NaN if the number overflowed.
-    """
-    finite = f"nanvl(try_cast({cell} AS DOUBLE) % double('inf'), NULL)"
-    return f"IF({cell} RLIKE r'{_NUMBER}', {finite}, NULL)"
+
+def as_double(cell: str) -> str:
+    """A finite number in decimal or exponent notation, ignoring spaces around it."""
+    return f"IF({cell} RLIKE r'{_NUMBER}', {finite_double(cell)}, NULL)"
 
 
 def strict_number(cell: str, sql_type: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from duecast.functions.expressions import literal, named
 from duecast.layers.gold import daily_gold
 from duecast.layers.silver import with_silver_columns
+from duecast.operators.frames import melt
 from duecast.schema import FEATURES
 
 # Sums and quotients of finite amounts, which can still exceed the range of a double.
@@ -20,14 +21,14 @@ _MAY_OVERFLOW = {
 }
 
 
-def _model_input(feature: str) -> str:
-    value = f"coalesce(CAST({feature} AS DOUBLE), 0D)"
+def _model_input(column: str, may_overflow: bool) -> str:
+    value = f"coalesce(CAST({column} AS DOUBLE), 0D)"
     largest = literal(sys.float_info.max)
-    return f"greatest(least({value}, {largest}), -{largest})" if feature in _MAY_OVERFLOW else value
+    return f"greatest(least({value}, {largest}), -{largest})" if may_overflow else value
 
 
 # How a model reads each feature off a gold row: as a finite double, with null as 0.
-MODEL_INPUTS = {feature: _model_input(feature) for feature in FEATURES}
+MODEL_INPUTS = {feature: _model_input(feature, feature in _MAY_OVERFLOW) for feature in FEATURES}
 
 
 def with_gold_columns(accounts: DataFrame) -> DataFrame:
@@ -38,3 +39,13 @@ def with_gold_columns(accounts: DataFrame) -> DataFrame:
 def model_features(gold: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` followed by the model inputs, in the order of the feature vector."""
     return gold.selectExpr(*keep, *named(MODEL_INPUTS))
+
+
+def feature_values(gold: DataFrame, *keep: str) -> DataFrame:
+    """One row per model input of each gold row: ``keep``, ``column_no`` and ``value``.
+
+    Cleaning the values once they are in one column keeps the generated code small enough to be
+    compiled, which makes aggregations over them several times faster.
+    """
+    value = _model_input("value", may_overflow=True)
+    return melt(gold, FEATURES, *keep).selectExpr(*keep, "column_no", f"{value} AS value")

@@ -11,6 +11,7 @@ from duecast.operators.frames import extend, summarise
 from duecast.operators.joins import Lookup
 from duecast.operators.ranking import with_positions
 from duecast.schema import LABEL
+from duecast.sources.scratch import pin
 
 SEED = 42
 CV_FOLDS = 5
@@ -36,7 +37,7 @@ def assign_ids(accounts: DataFrame) -> DataFrame:
     ``cv_fold`` divides all ids into five, ``tuning_fold`` the training ids into three.
     """
     held_out = f"rows_before < {_TEST_IDS}"
-    return with_positions(_ids(accounts), ["stratum"], ["draw", "id"]).selectExpr(
+    return with_positions(pin(_ids(accounts)), ["stratum"], ["draw", "id"]).selectExpr(
         "id",
         "stratum",
         "usable_rows",

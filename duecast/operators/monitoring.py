@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from duecast.functions.rounding import rounded
-from duecast.operators.frames import column_name, extend, melt, summarise
+from duecast.layers.features import feature_values
+from duecast.operators.frames import column_name, extend, summarise
 from duecast.operators.joins import Lookup
 from duecast.operators.metrics import PERFORMANCE, confusion, evaluate, figures
 from duecast.operators.psi import FEATURE_STATUS, SCORE_STATUS, Baseline
@@ -22,16 +23,16 @@ LARGE_ENOUGH = "records > 50"
 FEATURE_NAME = f"{column_name(FEATURES)} AS feature"
 
 
-def feature_baseline(features: DataFrame, approximate: bool = False) -> Baseline:
+def feature_baseline(gold: DataFrame, approximate: bool = False) -> Baseline:
     """The distribution of each model feature, keyed by its ``column_no``."""
     bin_values = Baseline.approximate if approximate else Baseline.exact
-    return bin_values(melt(features, FEATURES), ["column_no"])
+    return bin_values(feature_values(gold), ["column_no"])
 
 
-def feature_drift(baseline: Baseline, features: DataFrame) -> DataFrame:
+def feature_drift(baseline: Baseline, gold: DataFrame) -> DataFrame:
     """PSI, status and the shift of the mean for every feature, ranked from the most drifted."""
     shift = "try_divide(100 * abs(baseline_mean - mean), baseline_mean + 0.001D)"
-    drift = baseline.compare(melt(features, FEATURES)).selectExpr(
+    drift = baseline.compare(feature_values(gold)).selectExpr(
         FEATURE_NAME,
         "psi",
         f"{FEATURE_STATUS.of('psi')} AS status",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import array_of, named, names_where
-from duecast.functions.numbers import as_double
+from duecast.functions.numbers import as_double, finite_double
 from duecast.operators.frames import extend, where_computed
 from duecast.schema import ACCOUNT_FIELDS, MONTHLY_FIELDS
 from duecast.session import tuned
@@ -22,6 +22,7 @@ LARGEST_BATCH = 1_000
 
 # As variants, fields may hold any JSON value, and an explicit null differs from an absent field.
 _APPLICATION = f"struct<{', '.join(f'{field}: variant' for field in ACCOUNT_FIELDS)}>"
+_TEXT_OR_BOOLEAN_VALUE = r':\s*+["tf]'
 
 
 def validate_applications(applications: DataFrame) -> DataFrame:
@@ -55,15 +56,22 @@ def _with_objects(requests: DataFrame) -> DataFrame:
     return extend(extend(parsed, content=content), objects=f"IF({well_formed}, content, NULL)")
 
 
-def _numbers_of(objects: str) -> str:
-    """Per object, the account fields as an array of doubles; null where one holds no number."""
+def _with_applications(requests: DataFrame) -> DataFrame:
+    """Add ``applications``: per object its fields as doubles, null where one holds no number.
 
-    def text(field: str) -> str:
-        sent = f"try_cast(sent.{field} AS STRING)"
-        return sent if field in REQUIRED_FIELDS else f"IF(sent.{field} IS NULL, '0', {sent})"
-
-    cells = array_of(map(text, ACCOUNT_FIELDS))
-    return f"transform({objects}, sent -> transform({cells}, cell -> {as_double('cell')}))"
+    A cast would accept booleans and too many strings, so a body that may have one of those as a
+    value is read by the rules for text cells.
+    """
+    cells = array_of(
+        f"sent.{field}" if field in REQUIRED_FIELDS else f"coalesce(sent.{field}, 0::VARIANT)"
+        for field in ACCOUNT_FIELDS
+    )
+    as_text, as_numbers = (
+        f"transform(objects, sent -> transform({cells}, cell -> {number}))"
+        for number in (as_double("try_cast(cell AS STRING)"), finite_double("cell"))
+    )
+    applications = f"IF(body RLIKE r'{_TEXT_OR_BOOLEAN_VALUE}', {as_text}, {as_numbers})"
+    return _with_objects(requests).selectExpr(*requests.columns, f"{applications} AS applications")
 
 
 def _is_acceptable(field: str, number: str) -> str:
@@ -77,9 +85,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     Adds ``status`` (malformed, invalid, too_large or accepted), ``application_count``,
     ``invalid_fields`` and the parsed ``applications``. No body can fail the job.
     """
-    parsed = _with_objects(requests).selectExpr(
-        *requests.columns, f"{_numbers_of('objects')} AS applications"
-    )
+    parsed = _with_applications(requests)
     offends = {
         field: f"exists(applications, sent -> ({_is_acceptable(field, f'sent[{at}]')}) IS NOT TRUE)"
         for at, field in enumerate(ACCOUNT_FIELDS)

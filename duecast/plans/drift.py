@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.layers.features import model_features, with_gold_columns
+from duecast.layers.features import feature_values, with_gold_columns
 from duecast.models.scoring import with_probability
 from duecast.models.split import TEST, TRAIN, with_sides
 from duecast.models.storage import serving_model
-from duecast.operators.frames import melt
 from duecast.operators.monitoring import (
     FEATURE_NAME,
     feature_baseline,
@@ -15,18 +14,21 @@ from duecast.operators.monitoring import (
     score_drift,
 )
 from duecast.operators.psi import FEATURE_STATUS
-from duecast.plans.layers import application_features, gold_of
-from duecast.schema import FEATURES
+from duecast.plans.layers import gold_of
 from duecast.sources.inputs import Inputs
 from duecast.sources.store import TableStore
 
 FEATURE_DRIFT_LOG = "feature_drift_log"
 
 
-def split_features(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The features of the training rows and of the test rows of the account book."""
+def split_gold(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The training rows and the test rows of the account book, with their gold columns."""
     gold = with_sides(gold_of(inputs.accounts()))
-    return model_features(gold.where(TRAIN)), model_features(gold.where(TEST))
+    return gold.where(TRAIN), gold.where(TEST)
+
+
+def _applicants(spark: SparkSession, source: str) -> DataFrame:
+    return with_gold_columns(Inputs(spark, source).events())
 
 
 def store_holdout_drift(store: TableStore, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -37,19 +39,19 @@ def store_holdout_drift(store: TableStore, train: DataFrame, test: DataFrame) ->
 
 def feature_drift_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The stability index and drift status of each feature between training and test rows."""
-    return store_holdout_drift(TableStore(spark, output), *split_features(Inputs(spark, source)))
+    return store_holdout_drift(TableStore(spark, output), *split_gold(Inputs(spark, source)))
 
 
 def application_drift(spark: SparkSession, source: str) -> DataFrame:
     """How far incoming applications have drifted from the training rows, feature by feature."""
-    train, _ = split_features(Inputs(spark, source))
-    return feature_drift(feature_baseline(train), application_features(spark, source))
+    train, _ = split_gold(Inputs(spark, source))
+    return feature_drift(feature_baseline(train), _applicants(spark, source))
 
 
 def application_drift_approx(spark: SparkSession, source: str) -> DataFrame:
     """The drift of incoming applications over bins between sketched deciles."""
-    train, _ = split_features(Inputs(spark, source))
-    current = melt(application_features(spark, source), FEATURES)
+    train, _ = split_gold(Inputs(spark, source))
+    current = feature_values(_applicants(spark, source))
     drift = feature_baseline(train, approximate=True).compare(current)
     return drift.selectExpr(
         FEATURE_NAME,
@@ -63,9 +65,9 @@ def application_drift_approx(spark: SparkSession, source: str) -> DataFrame:
 
 def retrain_recommendation(spark: SparkSession, source: str) -> DataFrame:
     """Whether feature drift calls for retraining, judged on the test rows and on applications."""
-    train, test = split_features(Inputs(spark, source))
+    train, test = split_gold(Inputs(spark, source))
     baseline = feature_baseline(train)
-    samples = {"holdout": test, "applications": application_features(spark, source)}
+    samples = {"holdout": test, "applications": _applicants(spark, source)}
     holdout, applications = (
         recommend(feature_drift(baseline, sample)).selectExpr(f"'{name}' AS comparison", "*")
         for name, sample in samples.items()
@@ -77,7 +79,7 @@ def branch_score_drift(spark: SparkSession, source: str, model: str | None = Non
     """Per branch, how far its applicants' scores have drifted from those of the training rows."""
     inputs = Inputs(spark, source)
     trees = serving_model(inputs, model)
-    train, _ = split_features(inputs)
+    train, _ = split_gold(inputs)
     applicants = with_gold_columns(inputs.events().where("branch_id IS NOT NULL"))
     then, now = with_probability(train, trees), with_probability(applicants, trees)
     return score_drift(then, now, by="branch_id")

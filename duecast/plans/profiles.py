@@ -162,6 +162,7 @@ JOBS = (
     category_value_counts,
     silver_quality_report,
     gold_summary,
+    daily_gold_summary,
     layer_counts,
     unique_applications_approx,
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.models.storage import serving_model
-from duecast.plans.drift import split_features
+from duecast.plans.drift import split_gold
 from duecast.sources.inputs import Inputs
 from duecast.sources.store import TableStore
 from duecast.streaming import applications, drift, intake
@@ -69,7 +69,7 @@ def stream_score_requests(
 def stream_daily_drift(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The drift of each feature from the training rows, per day of application."""
     inputs, store = Inputs(spark, source), TableStore(spark, output)
-    baseline = drift.fixed_baseline(store, lambda: split_features(inputs)[0])
+    baseline = drift.fixed_baseline(store, lambda: split_gold(inputs)[0])
     return drift.keep_daily_drift(inputs.event_stream(), baseline, store)
 
 

@@ -4,11 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from duecast.layers.features import model_features, with_gold_columns
-from duecast.operators.frames import melt
+from duecast.layers.features import feature_values, with_gold_columns
+from duecast.operators.frames import extend
 from duecast.operators.monitoring import FEATURE_NAME, feature_baseline
 from duecast.operators.psi import FEATURE_STATUS, Baseline
-from duecast.schema import FEATURES
 from duecast.sources.store import TableStore
 from duecast.streaming.sinks import KeyedTable, drain
 
@@ -18,10 +17,10 @@ _DAILY_DRIFT = KeyedTable(
 )
 
 
-def fixed_baseline(store: TableStore, training_features: Callable[[], DataFrame]) -> Baseline:
+def fixed_baseline(store: TableStore, training_rows: Callable[[], DataFrame]) -> Baseline:
     """The baseline that this stream began with. Its running counts belong to these very bins."""
     if not store.has(BASELINE):
-        store.replace(BASELINE, feature_baseline(training_features()).table)
+        store.replace(BASELINE, feature_baseline(training_rows()).table)
     return Baseline(store.read(BASELINE), ["column_no"])
 
 
@@ -37,8 +36,8 @@ def keep_daily_drift(events: DataFrame, baseline: Baseline, store: TableStore) -
         _DAILY_DRIFT.upsert(store, rated(tallies), batch_id)
 
     gold = with_gold_columns(events.where("applied_at IS NOT NULL"))
-    features = model_features(gold, "date(applied_at) AS applied_day")
-    running = baseline.tally(melt(features, FEATURES, "applied_day"), ["applied_day"])
+    values = feature_values(extend(gold, applied_day="date(applied_at)"), "applied_day")
+    running = baseline.tally(values, ["applied_day"])
     store.declare(_DAILY_DRIFT.name, rated(running).schema)
     drain(running, store, _DAILY_DRIFT.name, write, "update")
     return store.read(_DAILY_DRIFT.name)

@@ -27,7 +27,13 @@ EDGE_ACCOUNTS = [
 EDGE_FILES = {
     "header_only.csv": ["ID,AGE"],
     "no_id.csv": ["AGE,Y", "30,1", ",", "AGE,Y"],
-    "twice.csv": ['X5,"a ""b"", c",AGE,_c0,X24,Y', '1,"x,""y""",2,"3",1,0,9', "", "4", '1,2,3,"ID"'],
+    "twice.csv": [
+        'X5,"a ""b"", c",AGE,_c0,X24,Y',
+        '1,"x,""y""",2,"3",1,0,9',
+        "",
+        "4",
+        '1,2,3,"ID"',
+    ],
     "lower_case.csv": ["id,age", "1,2"],
 }
 
@@ -43,8 +49,9 @@ def write_odd_tables(source: Path, folder: Path) -> str:
 
     def write(name: str, rows: list[dict]) -> None:
         chance.shuffle(rows)
+        schema = read_table(source, name).schema
         for part in range(3):
-            deliver(folder, name, pa.Table.from_pylist(rows[part::3], read_table(source, name).schema))
+            deliver(folder, name, pa.Table.from_pylist(rows[part::3], schema))
 
     accounts = rows_of("bronze_accounts", BRONZE_COLUMNS)
     hot_id = next(row["id"] for row in accounts if row["id"])

@@ -15,14 +15,15 @@ def test_approximate_quartiles(spark, odd_tables):
     assert {row.column_name for row in rows} == set(accounts.column_names)
     for row in rows:
         values = accounts[row.column_name].drop_null().to_numpy()
-        assert (row.non_null, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.non_null == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         for share, quartile in {0.25: row.p25, 0.5: row.p50, 0.75: row.p75}.items():
             assert np.sum(values < quartile) <= (share + 0.001) * len(values) + 1
             assert np.sum(values <= quartile) >= (share - 0.001) * len(values) - 1
 
 
 def test_drift_over_sketched_bins_is_close_to_the_exact_one(spark, tables):
-    exact = {row["feature"]: row["psi"] for row in in_duckdb(tables, "application_drift").to_pylist()}
+    exact = in_duckdb(tables, "application_drift").to_pandas().set_index("feature").psi.to_dict()
     rows = drift.application_drift_approx(spark, tables).collect()
     assert {row.feature: row.psi for row in rows} == pytest.approx(exact, abs=0.01)
     assert {row.current_records for row in rows} == {len(read_table(tables, "application_events"))}

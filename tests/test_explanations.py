@@ -30,7 +30,8 @@ def shapley_by_subsets(model, record) -> np.ndarray:
     values = np.zeros(len(record))
     for tree in model:
         players = set(tree.feature) - {LEAF}
-        subsets = (frozenset(s) for size in range(len(players) + 1) for s in combinations(players, size))
+        sizes = range(len(players) + 1)
+        subsets = (frozenset(subset) for size in sizes for subset in combinations(players, size))
         worths = {subset: worth(tree, record, subset) for subset in subsets}
         for subset, without in worths.items():
             for player in players - subset:
@@ -71,21 +72,22 @@ def test_random_models(depth, branching):
 
 @pytest.fixture(scope="module")
 def book(small_tables, tmp_path_factory):
-    """Some ordinary and all edge accounts under ids of their own, and the smallest deployed trees."""
+    """Ordinary and edge accounts under ids of their own, and the smallest deployed trees."""
     folder = tmp_path_factory.mktemp("book")
     accounts = read_table(small_tables, "bronze_accounts").slice(0, 30).to_pylist() + EDGE_ACCOUNTS
     numbered = ({**row, "id": at} for at, row in enumerate(accounts))
     deliver(folder, "bronze_accounts", arrow_table(numbered, BRONZE_COLUMNS))
     nodes = read_table(small_tables, "model_nodes")
     tree_numbers = nodes["tree_no"].to_numpy()
-    return deliver(folder, "model_nodes", nodes.filter(np.bincount(tree_numbers)[tree_numbers] <= 9))
+    tree_sizes = np.bincount(tree_numbers)[tree_numbers]
+    return deliver(folder, "model_nodes", nodes.filter(tree_sizes <= 9))
 
 
 @pytest.fixture(scope="module")
 def explained(spark, book):
     """The features and brute-force contributions of each account, in order of id."""
     model = storage.serving_model(Inputs(spark, book))
-    records = in_duckdb(book, "feature_matrix").sort_by("id").select(FEATURES).to_pandas().to_numpy()
+    records = in_duckdb(book, "feature_matrix").sort_by("id").select(FEATURES).to_pandas().values
     return records, np.array([shapley_by_subsets(model, record) for record in records])
 
 

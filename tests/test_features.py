@@ -63,8 +63,8 @@ FEATURE_CASES = {
 SCORECARD_CASES = {
     "best": (statuses(-1, -1, -1, -1, -1, -1), (0, "LOW RISK", 0)),
     "worst": ({**statuses(3, 3, 3, 3, 0, 0), "age": 24, "bill_amt_1": 1e5}, (100, "HIGH RISK", 1)),
-    "rounds down to the edge": ({"credit_limit": 1e5, "bill_amt_1": 80_004}, (25, "MEDIUM RISK", 0)),
-    "rounds up past the edge": ({"credit_limit": 1e5, "bill_amt_1": 80_005}, (30, "MEDIUM RISK", 0)),
+    "rounds to the edge": ({"credit_limit": 1e5, "bill_amt_1": 80_004}, (25, "MEDIUM RISK", 0)),
+    "rounds past the edge": ({"credit_limit": 1e5, "bill_amt_1": 80_005}, (30, "MEDIUM RISK", 0)),
     "one short of default": ({"pay_status_1": 1}, (39, "MEDIUM RISK", 0)),
     "nulls earn nothing": ({**statuses(*[None] * 6), "bill_amt_1": None}, (0, "LOW RISK", 0)),
 }

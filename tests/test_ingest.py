@@ -25,10 +25,8 @@ CELLS = [
     ("1e-30", 1e-30, None, None),
     ("2147483648", 2.0**31, None, None),
     ("1e300", 1e300, None, None),
-    *(
-        (junk, None, None, None)
-        for junk in ("", " ", "-", "1-2", ".", "e5", "NaN", "Infinity", "12,500", "2d", "0x1F", "４２")
-    ),
+    *((junk, None, None, None) for junk in ("", " ", "-", "1-2", ".", "e5", "NaN", "Infinity")),
+    *((junk, None, None, None) for junk in ("12,500", "2d", "0x1F", "４２")),
     *((junk, None, None, None) for junk in ("\t7", "7\n", "1e999", "1e99999999999", "9" * 400)),
 ]
 
@@ -122,7 +120,9 @@ def test_a_second_warehouse_run_leaves_the_same_tables(spark, small_tables, tmp_
         warehouse.warehouse_run(spark, small_tables, str(tmp_path / "new" / "folder"))
         store = TableStore(spark, str(tmp_path / "new" / "folder"))
         assert warehouse.LOADED_AT in store.read(warehouse.GOLD).columns
-        return {name: store.read(name).drop(warehouse.LOADED_AT).toArrow() for name in store.tables()}
+        return {
+            name: store.read(name).drop(warehouse.LOADED_AT).toArrow() for name in store.tables()
+        }
 
     first, second = run(), run()
     assert len(second) == 5

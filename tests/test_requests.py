@@ -42,7 +42,10 @@ CASES = {
         invalid("age,bill_amt_1,pay_amt_1,sex"),
     ),
     "repeated key in a wrong type": (single('"pay_amt_1": {"a": 1, "a": 2}'), invalid("pay_amt_1")),
-    "not finite": (single('"pay_amt_1": 1e999, "pay_amt_2": "NaN"'), invalid("pay_amt_1,pay_amt_2")),
+    "not finite": (single('"pay_amt_1": 1e999'), invalid("pay_amt_1")),
+    "not a number": (single('"pay_amt_2": "NaN", "age": "35d"'), invalid("age,pay_amt_2")),
+    "only a boolean is wrong": (single('"sex" :\n true'), invalid("sex")),
+    "only a list is wrong": (single('"pay_amt_1": [5]'), invalid("pay_amt_1")),
     "no limit": (single('"credit_limit": 0'), invalid("credit_limit")),
     "empty object": (("/predict", "{}"), invalid("age,credit_limit,education,marriage,sex")),
     "no body": (("/predict", None), MALFORMED),
@@ -61,7 +64,7 @@ CASES = {
     "empty batch": (batch(), ("accepted", 0, "")),
     "largest batch": (batch(*[GOOD] * 1000), ("accepted", 1000, "")),
     "too large": (batch(*[GOOD] * 1001), ("too_large", 1001, "")),
-    "invalid before too large": (batch(*[GOOD] * 1000, single('"sex": 0')[1]), invalid("sex", 1001)),
+    "invalid and too large": (batch(*[GOOD] * 1000, single('"sex": 0')[1]), invalid("sex", 1001)),
     "offenders are listed once": (
         batch(single('"sex": 0')[1], GOOD, single('"sex": 3, "age": 1')[1]),
         invalid("age,sex", 3),
@@ -113,7 +116,8 @@ def test_fields_are_read_as_numbers_and_absent_months_as_zero(validated):
 
 def test_refused_requests_are_kept_with_their_body(spark, tables, tmp_path):
     verdicts = scoring.validate_requests(spark, tables, str(tmp_path))
-    bodies = {row["request_id"]: row["body"] for row in read_table(tables, "scoring_requests").to_pylist()}
+    requests = read_table(tables, "scoring_requests").to_pylist()
+    bodies = {request["request_id"]: request["body"] for request in requests}
     kept = TableStore(spark, str(tmp_path)).read(scoring.REFUSED_REQUESTS).collect()
     assert {(row.request_id, row.status, row.body) for row in kept} == {
         (row.request_id, row.status, bodies[row.request_id])

@@ -31,7 +31,11 @@ def test_replace_stores_the_time_but_returns_the_rows_as_given(spark, store):
 
 def test_a_table_that_lost_rows_is_not_published(spark, store, monkeypatch):
     write = store._write
-    monkeypatch.setattr(store, "_write", lambda table, rows, *more: write(table, rows.limit(1), *more))
+
+    def write_one_row(table, rows, *more):
+        return write(table, rows.limit(1), *more)
+
+    monkeypatch.setattr(store, "_write", write_one_row)
     with pytest.raises(RowCountError, match="1 rows instead of 3"):
         store.replace("numbers", spark.range(3), verify=True)
     assert not store.has("numbers")

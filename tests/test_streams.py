@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, deliver, in_duckdb, read_table
 
 
 @pytest.mark.parametrize("job", streams.JOBS)
-def test_a_stream_survives_a_crash_between_deliveries(spark, odd_tables, tmp_path, monkeypatch, job):
+def test_a_crash_between_deliveries_changes_nothing(spark, odd_tables, tmp_path, monkeypatch, job):
     source, output = tmp_path / "source", str(tmp_path / "output")
     for name in ("model_nodes", "bronze_accounts"):
         deliver(source, name, read_table(odd_tables, name))

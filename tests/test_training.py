@@ -19,7 +19,8 @@ def labelled_rows(folder):
         in_duckdb(folder, name).to_pandas()
         for name in ("feature_matrix", "stratified_split", "stratified_folds")
     )
-    return features[features.default_payment.isin([0, 1])].merge(sides, on="id").merge(folds, on="id")
+    labelled = features[features.default_payment.isin([0, 1])]
+    return labelled.merge(sides, on="id").merge(folds, on="id")
 
 
 def untrained_auc(rows) -> float:
@@ -69,9 +70,11 @@ def test_advanced_model_and_the_comparison_of_all_four(spark, tables, held_out,
     found = found.toPandas()
     assert sorted(found.id) == sorted(held_out.id) and found.base_value.nunique() == 1
     explained = found.base_value + np.stack(found.contributions).sum(axis=1)
-    assert list(explained) == pytest.approx(list(np.log(found.probability / (1 - found.probability))))
+    log_odds = np.log(found.probability / (1 - found.probability))
+    assert explained.tolist() == pytest.approx(log_odds.tolist())
 
-    ranking = TableStore(spark, str(tmp_path)).read("model_comparison").toPandas().set_index("model")
+    store = TableStore(spark, str(tmp_path))
+    ranking = store.read("model_comparison").toPandas().set_index("model")
     assert ranking.sort_values("auc").auc_rank.tolist() == [4, 3, 2, 1]
     assert ranking.baseline_auc.tolist() == pytest.approx([untrained_auc(held_out)] * 4)
     assert (ranking.auc > ranking.baseline_auc + 0.02).all()
@@ -82,7 +85,7 @@ def test_advanced_model_and_the_comparison_of_all_four(spark, tables, held_out,
 
 
 def test_forest_importances(spark, tables, held_out):
-    found = training.random_forest_importance(spark, tables).toPandas().sort_values("importance_rank")
+    found = training.random_forest_importance(spark, tables).orderBy("importance_rank").toPandas()
     assert found.importance_rank.tolist() == list(range(1, 16))
     assert found.importance.is_monotonic_decreasing and 15 / 38 <= found.importance.sum() <= 1
     assert set(found.feature) < set(FEATURES)
