@@ -4,7 +4,8 @@ Features are derived in the JVM; only they cross to the Python workers, as Arrow
 is shuffled: the model travels with the tasks, and its size was checked when it was loaded.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +28,22 @@ PROBABILITY = "1 / (1 + exp(-margin))"
 TOP_FEATURES = 15
 REASONS_PER_ACCOUNT = 5
 
-_INPUTS = struct_of(**MODEL_INPUTS)
 
+def _on_batches(name: str, evaluate: Callable[[np.ndarray], Sequence[np.ndarray]]) -> Column:
+    """An array column, from a function of the feature matrix that gives one row per element."""
 
-def margins_column(models: Sequence[Sequence[Tree]]) -> Column:
-    """The log-odds of default that each of the models gives a gold row, as an array."""
+    def on_batch(features: pa.Array) -> pa.Array:
+        results = evaluate(np.stack([column.to_numpy() for column in features.flatten()]))
+        starts = np.arange(len(features) + 1, dtype=np.int32) * len(results)
+        return pa.ListArray.from_arrays(starts, np.ravel(results, order="F"))
 
-    @F.arrow_udf("array<double>")
-    def tree_margins(features: pa.Array) -> pa.Array:
-        batch = np.stack([column.to_numpy() for column in features.flatten()])
-        values = np.stack([trees.margins(model, batch) for model in models], axis=1)
-        starts = np.arange(0, values.size + 1, len(models), dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, values.ravel())
+    on_batch.__name__ = name
+    return F.arrow_udf(on_batch, "array<double>")(F.expr(struct_of(**MODEL_INPUTS)))
 
-    return tree_margins(F.expr(_INPUTS))
+
+def margins_column(models: Sequence[Sequence[Tree]]) -> Column:
+    """The log-odds of default that each of the models gives a gold row, as an array."""
+    return _on_batches("tree_margins", lambda batch: [trees.margins(one, batch) for one in models])
 
 
 def with_probability(gold: DataFrame, model: Sequence[Tree]) -> DataFrame:
@@ -53,17 +56,9 @@ def with_contributions(gold: DataFrame, model: Sequence[Tree]) -> DataFrame:
 
     Together they add up to the row's margin.
     """
-    tables = shapley.contribution_tables(model)
-    look_up = shapley.contributions
-
-    @F.arrow_udf("array<double>")
-    def tree_contributions(features: pa.Array) -> pa.Array:
-        batch = np.stack([column.to_numpy() for column in features.flatten()])
-        starts = np.arange(0, batch.size + 1, len(batch), dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, look_up(tables, batch).ravel(order="F"))
-
+    look_up = partial(shapley.contributions, shapley.contribution_tables(model))
     explained = extend(gold, base_value=literal(shapley.base_value(model)))
-    return explained.withColumn("contributions", tree_contributions(F.expr(_INPUTS)))
+    return explained.withColumn("contributions", _on_batches("tree_contributions", look_up))
 
 
 def top_features(importances: DataFrame) -> DataFrame:

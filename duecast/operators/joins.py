@@ -40,8 +40,7 @@ class Lookup:
             return facts.join(F.broadcast(table), key, "left")
 
         can_match = F.expr(f"({key} IS NOT NULL AND ({only_where})) IS TRUE")
-        frequencies = facts.where(can_match).groupBy(key).count().orderBy(F.desc("count"), key)
-        hottest = [row[key] for row in frequencies.take(HOT_KEYS)]
+        (hottest,) = facts.where(can_match).freqItems([key], support=1 / HOT_KEYS).first()
         is_hot = F.expr(f"{key} IN ({literals(hottest)})" if hottest else "false")
         stays = ~can_match | is_hot
         in_place = facts.where(stays).join(F.broadcast(table.where(is_hot)), key, "left")

@@ -4,15 +4,19 @@ Spark replays a micro-batch whose end it did not record. Tables remember which b
 published, so the replay completes what is missing and repeats nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duecast.operators.frames import extend
 from duecast.sources.scratch import pin
 from duecast.sources.store import SHARD, TableStore
 
+MOST_STATE_PARTITIONS = 64
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 BatchWriter = Callable[[DataFrame, int], object]
 
 
@@ -20,14 +24,27 @@ def drain(
     stream: DataFrame, store: TableStore, name: str, write: BatchWriter, mode: str = "append"
 ) -> None:
     """Hand everything that is new to ``write``, then stop. Progress is kept beside the tables."""
-    (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(write)
         .option("checkpointLocation", store.root.child(f"_progress/{name}"))
         .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
+    with nullcontext() if mode == "append" else _few_state_partitions(store.spark):
+        query = writer.start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream commits one state file per shuffle partition and batch, and the state is small."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    few = min(int(usual), spark.sparkContext.defaultParallelism, MOST_STATE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, few)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 @dataclass(frozen=True)

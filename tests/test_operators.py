@@ -137,7 +137,7 @@ def test_halves_divide_copies_that_straddle_the_middle(spark):
 def as_if_large(monkeypatch, setting):
     """Take the paths meant for tables that can be neither broadcast nor held by one task."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "HOT_KEYS", 4)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
 
