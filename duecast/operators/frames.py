@@ -58,11 +58,11 @@ def column_name(columns: Sequence[str]) -> str:
 
 
 def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Give every core a part of a table that is too small to have a file split for each.
+    """Cut a table finer, up to eight times, if its file splits would leave most cores idle.
 
     For rows that feed costly work. ``scan`` is the table that they come from, if ``frame`` is more
     than a scan. A table with enough splits is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     splits = (frame if scan is None else scan).select().rdd.getNumPartitions()
-    return frame.repartition(cores) if 2 * splits <= cores else frame
+    return frame.repartition(min(cores, 8 * splits)) if 0 < 2 * splits <= cores else frame
