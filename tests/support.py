@@ -101,3 +101,10 @@ def pairwise_auc(actual, scores) -> float:
     actual, scores = np.asarray(actual), np.asarray(scores, float)
     differences = scores[actual == 1, None] - scores[None, actual == 0]
     return float((np.sign(differences).mean() + 1) / 2)
+
+
+def selected(request, parameter: str) -> list:
+    """The values of a parameter among the tests of the requesting module that are to run."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = (test.callspec.params for test in tests if parameter in test.fixturenames)
+    return list(dict.fromkeys(case[parameter] for case in cases))

@@ -5,17 +5,25 @@ import pytest
 from duecast.plans import quality
 from duecast.plans.catalog import JOBS
 from duecast.plans.sql import has_statement
-from tests.support import assert_same_rows, in_duckdb
+from tests.support import assert_same_rows, in_duckdb, selected
 
 
-@pytest.fixture(params=["tables", "odd_tables"])
+@pytest.fixture(scope="module", params=["tables", "odd_tables"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder, in_background):
+    def run(job: str):
+        return JOBS[job](spark, folder).toArrow()
+
+    return {job: in_background(run, job) for job in selected(request, "job")}
+
+
 @pytest.mark.parametrize("job", [job for job in JOBS if has_statement(job)])
-def test_job_agrees_with_its_sql(spark, folder, job):
-    assert_same_rows(JOBS[job](spark, folder), in_duckdb(folder, job))
+def test_job_agrees_with_its_sql(folder, results, job):
+    assert_same_rows(results[job].result(), in_duckdb(folder, job))
 
 
 def test_quality_log_agrees_with_its_sql(spark, folder):
