@@ -1,11 +1,11 @@
 """Tree models as tables of nodes: the deployed model, and exports of trained ones."""
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.expressions import literal, literals
 from duecast.models.trees import LEAF, Tree
@@ -19,43 +19,40 @@ MAX_NODES = 2_000_000
 EXPORT_TABLE = "serving_model"
 EXPORT_VERSION = "1.0.0"
 
-_FEATURE_NUMBERS = {"leaf": LEAF, **{name: number for number, name in enumerate(FEATURES)}}
-
 
 class ModelError(RuntimeError):
     """A model is missing or cannot be used."""
 
 
-def _tree(nodes: list[Row]) -> Tree:
-    nodes = sorted(nodes, key=lambda node: (node.depth, node.node_id))
-    places = {node.node_id: place for place, node in enumerate(nodes)}
-    try:
-        return Tree(
-            feature=np.array([_FEATURE_NUMBERS[node.feature] for node in nodes]),
-            threshold=np.array([node.threshold for node in nodes]),
-            yes=np.array([places[node.yes_id] for node in nodes]),
-            no=np.array([places[node.no_id] for node in nodes]),
-            value=np.array([node.leaf_value for node in nodes]),
-            cover=np.array([node.cover for node in nodes]),
-        )
-    except KeyError as unknown:
-        raise ModelError(f"tree {nodes[0].tree_no} names no feature or node: {unknown}") from None
+def _positions(known: Iterable, wanted: pd.Series) -> np.ndarray:
+    positions = pd.Index(known).get_indexer(wanted)
+    if (positions < 0).any():
+        raise ModelError(f"the model has an unknown {wanted.name}: {wanted[positions < 0].iloc[0]}")
+    return positions
 
 
 def trees_from(nodes: DataFrame) -> list[Tree]:
     """The trees of a node table, in the order of their numbers."""
-    rows = nodes.select(*MODEL_NODE_COLUMNS).take(MAX_NODES + 1)
-    if not 0 < len(rows) <= MAX_NODES:
+    table = nodes.select(*MODEL_NODE_COLUMNS).limit(MAX_NODES + 1).toArrow().to_pandas()
+    if not 0 < len(table) <= MAX_NODES:
         raise ModelError(f"a model must have between 1 and {MAX_NODES} nodes")
-    by_tree = defaultdict(list)
-    for row in rows:
-        by_tree[row.tree_no].append(row)
-    return [_tree(by_tree[number]) for number in sorted(by_tree)]
+    table = table.sort_values(["tree_no", "depth", "node_id"])
+    place = table.groupby("tree_no").cumcount().to_numpy()
+    columns = (
+        _positions(["leaf", *FEATURES], table.feature) + LEAF,
+        table.threshold.to_numpy(),
+        place[_positions(table.node_id, table.yes_id)],
+        place[_positions(table.node_id, table.no_id)],
+        table.leaf_value.to_numpy(),
+        table.cover.to_numpy(),
+    )
+    later_roots = np.flatnonzero(place == 0)[1:]
+    return list(map(Tree, *(np.split(column, later_roots) for column in columns)))
 
 
 def nodes_of(spark: SparkSession, trees: Sequence[Tree]) -> DataFrame:
     """The node table of trees whose nodes come after their parents."""
-    names = {number: name for name, number in _FEATURE_NUMBERS.items()}
+    names = {LEAF: "leaf", **dict(enumerate(FEATURES))}
     rows = []
     for tree_no, tree in enumerate(trees, 1):
         first, depths = len(rows) + 1, {0: 0}

@@ -171,8 +171,8 @@ def check_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return run_checks(silver, "Silver", checks).union(_same_size(bronze, silver, "Silver"))
 
 
-def check_gold(silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """Thirteen checks that gold is fit for training: ranges, gaps, default rate, width and size."""
+def check_gold(silver: DataFrame, gold: DataFrame, *more: Check) -> DataFrame:
+    """Thirteen checks that gold is fit for training, and any ``more`` to share its scan."""
     rules = {
         "credit_utilization_range": "credit_utilization BETWEEN -1 AND 10",
         "risk_score_range_0_18": "total_risk_score BETWEEN 0 AND 18",
@@ -191,22 +191,31 @@ def check_gold(silver: DataFrame, gold: DataFrame) -> DataFrame:
         Check.of_table(
             "minimum_feature_count", f"{width} >= {MINIMUM_GOLD_COLUMNS}", f"{width} columns"
         ),
+        *more,
     ]
     return run_checks(gold, "Gold", checks).union(_same_size(silver, gold, "Gold"))
 
 
+def _observed(column: str) -> dict[str, str]:
+    return {name: f"double({function}({column}))" for name, function in _OBSERVED.items()}
+
+
+def _distribution_check(column: str) -> Check:
+    (lowest, highest), (mean_from, mean_to) = EXPECTED_DISTRIBUTIONS[column]
+    low, high, mean = _observed(column).values()
+    in_range = f"{low} >= {lowest} AND {high} <= {highest}"
+    condition = f"{in_range} AND {mean} BETWEEN {mean_from} AND {mean_to}"
+    details = "from %s to %s, mean %.4f"
+    return Check.of_table(f"distribution_{column}", condition, details, low, high, mean)
+
+
 def check_distributions(gold: DataFrame) -> DataFrame:
     """Three checks of the range and mean of a gold column, with the figures observed."""
-    checks, observations = [], []
-    for column, ((lowest, highest), (mean_from, mean_to)) in EXPECTED_DISTRIBUTIONS.items():
-        observed = {name: f"double({function}({column}))" for name, function in _OBSERVED.items()}
-        low, high, mean = observed.values()
-        in_range = f"{low} >= {lowest} AND {high} <= {highest}"
-        condition = f"{in_range} AND {mean} BETWEEN {mean_from} AND {mean_to}"
-        details = "from %s to %s, mean %.4f"
-        checks.append(Check.of_table(f"distribution_{column}", condition, details, low, high, mean))
-        observations += [literal(checks[-1].name), struct_of(**observed)]
-    log = run_checks(gold, "Gold", checks, observed=f"map({', '.join(observations)})")
+    checks = {column: _distribution_check(column) for column in EXPECTED_DISTRIBUTIONS}
+    observations = ", ".join(
+        f"{literal(check.name)}, {struct_of(**_observed(name))}" for name, check in checks.items()
+    )
+    log = run_checks(gold, "Gold", checks.values(), observed=f"map({observations})")
     figures = {name: f"observed[check_name].{name}" for name in _OBSERVED}
     return extend(log, **figures).drop("observed")
 
@@ -218,8 +227,7 @@ def quality_log(
     logs = [
         check_bronze(bronze, window),
         check_silver(bronze, silver),
-        check_gold(silver, gold),
-        check_distributions(gold).drop(*_OBSERVED),
+        check_gold(silver, gold, *map(_distribution_check, EXPECTED_DISTRIBUTIONS)),
     ]
     return reduce(DataFrame.union, logs)
 

@@ -40,6 +40,24 @@ def test_a_crash_between_deliveries_changes_nothing(spark, odd_tables, tmp_path,
     assert_same_rows(job(spark, str(source), output), in_duckdb(odd_tables, job.__name__))
 
 
+def test_batches_are_cut_again_from_the_first_late_event(spark, small_tables, tmp_path):
+    events = read_table(small_tables, "application_events").sort_by("event_id")
+    source = deliver(tmp_path / "source", "model_nodes", read_table(small_tables, "model_nodes"))
+    for delivery in (events[:250], events[251:730], events[250:251], events[:0]):
+        deliver(tmp_path / "source", "application_events", delivery)
+        found = streams.stream_batch_metrics(spark, source, str(tmp_path / "output"))
+        assert_same_rows(found, in_duckdb(source, "stream_batch_metrics"))
+
+
+@pytest.mark.parametrize("job", streams.JOBS)
+def test_a_stream_may_start_before_its_first_delivery(spark, small_tables, tmp_path, job):
+    for name in ("model_nodes", "bronze_accounts"):
+        deliver(tmp_path, name, read_table(small_tables, name))
+    for name in ("application_events", "scoring_requests"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert job(spark, str(tmp_path)).count() == (job is streams.stream_summary)
+
+
 def test_each_micro_batch_gets_a_row_of_metrics(spark, odd_tables, tmp_path):
     inputs, store = Inputs(spark, odd_tables, files_per_batch=1), TableStore(spark, str(tmp_path))
     scored = applications.score_events(inputs.event_stream(), serving_model(inputs))
