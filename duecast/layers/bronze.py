@@ -81,8 +81,8 @@ def strict_bronze(upload: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cells = standard_cells(upload).where("id <> 'ID'")
     unreadable = {name: f"{name} IS NOT NULL AND typed_{name} IS NULL" for name in BRONZE_COLUMNS}
-    judged = extend(_with_numbers(cells, strict_number), bad_cells=names_where(unreadable))
+    rated = extend(_with_numbers(cells, strict_number), bad_cells=names_where(unreadable))
     return (
-        where_computed(judged, "bad_cells = ''").selectExpr(*_TYPED_COLUMNS),
-        where_computed(judged, "bad_cells <> ''").select(*BRONZE_COLUMNS, "bad_cells"),
+        where_computed(rated, "bad_cells = ''").selectExpr(*_TYPED_COLUMNS),
+        where_computed(rated, "bad_cells <> ''").select(*BRONZE_COLUMNS, "bad_cells"),
     )

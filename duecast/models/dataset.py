@@ -1,4 +1,4 @@
-"""The labelled feature rows that models are trained and judged on."""
+"""The labelled feature rows that models are trained and rated on."""
 
 from dataclasses import dataclass
 

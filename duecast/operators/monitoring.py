@@ -18,7 +18,7 @@ from duecast.schema import FEATURES
 from duecast.sources.scratch import pin
 
 LABELLED = "actual IN (0, 1)"
-# Groups of up to 50 rows are too small to judge a model by.
+# Groups of up to 50 rows are too small to rate a model by.
 LARGE_ENOUGH = "records > 50"
 FEATURE_NAME = f"{column_name(FEATURES)} AS feature"
 

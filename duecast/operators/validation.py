@@ -28,12 +28,12 @@ _TEXT_OR_BOOLEAN_VALUE = r':\s*+["tf]'
 def validate_applications(applications: DataFrame) -> DataFrame:
     """Add ``invalid_fields``, ``is_valid`` and the number of ``defaulted_fields`` to typed rows."""
     offends = {field: f"({field} {rule}) IS NOT TRUE" for field, rule in REQUIRED_FIELDS.items()}
-    judged = extend(
+    rated = extend(
         applications,
         invalid_fields=names_where(offends),
         defaulted_fields=" + ".join(f"int({field} IS NULL)" for field in MONTHLY_FIELDS),
     )
-    return extend(judged, is_valid="invalid_fields = ''")
+    return extend(rated, is_valid="invalid_fields = ''")
 
 
 def _with_objects(requests: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def _is_acceptable(field: str, number: str) -> str:
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Parse and judge each request on its own row, so that nothing is shuffled.
+    """Parse and check each request on its own row, so that nothing is shuffled.
 
     Adds ``status`` (malformed, invalid, too_large or accepted), ``application_count``,
     ``invalid_fields`` and the parsed ``applications``. No body can fail the job.
@@ -90,7 +90,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         field: f"exists(applications, sent -> ({_is_acceptable(field, f'sent[{at}]')}) IS NOT TRUE)"
         for at, field in enumerate(ACCOUNT_FIELDS)
     }
-    judged = extend(
+    rated = extend(
         parsed, application_count="array_size(applications)", invalid_fields=names_where(offends)
     )
     status = f"""CASE
@@ -99,7 +99,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         WHEN application_count > {LARGEST_BATCH} THEN 'too_large'
         ELSE 'accepted'
     END"""
-    return extend(judged, status=status)
+    return extend(rated, status=status)
 
 
 def refused_requests(validated: DataFrame) -> DataFrame:

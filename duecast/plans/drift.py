@@ -64,7 +64,7 @@ def application_drift_approx(spark: SparkSession, source: str) -> DataFrame:
 
 
 def retrain_recommendation(spark: SparkSession, source: str) -> DataFrame:
-    """Whether feature drift calls for retraining, judged on the test rows and on applications."""
+    """Whether feature drift calls for retraining, rated on the test rows and on applications."""
     train, test = split_gold(Inputs(spark, source))
     baseline = feature_baseline(train)
     samples = {"holdout": test, "applications": _applicants(spark, source)}

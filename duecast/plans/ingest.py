@@ -52,7 +52,7 @@ def bronze_ingest_csv(spark: SparkSession, source: str, output: str | None = Non
 
 
 def csv_delivery_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Judge each delivered file by its schema, duplicate ids and labels.
+    """Rate each delivered file by its schema, duplicate ids and labels.
 
     The verdicts join an audit history that keeps the latest one for every file ever audited.
     """

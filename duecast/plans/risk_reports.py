@@ -150,8 +150,8 @@ def scorecard_confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
     cases = " ".join(
         f"WHEN {_IS_OUTCOME[name]} THEN {literal(text)}" for name, (*_, text) in OUTCOMES.items()
     )
-    judged = extend(_scores(spark, source), prediction_result=f"CASE {cases} END")
-    cells = _by_band(judged, "prediction_result", records="count(*)")
+    rated = extend(_scores(spark, source), prediction_result=f"CASE {cases} END")
+    cells = _by_band(rated, "prediction_result", records="count(*)")
     share = percent("records", "sum(records) OVER ()", 1)
     return extend(cells, percentage=share).orderBy("prediction_result")
 

@@ -53,7 +53,7 @@ def portfolio_scoring(
 
 
 def scorecard_versus_model(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
-    """Judge the rule scorecard and the serving model on the same labelled accounts, in one scan."""
+    """Rate the rule scorecard and the serving model on the same labelled accounts, in one scan."""
     gold, trees = _book(spark, source, model)
     scored = extend(
         with_probability(gold.where(f"{REPORTABLE} AND {LABEL} IN (0, 1)"), trees),

@@ -8,7 +8,8 @@ counts AS (
     GROUP BY f.file_name
 )
 SELECT *,
-       CASE columns_present WHEN 25 THEN 'PASS' WHEN 24 THEN 'WARN' ELSE 'FAIL' END AS schema_status,
+       CASE columns_present WHEN 25 THEN 'PASS'
+                            WHEN 24 THEN 'WARN' ELSE 'FAIL' END AS schema_status,
        CASE WHEN unique_ids = records THEN 'PASS'
             WHEN unique_ids / records > 0.95 THEN 'WARN' ELSE 'FAIL' END AS duplicate_status,
        CASE WHEN binary_labels = records THEN 'PASS'

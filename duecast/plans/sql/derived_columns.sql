@@ -1,4 +1,4 @@
--- Any table with the account fields, and all that the daily silver and gold layers derive from them.
+-- Any table with the account fields, and what the daily silver and gold layers derive from them.
 SELECT *,
        CASE sex WHEN 1 THEN 'male' WHEN 2 THEN 'female' ELSE 'unknown' END AS gender,
        CASE education WHEN 1 THEN 'graduate_school' WHEN 2 THEN 'university'

@@ -13,5 +13,6 @@ SELECT file_name,
        TRY_CAST(CASE WHEN COLUMNS('^(sex|education|marriage|age|pay_status)') % 1 = 0
                      THEN COLUMNS('^(sex|education|marriage|age|pay_status)') END AS INT),
        COLUMNS('_amt_'),
-       TRY_CAST(CASE WHEN default_payment % 1 = 0 THEN default_payment END AS INT) AS default_payment
+       TRY_CAST(CASE WHEN default_payment % 1 = 0 THEN default_payment END AS INT)
+           AS default_payment
 FROM numbers

@@ -1,5 +1,7 @@
 -- Any table with the account fields, its derived columns and the deployed model's `probability`.
-WITH RECURSIVE numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM {model_inputs}),
+WITH RECURSIVE numbered AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, * FROM {model_inputs}
+),
 feature_values AS MATERIALIZED (
     FROM (SELECT row_no, features.* FROM numbered)
     UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE row_no)))

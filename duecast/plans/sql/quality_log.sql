@@ -11,9 +11,11 @@ row_checks AS (
         SELECT count(*) AS checked,
                count(*) FILTER (age BETWEEN 18 AND 100) AS age_range_18_100,
                count(*) FILTER (credit_limit > 0) AS credit_limit_positive,
-               count(gender) AS valid_gender_values, count(education_level) AS valid_education_values,
+               count(gender) AS valid_gender_values,
+               count(education_level) AS valid_education_values,
                count(*) FILTER (default_payment IN (0, 1)) AS binary_target_variable,
-               count(IF(COLUMNS('^pay_status_.') BETWEEN -2 AND 8, 1, NULL)) AS "pay_status_range_\0"
+               count(IF(COLUMNS('^pay_status_.') BETWEEN -2 AND 8, 1, NULL))
+                   AS "pay_status_range_\0"
         FROM gold
     ) UNPIVOT (passed FOR check_name IN (COLUMNS(* EXCLUDE checked)))
     UNION ALL
@@ -35,7 +37,8 @@ table_checks AS (
                avg(default_payment) BETWEEN 0.15 AND 0.30 AS default_rate_expected_range,
                min(credit_limit) >= 0 AND max(credit_limit) <= 1000000
                    AND avg(credit_limit) BETWEEN 100000 AND 250000 AS distribution_credit_limit,
-               min(age) >= 18 AND max(age) <= 100 AND avg(age) BETWEEN 30 AND 45 AS distribution_age,
+               min(age) >= 18 AND max(age) <= 100
+                   AND avg(age) BETWEEN 30 AND 45 AS distribution_age,
                min(total_risk_score) >= 0 AND max(total_risk_score) <= 18
                    AND avg(total_risk_score) BETWEEN 2 AND 8 AS distribution_total_risk_score
         FROM gold

@@ -1,5 +1,6 @@
 -- Each request with the JSON objects of its applications; null if it is malformed.
-SELECT * REPLACE (IF(list_bool_or([json_type(object) IS DISTINCT FROM 'OBJECT' FOR object IN objects]),
+SELECT * REPLACE (IF(list_bool_or([json_type(object) IS DISTINCT FROM 'OBJECT'
+                                   FOR object IN objects]),
                      NULL, objects) AS objects)
 FROM (SELECT request_id, received_at, endpoint,
              CASE WHEN body IS NULL OR NOT json_valid(body) THEN NULL

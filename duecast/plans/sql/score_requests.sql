@@ -1,7 +1,8 @@
 WITH applications AS (
     FROM (SELECT request_id, position, field, number
           FROM {request_fields}
-          WHERE request_id IN (SELECT request_id FROM {validate_requests} WHERE status = 'accepted'))
+          JOIN {validate_requests} USING (request_id)
+          WHERE status = 'accepted')
     PIVOT (max(number) FOR field IN (
         credit_limit, sex, education, marriage, age,
         pay_status_1, pay_status_2, pay_status_3, pay_status_4, pay_status_5, pay_status_6,

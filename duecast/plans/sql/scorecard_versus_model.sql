@@ -6,7 +6,8 @@ scores AS (
     FROM judged
     UNION ALL
     -- On this scale, 40 points and more lie above one half.
-    SELECT 'scorecard', 'all', default_payment, weighted_risk_score / 79 FROM {scorecard_points: judged}
+    SELECT 'scorecard', 'all', default_payment, weighted_risk_score / 79
+    FROM {scorecard_points: judged}
 )
 SELECT model_name AS scorer, records, tp + fp AS predicted_defaults, tp AS true_positives,
        auc, accuracy, precision, recall

@@ -1,7 +1,8 @@
 -- From rows of `subject`, `sample` and `value`: the index of each sample against the subject's
 -- baseline, which is the sample whose name is null.
 WITH sorted AS (
-    SELECT subject, list(value ORDER BY value) AS ordered, count(*) AS n, avg(value) AS baseline_mean
+    SELECT subject, list(value ORDER BY value) AS ordered, count(*) AS n,
+           avg(value) AS baseline_mean
     FROM $source WHERE sample IS NULL GROUP BY subject
 ),
 edges AS (
@@ -17,8 +18,8 @@ bins AS (
 ),
 shares AS (
     SELECT subject, sample, low, high, count(*) AS records, avg(value) AS mean,
-           (count(*) FILTER (value >= low AND (value < high OR value = high AND high = top)) + 0.001)
-               / count(*) AS share
+           (count(*) FILTER (value >= low AND (value < high OR value = high AND high = top))
+               + 0.001) / count(*) AS share
     FROM $source JOIN bins USING (subject)
     GROUP BY ALL
 )

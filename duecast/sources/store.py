@@ -106,10 +106,12 @@ class TableStore:
         if shards is not None:
             endings = tuple(f"/{SHARD}={shard}" for shard in shards)
             folders = [folder for folder in folders if folder.endswith(endings)]
-        if not folders and table not in self._schemas:
-            raise MissingTableError(f"there is no table {table!r} in {self.root.path}")
         return self._scan(table, folders)
 
+    def history(self, table: str) -> DataFrame:
+        """The rows of all remaining versions of a replaced table: a log's audit trail."""
+        return self._scan(table, [part.folder for part in self._published(table)])
+
     def tables(self) -> list[str]:
         """The names of all tables."""
         return sorted({marker.split("/")[0] for marker in self.root.glob(f"*/*/{_MARKER}")})
@@ -171,4 +173,6 @@ class TableStore:
         reader = self.spark.read
         if table in self._schemas:
             reader = reader.schema(self._schemas[table])
+        elif not folders:
+            raise MissingTableError(f"there is no table {table!r} in {self.root.path}")
         return reader.parquet(*(escape_glob(self.root.child(folder)) for folder in folders))

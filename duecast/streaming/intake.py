@@ -54,10 +54,10 @@ def screen_applications(events: DataFrame, store: TableStore) -> DataFrame:
     Returns the verdict on every event in either table.
     """
 
-    def tables(judged: DataFrame) -> dict[str, DataFrame]:
+    def tables(rated: DataFrame) -> dict[str, DataFrame]:
         return {
-            VALID_APPLICATIONS: judged.where("is_valid").fillna(0, list(MONTHLY_FIELDS)),
-            QUARANTINE: judged.where("NOT is_valid"),
+            VALID_APPLICATIONS: rated.where("is_valid").fillna(0, list(MONTHLY_FIELDS)),
+            QUARANTINE: rated.where("NOT is_valid"),
         }
 
     stored = _route(events, store, VALID_APPLICATIONS, validation.validate_applications, tables)

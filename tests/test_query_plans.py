@@ -40,7 +40,7 @@ def test_filtering_on_a_score_does_not_score_twice(plan_of):
     assert plan_of("customer_reason_codes").count("tree_margins(") == 1
 
 
-def test_two_scorers_are_judged_in_one_scan(plan_of):
+def test_two_scorers_are_rated_in_one_scan(plan_of):
     assert operators(plan_of("scorecard_versus_model")).count("Scan") == 1
 
 

@@ -65,6 +65,12 @@ def test_only_versions_of_the_same_run_are_removed(spark, store):
     assert len(later_run.superseded("numbers")) == 2
 
 
+def test_the_versions_of_earlier_runs_form_a_history(spark, store):
+    for run in range(3):
+        reopened(store).replace("log", spark.range(run, run + 1))
+    assert (ids(store.read("log")), ids(store.history("log"))) == ([2], [0, 1, 2])
+
+
 def test_a_replayed_batch_is_stored_once(spark, store):
     for batch_id in (0, 1, 1):
         reopened(store).append_batch("numbers", spark.range(batch_id, batch_id + 1), batch_id)

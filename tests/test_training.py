@@ -1,4 +1,4 @@
-"""The training jobs, judged on held-out rows against the untrained risk score."""
+"""The training jobs, rated on held-out rows against the untrained risk score."""
 
 import logging
 
@@ -104,7 +104,7 @@ def test_cross_validation(spark, tables, rows):
     assert found.baseline_auc.mean() + 0.02 < found.auc.mean() < 0.9
 
 
-def test_grid_search_judges_each_combination_as_if_trained_alone(spark, tables, rows):
+def test_grid_search_rates_each_combination_as_if_trained_alone(spark, tables, rows):
     gold = gold_of(Inputs(spark, tables).accounts())
     grid = selection.grid_search(gold, (2, 4), (0.05, 0.1), (5, 20)).orderBy("auc_rank").collect()
     assert len({row[:3] for row in grid}) == 8
