@@ -15,6 +15,7 @@ from duecast.operators.joins import Lookup
 from duecast.sources.folders import Folder, escape_glob
 from duecast.sources.inputs import MissingInputError
 
+_CSV_FILES = "*.{csv,CSV}*"
 _COMMA_AND_CELL = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
@@ -40,17 +41,18 @@ class Deliveries:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Deliveries":
-        """The files in a folder. Large ones are read in splits, like any text file."""
-        if not Folder(spark, folder).glob("[^_.]*"):
-            raise MissingInputError(f"there are no files in {folder}")
-        path = escape_glob(folder)
+        """The CSV files in a folder. Large ones are read in splits, like any text file."""
+        if not Folder(spark, folder).glob(_CSV_FILES):
+            raise MissingInputError(f"there are no CSV files in {folder}")
+        files = {"path": escape_glob(folder), "pathGlobFilter": _CSV_FILES}
         columns = ("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value")
-        first_splits = spark.read.text(path).where("_metadata.file_block_start = 0")
-        numbered = first_splits.where("trim(value) <> ''").selectExpr(
+        text = spark.read.load(format="text", **files)
+        numbered = text.where("_metadata.file_block_start = 0 AND trim(value) <> ''").selectExpr(
             *columns, "monotonically_increasing_id() AS position"
         )
         # With no separator and no quoting, all that the CSV reader does is skip each header.
-        later_lines = spark.read.csv(path, "value string", sep="\uffff", quote="", header=True)
+        whole_lines = {"schema": "value string", "sep": "\uffff", "quote": ""}
+        later_lines = spark.read.csv(header=True, **whole_lines, **files)
         return cls(
             summarise(numbered, ["file_name"], line_text="min_by(value, position)"),
             later_lines.selectExpr(*columns).withColumnRenamed("value", "line_text"),

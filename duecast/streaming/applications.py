@@ -75,32 +75,30 @@ def batch_metrics(scores: DataFrame, first_batch_id: int = 1) -> DataFrame:
     return summarise(numbered, ["batch_id"], **_EXTENT, **_RISK).where(f"records = {BATCH_SIZE}")
 
 
-def _undisturbed_batches(store: TableStore) -> DataFrame:
-    """The stored batches that end before every event that was scored after they were cut."""
+def _updated_batches(store: TableStore, scores: DataFrame) -> DataFrame:
+    """Keep the stored batches that end before all newer events, and cut the rest of the scores."""
     batches = store.read(BATCH_METRICS)
     (cut_after,) = batches.selectExpr("coalesce(max(cut_after), -1)").first()
-    since = store.read(MICRO_BATCH_METRICS).where(f"batch_id > {cut_after}")
-    (earliest,) = since.selectExpr("min(first_event_id)").first()
+    newer = store.read(MICRO_BATCH_METRICS).where(f"batch_id > {cut_after}")
+    (earliest,) = newer.selectExpr("min(first_event_id)").first()
     kept = batches if earliest is None else batches.where(f"last_event_id < {earliest}")
-    return kept.drop("cut_after")
+    last = kept.orderBy("batch_id", ascending=False).first()
+    if last is None:
+        return batch_metrics(scores)
+    rest = batch_metrics(scores.where(f"event_id > {last.last_event_id}"), last.batch_id + 1)
+    return kept.drop("cut_after").unionByName(rest)
 
 
 def keep_batch_metrics(scored: DataFrame, store: TableStore) -> DataFrame:
     """Store the new scores, then bring the table of batch metrics up to date.
 
-    An event that is delivered late shifts all batches after it. So batches are cut from the stored
-    scores and not from micro-batches, beginning with the first one that a new event disturbs.
+    An event that is delivered late shifts all batches after it, so they are cut from the stored
+    scores and not from micro-batches. The table notes the micro-batch that it was ``cut_after``.
     """
     scores = keep_scores(scored, store)
     if not store.has(MICRO_BATCH_METRICS):
         return batch_metrics(scores)
-    kept = _undisturbed_batches(store) if store.has(BATCH_METRICS) else None
-    last = kept and kept.orderBy("batch_id", ascending=False).first()
-    if last:
-        later = scores.where(f"event_id > {last.last_event_id}")
-        metrics = kept.unionByName(batch_metrics(later, last.batch_id + 1))
-    else:
-        metrics = batch_metrics(scores)
+    metrics = _updated_batches(store, scores) if store.has(BATCH_METRICS) else batch_metrics(scores)
     (newest,) = store.read(MICRO_BATCH_METRICS).selectExpr("max(batch_id)").first()
     return store.replace(BATCH_METRICS, extend(metrics, cut_after=str(newest))).drop("cut_after")
 

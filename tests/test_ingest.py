@@ -65,6 +65,7 @@ def test_the_label_may_have_any_of_its_headings(spark, heading):
 
 
 def test_unusable_input_gives_a_clear_error(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a delivery")
     for job in (ingest.bronze_ingest_upload, ingest.bronze_ingest_csv):
         with pytest.raises(MissingInputError):
             job(spark, str(tmp_path))
@@ -101,11 +102,11 @@ def test_the_audit_history_keeps_one_verdict_per_file(spark, tmp_path):
         folder = tmp_path / f"day-{day}"
         folder.mkdir()
         for name, text in files.items():
-            (folder / name).write_text(text)
+            (folder / f"{name}.csv").write_text(text)
         verdicts = ingest.csv_delivery_audit(spark, str(folder), output)
-        assert {row.file_name for row in verdicts.collect()} == set(files)
+        assert {row.file_name[0] for row in verdicts.collect()} == set(files)
     history = TableStore(spark, output).read(ingest.DELIVERY_AUDIT).orderBy("file_name").collect()
-    assert [(row.file_name, row.records) for row in history] == [("a", 1), ("b", 2), ("c", 0)]
+    assert [(row.file_name[0], row.records) for row in history] == [("a", 1), ("b", 2), ("c", 0)]
     assert history[0].audited_at < history[1].audited_at
 
 
