@@ -41,6 +41,15 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which other jobs then never get to see."""
+    session = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for setting, value in {**changed_since_start, **settings}.items():
+        session.conf.set(setting, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that their Spark jobs share the cluster.
 

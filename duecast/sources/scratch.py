@@ -1,13 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import uuid
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.sources.folders import Folder
+from duecast.session import private_session
+from duecast.sources.folders import Folder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,3 +41,22 @@ def pin(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``frame`` once, into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed and can be read by column. Nothing can need the
+    shuffle files behind it again, so the write runs in a session that frees them when it ends.
+    """
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    view = f"stored_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        writer = private_session(spark, _FREE_SHUFFLE_FILES)
+        rows = writer.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(frame.schema).parquet(escape_glob(path))
