@@ -1,13 +1,17 @@
 """The operators with their production settings, applied to the tables of an input folder."""
 
+import logging
 import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.llm import mixing, warc
+from duecast.llm import bpe, mixing, toxicity, warc
+from duecast.llm.chosen_path import Similarity
 from duecast.llm.licenses import scan_licenses
+from duecast.llm.near_duplicates import duplicate_groups
+from duecast.llm.pii import replace_pii
 from duecast.llm.search import top_k
 from duecast.llm.token_counts import with_token_counts
 from duecast.operators.frames import spread
@@ -15,6 +19,11 @@ from duecast.sources.folders import escape_glob
 from duecast.sources.inputs import read_parquet
 from duecast.sources.scratch import scratch_folder, stored
 
+log = logging.getLogger(__name__)
+
+# Spark hides settings with "secret" in their name from its logs.
+PII_KEY_SETTING = "spark.duecast.pii.secret"
+
 # The training mix: mean weights that repeat along the sources, its size in corpora, and how often
 # a document may be taken.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -56,6 +65,20 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def toxicity_model(spark: SparkSession, source: str) -> toxicity.ToxicityModel:
+    """The classifier chain, trained on the documents that the folder's labels cover."""
+    labels = read_table(spark, source, "labels").select("doc_id", "toxic")
+    return toxicity.train(read_table(spark, source, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """For each document, whether it is toxic, and the probability of each category."""
+    model = toxicity_model(spark, source)
+    scored = toxicity.with_toxicity(_documents(spark, source), model)
+    probabilities = (f"toxicity.{name} AS {name}_probability" for name in model.categories)
+    return scored.selectExpr("doc_id", "toxic", *probabilities)
+
+
 def license_report(spark: SparkSession, source: str) -> DataFrame:
     """Per document: where it names a licence (the base findings) and which notices it carries.
 
@@ -79,6 +102,24 @@ def license_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def byte_level_bpe(path: str | None = None) -> bpe.ByteLevelBpe:
+    """The tokenizer at ``path``, or the 50,000-piece one in TOKENIZER_DIR."""
+    return bpe.ByteLevelBpe(path or tokenizer_file("byte_bpe_50k.json"))
+
+
+def bpe_round_trip(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """Encode and decode each document: its number of tokens, and digests of its ids and text."""
+    tokenizer = byte_level_bpe(model)
+    encoded = bpe.encode(_documents(spark, source), tokenizer).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
+        "ids",
+    )
+    decoded = bpe.decode(encoded, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
 def even_start(rank: int, source: str | None) -> Sequence[float]:
     """All sources begin alike and move steadily, so that each averages its ``SOURCE_WEIGHTS``."""
     start = sum(SOURCE_WEIGHTS) / len(SOURCE_WEIGHTS)
@@ -102,6 +143,25 @@ def curriculum_mix(spark: SparkSession, source: str) -> DataFrame:
     ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near duplicates, by a similarity of 0.8 on pairs of words."""
+    return duplicate_groups(_documents(spark, source), Similarity(shingle_words=2)).drop("rows")
+
+
+def pii_key(spark: SparkSession) -> str:
+    """The secret in ``PII_KEY_SETTING``. Without one, a public key serves for trials."""
+    key = spark.conf.get(PII_KEY_SETTING, None)
+    if key is None:
+        log.warning("%s is not set: anyone can recompute these surrogates", PII_KEY_SETTING)
+    return key or "public trial key"
+
+
+def pii_surrogates(spark: SparkSession, source: str) -> DataFrame:
+    """Each text with surrogates for its personal data, and how many mentions of which kinds it has."""
+    replaced = replace_pii(_documents(spark, source), pii_key(spark))
+    return replaced.withColumn("pii_kinds", F.array_join("pii_kinds", ","))
+
+
 def archive_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the pages as a web archive, and describe each record as it is read back.
 
