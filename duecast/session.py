@@ -1,11 +1,14 @@
 """The Spark session: settings that suit these jobs, and running steps side by side in it."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that can be changed in a running session.
 QUERY_SETTINGS = {
@@ -41,13 +44,22 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for ``settings``, which other jobs then never get to see."""
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``frame`` in a copy of its session that has further ``settings``; no other job sees them."""
+    spark = frame.sparkSession
     session = spark.newSession()
-    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for setting, value in {**changed_since_start, **settings}.items():
+    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # What cannot be set belongs to the application, and so holds in every session.
+        with suppress(AnalysisException):
+            session.conf.set(setting, value)
+    for setting, value in settings.items():
         session.conf.set(setting, value)
-    return session
+    view = f"handover_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

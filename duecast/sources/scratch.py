@@ -1,12 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Mapping
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.session import private_session
+from duecast.session import with_settings
 from duecast.sources.folders import Folder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,7 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="duecast-")
+        temporary = Folder(spark, tempfile.gettempdir()).new_subfolder("duecast")
+        temporary.remove_at_exit()
+        folder = temporary.path
     if urlsplit(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
@@ -43,20 +45,17 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, *partition_by: str) -> DataFrame:
+def stored(
+    frame: DataFrame, *partition_by: str, settings: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``frame`` once, into a Parquet table in the shared folder.
 
     Unlike a checkpoint, the table is compressed and can be read by column. Nothing can need the
     shuffle files behind it again, so the write runs in a session that frees them when it ends.
+    Any further ``settings`` hold in that session too.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    view = f"stored_{uuid.uuid4().hex}"
-    frame.createGlobalTempView(view)
-    try:
-        writer = private_session(spark, _FREE_SHUFFLE_FILES)
-        rows = writer.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    rows = with_settings(frame, {**_FREE_SHUFFLE_FILES, **(settings or {})})
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(escape_glob(path))

@@ -10,6 +10,12 @@ from duecast.session import build_session
 from tests.odd_tables import write_odd_tables
 
 
+def _test_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -27,12 +33,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _test_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _test_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return _test_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

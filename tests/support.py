@@ -103,6 +103,22 @@ def pairwise_auc(actual, scores) -> float:
     return float((np.sign(differences).mean() + 1) / 2)
 
 
+def stability_index(baseline, current, edges=None) -> float:
+    """The population stability index by its definition, by default over the baseline's deciles."""
+    if edges is None:
+        edges = np.unique(np.percentile(baseline, range(0, 101, 10)))
+    if len(edges) == 1:
+        return 0.0
+    then, now = ((np.histogram(own, edges)[0] + 0.001) / len(own) for own in (baseline, current))
+    return float(np.sum((now - then) * np.log(now / then)))
+
+
+def upload_rows_by_side(folder: str, scratch: Path) -> dict[str, int]:
+    """How many rows of the ingested upload are on each side of the split."""
+    book = deliver(scratch, "bronze_accounts", in_duckdb(folder, "bronze_ingest_upload"))
+    return {row["side"]: row["records"] for row in in_duckdb(book, "class_balance").to_pylist()}
+
+
 def selected(request, parameter: str) -> list:
     """The values of a parameter among the tests of the requesting module that are to run."""
     tests = (test for test in request.session.items if test.module is request.module)

@@ -11,10 +11,14 @@ def test_a_setting_that_the_owner_chose_is_kept(spark, setting):
     assert tuned(spark).conf.get("spark.sql.codegen.hugeMethodLimit") == "12345"
 
 
-def test_a_stateful_stream_leaves_the_shuffle_partitions_as_they_were(spark, small_tables, setting):
+def test_a_stateful_stream_never_touches_the_callers_settings(
+    spark, small_tables, setting, tmp_path, monkeypatch
+):
     setting("spark.sql.shuffle.partitions", "4000")
-    stream_summary(spark, small_tables)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *changed: pytest.fail(f"changed {changed}"))
+        stream_summary(spark, small_tables, str(tmp_path))
+    assert '"4000"' not in next(tmp_path.glob("_progress/*/offsets/0")).read_text()
 
 
 def test_steps_side_by_side_return_in_order_and_do_not_hide_errors(spark):

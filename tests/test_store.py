@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from duecast.sources.scratch import CHECKPOINT_SETTING, pin, scratch_folder, shared_folder
+from duecast.sources.scratch import CHECKPOINT_SETTING, pin, scratch_folder, shared_folder, stored
 from duecast.sources.store import MissingTableError, RowCountError, TableStore
 
 
@@ -106,6 +106,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(scratch_folder(spark)).parent == shared
 
 
+def test_a_stored_result_is_a_table_in_the_shared_folder_made_under_the_callers_settings(
+    spark, setting
+):
+    setting("spark.sql.shuffle.partitions", 3)
+    setting("spark.sql.adaptive.enabled", False)
+    table = stored(spark.range(50).repartition("id"))
+    assert ids(table) == list(range(50)) and table.sparkSession is spark
+    assert [spark.conf.get(CHECKPOINT_SETTING) in file for file in table.inputFiles()] == [True] * 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
