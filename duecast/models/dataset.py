@@ -8,7 +8,7 @@ from duecast.layers.features import model_features
 from duecast.models.split import TEST, TRAIN, with_folds, with_sides
 from duecast.operators.frames import spread
 from duecast.schema import LABEL
-from duecast.sources.scratch import pin
+from duecast.sources.scratch import stored
 
 
 def _feature_rows(gold: DataFrame, usable: DataFrame, *keep: str) -> DataFrame:
@@ -29,8 +29,8 @@ class Dataset:
 
     @classmethod
     def from_gold(cls, gold: DataFrame) -> "Dataset":
-        """Split the usable gold rows. They are pinned, because training reads them many times."""
-        rows = pin(_feature_rows(gold, with_sides(gold), "side", "gender"))
+        """Split the usable gold rows. They are stored, because training reads them many times."""
+        rows = stored(_feature_rows(gold, with_sides(gold), "side", "gender"), "side")
         train, test = (rows.where(side).drop("side") for side in (TRAIN, TEST))
         return cls(train, test, *train.selectExpr("count(*)", "count_if(actual = 1)").first())
 
@@ -45,7 +45,14 @@ class Dataset:
         return 0 < self.train_defaults < self.train_rows
 
 
+def class_weight(train: DataFrame) -> float:
+    """The weight at which the defaults balance the other rows; 1 if either class is absent."""
+    defaults, others = train.selectExpr("count_if(actual = 1)", "count_if(actual = 0)").first()
+    return others / defaults if defaults and others else 1.0
+
+
 def folded_rows(gold: DataFrame, fold: str) -> DataFrame:
-    """``id``, ``actual``, ``fold`` and the features of the gold rows that have the given fold."""
+    """``id``, ``actual``, ``fold``, ``side`` and the features of the rows with such a fold."""
     rows = with_folds(gold).where(f"{fold} IS NOT NULL")
-    return pin(_feature_rows(gold, rows, f"{fold} AS fold"))
+    side = "IF(tuning_fold IS NULL, 'test', 'train') AS side"
+    return stored(_feature_rows(gold, rows, f"{fold} AS fold", side))

@@ -4,7 +4,8 @@ Features are derived in the JVM; only they cross to the Python workers, as Arrow
 is shuffled: the model travels with the tasks, and its size was checked when it was loaded.
 """
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,27 +24,32 @@ from duecast.schema import FEATURES
 # The array code is shipped with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(trees)
 cloudpickle.register_pickle_by_value(shapley)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PROBABILITY = "1 / (1 + exp(-margin))"
 TOP_FEATURES = 15
 REASONS_PER_ACCOUNT = 5
+# So many rows are explained together that tabulating the trees costs little beside them.
+_ROWS_PER_EXPLANATION = 200_000
 
+Evaluation = Callable[[np.ndarray], Sequence[np.ndarray]]
 
-def _on_batches(name: str, evaluate: Callable[[np.ndarray], Sequence[np.ndarray]]) -> Column:
-    """An array column, from a function of the feature matrix that gives one row per element."""
 
-    def on_batch(features: pa.Array) -> pa.Array:
-        results = evaluate(np.stack([column.to_numpy() for column in features.flatten()]))
-        starts = np.arange(len(features) + 1, dtype=np.int32) * len(results)
-        return pa.ListArray.from_arrays(starts, np.ravel(results, order="F"))
-
-    on_batch.__name__ = name
-    return F.arrow_udf(on_batch, "array<double>")(F.expr(struct_of(**MODEL_INPUTS)))
+def _evaluated(evaluate: Evaluation, features: pa.Array) -> pa.Array:
+    """Arrays, from a function of the feature matrix that gives one row per element."""
+    results = evaluate(np.stack([column.to_numpy() for column in features.flatten()]))
+    starts = np.arange(len(features) + 1, dtype=np.int32) * len(results)
+    return pa.ListArray.from_arrays(starts, np.ravel(results, order="F"))
 
 
 def margins_column(models: Sequence[Sequence[Tree]]) -> Column:
     """The log-odds of default that each of the models gives a gold row, as an array."""
-    return _on_batches("tree_margins", lambda batch: [trees.margins(one, batch) for one in models])
+
+    @F.arrow_udf("array<double>")
+    def tree_margins(features: pa.Array) -> pa.Array:
+        return _evaluated(lambda batch: [trees.margins(one, batch) for one in models], features)
+
+    return tree_margins(F.expr(struct_of(**MODEL_INPUTS)))
 
 
 def with_probability(gold: DataFrame, model: Sequence[Tree]) -> DataFrame:
@@ -56,9 +62,22 @@ def with_contributions(gold: DataFrame, model: Sequence[Tree]) -> DataFrame:
 
     Together they add up to the row's margin.
     """
-    look_up = partial(shapley.contributions, shapley.contribution_tables(model))
+    explain = partial(_evaluated, partial(shapley.contributions, model))
+
+    @F.arrow_udf("array<double>")
+    def tree_contributions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        waiting = []
+        for features in batches:
+            waiting.append(features)
+            if sum(map(len, waiting)) >= _ROWS_PER_EXPLANATION:
+                yield explain(pa.concat_arrays(waiting))
+                waiting = []
+        if waiting:
+            yield explain(pa.concat_arrays(waiting))
+
+    contributions = tree_contributions(F.expr(struct_of(**MODEL_INPUTS)))
     explained = extend(gold, base_value=literal(shapley.base_value(model)))
-    return explained.withColumn("contributions", _on_batches("tree_contributions", look_up))
+    return explained.withColumn("contributions", contributions)
 
 
 def top_features(importances: DataFrame) -> DataFrame:
@@ -79,10 +98,9 @@ def summarise_contributions(explained: DataFrame) -> DataFrame:
 
     ``direction`` is the correlation of value and contribution; null if either is constant.
     """
-    cells = explained.selectExpr(
-        f"{array_of(MODEL_INPUTS.values())} AS inputs",
-        "posexplode(contributions) AS (column_no, contribution)",
-    )
+    pairs = f"arrays_zip({array_of(MODEL_INPUTS.values())}, contributions)"
+    cells = explained.selectExpr(f"posexplode({pairs}) AS (column_no, pair)")
+    cells = cells.select("column_no", "pair.*").toDF("column_no", "value", "contribution")
     spreads = "stddev_pop(value) * stddev_pop(contribution)"
     measures = {
         "importance": "avg(abs(contribution))",
@@ -91,7 +109,7 @@ def summarise_contributions(explained: DataFrame) -> DataFrame:
         "share_raising_risk": "avg(int(contribution > 0))",
         "direction": f"try_divide(covar_pop(value, contribution), {spreads})",
     }
-    summary = summarise(extend(cells, value="inputs[column_no]"), ["column_no"], **measures)
+    summary = summarise(cells, ["column_no"], **measures)
     return summary.selectExpr(f"{column_name(FEATURES)} AS feature", *measures)
 
 

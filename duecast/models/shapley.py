@@ -1,13 +1,14 @@
-"""Exact Shapley values of a tree ensemble, tabulated once and then looked up per record.
+"""Exact Shapley values of a tree ensemble, tabulated and then looked up per record.
 
 A leaf's share in a record's contributions depends only on the answers to the splits above that
 leaf (Lundberg et al. 2018; Yang 2021). Neighbouring leaves are grouped until they depend on eight
 splits, and the contributions are worked out for all 256 ways to answer them. A task then needs
-one byte per record and group.
+one byte per record and group, and holds one table at a time, however large the model is.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,6 @@ import numpy as np
 from duecast.models.trees import LEAF, Tree
 
 SPLITS_PER_TABLE = 8
-MAX_TABLE_CELLS = 50_000_000
 
 Split = tuple[int, float]
 
@@ -31,7 +31,7 @@ class _Leaf(NamedTuple):
     path: tuple[_Step, ...]
 
 
-class ContributionTable(NamedTuple):
+class _Table(NamedTuple):
     """``values[i, answers]`` goes to ``features[i]``; bit j of the answers is ``splits[j]``."""
 
     splits: list[Split]
@@ -70,7 +70,7 @@ def _quadrature(players: int) -> tuple[np.ndarray, np.ndarray]:
     return (points + 1) / 2, weights / 2
 
 
-def _tabulate(splits: list[Split], leaves: list[_Leaf]) -> ContributionTable:
+def _tabulate(splits: list[Split], leaves: list[_Leaf]) -> _Table:
     """Solve the game of each leaf for every set of answers.
 
     A leaf is reached with a product of one factor per feature: 0 or 1 if the feature is known,
@@ -94,16 +94,7 @@ def _tabulate(splits: list[Split], leaves: list[_Leaf]) -> ContributionTable:
         factors = unknown + point * gain
         others += weight * factors.prod(axis=1, keepdims=True) / factors
     values = np.array([leaf.value for leaf in leaves])
-    return ContributionTable(splits, features, np.einsum("l,lfp,lfp->fp", values, gain, others))
-
-
-def contribution_tables(trees: Iterable[Tree]) -> list[ContributionTable]:
-    """The tables of a model. They are sent to every executor, so their size is checked first."""
-    groups = list(_groups(trees))
-    cells = sum(len(splits) * 2 ** len(splits) for splits, _ in groups)
-    if cells > MAX_TABLE_CELLS:
-        raise ValueError(f"explaining this model takes {cells} table cells; use shallower trees")
-    return [_tabulate(splits, leaves) for splits, leaves in groups]
+    return _Table(splits, features, np.einsum("l,lfp,lfp->fp", values, gain, others))
 
 
 def base_value(trees: Iterable[Tree]) -> float:
@@ -112,10 +103,10 @@ def base_value(trees: Iterable[Tree]) -> float:
     return float(sum(np.average(tree.value[at], weights=tree.cover[at]) for tree, at in leaves))
 
 
-def contributions(tables: Iterable[ContributionTable], batch: np.ndarray) -> np.ndarray:
+def contributions(trees: Iterable[Tree], batch: np.ndarray) -> np.ndarray:
     """Each feature's contribution to each record's log-odds, in the shape of ``batch``."""
     totals = np.zeros(batch.shape)
-    for table in tables:
+    for table in starmap(_tabulate, _groups(trees)):
         answers = np.zeros(batch.shape[1], np.min_scalar_type(table.values.shape[1] - 1))
         for feature, threshold in reversed(table.splits):
             answers += answers

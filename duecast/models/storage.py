@@ -65,7 +65,11 @@ def nodes_of(spark: SparkSession, trees: Sequence[Tree]) -> DataFrame:
 
 
 def export_model(
-    store: TableStore, trees: Sequence[Tree], model_type: str, training_rows: int, auc: float | None
+    store: TableStore,
+    trees: Sequence[Tree],
+    model_type: str,
+    training_rows: int | None,
+    auc: float | None,
 ) -> None:
     """Replace the export in ``store``. Trees and metadata share a table, so they always match."""
     described = extend(
@@ -73,7 +77,7 @@ def export_model(
         model_type=literal(model_type),
         n_features=literal(len(FEATURES)),
         feature_names=f"array({literals(FEATURES)})",
-        training_samples=f"bigint({training_rows})",
+        training_samples=f"bigint({literal(training_rows)})",
         auc_score=f"double({literal(auc)})",
         version=literal(EXPORT_VERSION),
     )

@@ -10,8 +10,10 @@ LONGEST_REPORT = 100
 
 
 def report(title: str, summary: DataFrame) -> list[Row]:
-    """Log the rows of an aggregated result, and return them."""
-    rows = summary.coalesce(1).take(LONGEST_REPORT)
+    """Log the rows of an aggregated result, and return them. It is an error if it is not small."""
+    rows = summary.coalesce(1).take(LONGEST_REPORT + 1)
+    if len(rows) > LONGEST_REPORT:
+        raise ValueError(f"the report {title!r} has more than {LONGEST_REPORT} rows")
     lines = (", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in rows)
     log.info("%s", "\n  ".join([f"{title}:", *lines]))
     return rows

@@ -65,11 +65,19 @@ def test_random_models(depth, branching):
     margins = [sum(worth(tree, record, range(6)) for tree in model) for record in batch.T]
     assert trees.margins(model, batch) == pytest.approx(margins, abs=1e-12)
     assert shapley.base_value(model) == pytest.approx(sum(worth(tree, None, ()) for tree in model))
-    found = shapley.contributions(shapley.contribution_tables(model), batch)
+    found = shapley.contributions(model, batch)
     expected = np.array([shapley_by_subsets(model, record) for record in batch.T])
     assert found.T == pytest.approx(expected, abs=1e-12)
 
 
+def test_200_full_trees_of_depth_8_can_be_explained():
+    random = np.random.default_rng(8)
+    model = [random_tree(random, 8, branching=1) for _ in range(200)]
+    batch = random.integers(0, 5, (6, 3)).astype(float)
+    explained = shapley.base_value(model) + shapley.contributions(model, batch).sum(axis=0)
+    assert explained == pytest.approx(trees.margins(model, batch), abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def book(small_tables, tmp_path_factory):
     """Ordinary and edge accounts under ids of their own, and the smallest deployed trees."""
