@@ -8,15 +8,17 @@ goes to a new subfolder of its table and counts only once a marker file is added
     <root>/decisions/0000000007-shards-<token>/_PUBLISHED replaces the shards that it holds
 
 Publishing renames nothing, so the guarantee also holds on object stores. Each table has one
-writer and is written in one of the three ways.
+writer, who follows a full version with batches or with shards, not both. In a full version, what
+one task wrote counts as one shard.
 """
 
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,7 @@ RUN_AT = "run_at"
 SHARD = "shard"
 _MARKER = "_PUBLISHED"
 _FULL, _BATCH, _SHARDS = "full", "batch", "shards"
+_SHARD_IN_PATH = rf"-(?:{_FULL}|{_SHARDS})-\w+/(?:part-|{SHARD}=)(-?\d+)"
 
 
 class MissingTableError(LookupError):
@@ -46,6 +49,11 @@ class _Part(NamedTuple):
     folder: str
 
 
+def shard_of_row() -> Column:
+    """The shard that a row of ``TableStore.read`` comes from."""
+    return F.regexp_extract("_metadata.file_path", _SHARD_IN_PATH, 1).cast("int")
+
+
 class TableStore:
     """The tables under one root folder, which is created with the first write.
 
@@ -67,9 +75,8 @@ class TableStore:
         rows of ``frame`` are counted on their own, which reads next to nothing of a layer that
         only adds columns, and the table is published only if it holds as many.
         """
-        parts = self._published(table)
         stamped = frame.withColumn(stamp, F.current_timestamp()) if stamp else frame
-        folder = self._write(table, stamped, parts[-1].number + 1 if parts else 0, _FULL)
+        folder = self._write(table, stamped, self.last_number(table) + 1, _FULL)
         stored = self._scan(table, [folder.name])
         if verify:
             expected, found = side_by_side(self.spark, frame.count, stored.count)
@@ -82,15 +89,28 @@ class TableStore:
 
     def append_batch(self, table: str, frame: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of a micro-batch, unless an earlier attempt did. Returns them as stored."""
-        for part in self._published(table, batch_id):
-            return self._scan(table, [part.folder])
+        if self.has(table, batch_id):
+            return self.read_batch(table, batch_id)
         folder = self._write(table, frame, batch_id, _BATCH)
         self._publish(folder)
         return self._scan(table, [folder.name])
 
-    def replace_shards(self, table: str, frame: DataFrame, batch_id: int) -> None:
-        """Replace, all at once, the shards that occur in the integer ``SHARD`` column."""
-        self._publish(self._write(table, frame, batch_id, _SHARDS, SHARD))
+    def compact(self, table: str, frame: DataFrame) -> None:
+        """Let ``frame`` stand for all micro-batches so far; later ones are added to it."""
+        self._publish(self._write(table, frame, self.last_number(table), _FULL))
+
+    def replace_shards(
+        self, table: str, frame: DataFrame, batch_id: int | None = None, also: Collection[int] = ()
+    ) -> None:
+        """Replace, all at once, the shards that occur in the integer ``SHARD`` column.
+
+        The shards in ``also`` are replaced even if no row is left for them.
+        """
+        number = self.last_number(table) + 1 if batch_id is None else batch_id
+        folder = self._write(table, frame, number, _SHARDS, SHARD)
+        for shard in also:
+            self.root.touch(f"{folder.name}/{SHARD}={shard}/_REPLACED")
+        self._publish(folder)
 
     def declare(self, table: str, schema: StructType) -> None:
         """Let ``table`` read as empty until something is published to it."""
@@ -102,11 +122,33 @@ class TableStore:
 
     def read(self, table: str, shards: Collection[int] | None = None) -> DataFrame:
         """The current rows of ``table``, or of some of its shards."""
-        folders = self._current(table)
-        if shards is not None:
-            endings = tuple(f"/{SHARD}={shard}" for shard in shards)
-            folders = [folder for folder in folders if folder.endswith(endings)]
-        return self._scan(table, folders)
+        if shards is None:
+            return self._scan(table, self._current(table))
+        paths = self.shards(table)
+        return self._scan(table, [path for shard in shards for path in paths.get(shard, ())])
+
+    def read_batch(self, table: str, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch added to ``table``."""
+        return self._scan(table, [part.folder for part in self._published(table, batch_id)[:1]])
+
+    def last_number(self, table: str) -> int:
+        """The number of the newest version or micro-batch of ``table``; -1 if it has none."""
+        return max((part.number for part in self._published(table)), default=-1)
+
+    def location(self, table: str) -> str:
+        """The folder with the current rows of a table that is replaced whole."""
+        (folder,) = self._current(table)
+        return self.root.child(folder)
+
+    def shards(self, table: str) -> dict[int, list[str]]:
+        """Where the current rows of each shard of ``table`` are."""
+        newest: dict[int, list[str]] = {}
+        for part in self._in_force(table):
+            own = defaultdict(list)
+            for path in self.root.glob(f"{part.folder}/{{part-,{SHARD}=}}*"):
+                own[int(re.search(_SHARD_IN_PATH, path)[1])].append(path)
+            newest |= own
+        return newest
 
     def history(self, table: str) -> DataFrame:
         """The rows of all remaining versions of a replaced table: a log's audit trail."""
@@ -126,7 +168,7 @@ class TableStore:
 
     def superseded(self, table: str) -> list[str]:
         """Folders of ``table`` that are no longer read, for a retention policy to expire."""
-        in_use = {folder.partition(f"/{SHARD}=")[0] for folder in self._current(table)}
+        in_use = {"/".join(path.split("/")[:2]) for path in self._current(table)}
         parts = self._published(table)
         return [self.root.child(part.folder) for part in parts if part.folder not in in_use]
 
@@ -157,17 +199,16 @@ class TableStore:
             parts.append(_Part(int(digits), kind, folder))
         return sorted(parts)
 
-    def _current(self, table: str) -> list[str]:
+    def _in_force(self, table: str) -> list[_Part]:
+        """The last full version and all that follows it."""
         parts = self._published(table)
-        folders = [part.folder for part in parts]
-        if not parts or parts[-1].kind == _BATCH:
-            return folders
-        if parts[-1].kind == _FULL:
-            return folders[-1:]
-        published = set(folders)
-        written = (path.rpartition("/") for path in self.root.glob(f"{table}/*/{SHARD}=*"))
-        newest = {shard: folder for folder, _, shard in written if folder in published}
-        return [f"{folder}/{shard}" for shard, folder in newest.items()]
+        return parts[max((at for at, part in enumerate(parts) if part.kind == _FULL), default=0) :]
+
+    def _current(self, table: str) -> list[str]:
+        parts = self._in_force(table)
+        if parts and parts[-1].kind == _SHARDS:
+            return [path for paths in self.shards(table).values() for path in paths]
+        return [part.folder for part in parts]
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read

@@ -19,6 +19,7 @@ SCORED = "streaming_scored_applications"
 MICRO_BATCH_METRICS = "streaming_micro_batch_metrics"
 BATCH_METRICS = "streaming_batch_metrics"
 TOTALS = "streaming_totals"
+DECISIONS = "streaming_decisions"
 
 BATCH_SIZE = 100
 WINDOW = "200 seconds"
@@ -157,22 +158,24 @@ def latest_decisions(decisions: DataFrame) -> DataFrame:
     )
 
 
-# Application ids rise over time, so a micro-batch touches few of these id ranges.
-_DECISIONS = KeyedTable(
-    "streaming_decisions",
-    ["application_id"],
-    shard="pmod(shiftright(application_id, 26), 1024)",
-    combine=latest_decisions,
-)
+def current_decisions(store: TableStore) -> DataFrame:
+    """One row per application, from the stored table and the changes appended to it."""
+    return latest_decisions(store.read(DECISIONS))
+
 
+def keep_decisions(scored: DataFrame, store: TableStore, compact_every: int = 100) -> DataFrame:
+    """Keep the current decision per application. The stored table is the only state.
 
-def keep_decisions(scored: DataFrame, store: TableStore) -> DataFrame:
-    """Keep the current decision per application. The stored table is the only state."""
+    A micro-batch appends one row for each of its applications, however their ids are spread, and
+    ``current_decisions`` merges on read. Every so many batches, the merged rows replace them all.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _DECISIONS.upsert(store, latest_decisions(batch), batch_id)
+        store.append_batch(DECISIONS, latest_decisions(batch), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            store.compact(DECISIONS, current_decisions(store))
 
     decisions = extend(scored, events_seen="1L")
-    store.declare(_DECISIONS.name, latest_decisions(decisions).schema)
-    drain(decisions, store, _DECISIONS.name, write)
-    return store.read(_DECISIONS.name)
+    store.declare(DECISIONS, latest_decisions(decisions).schema)
+    drain(decisions, store, DECISIONS, write)
+    return current_decisions(store)

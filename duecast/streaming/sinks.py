@@ -4,13 +4,13 @@ Spark replays a micro-batch whose end it did not record. Tables remember which b
 published, so the replay completes what is missing and repeats nothing.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from duecast.operators.frames import extend
+from duecast.session import with_settings
 from duecast.sources.scratch import pin
 from duecast.sources.store import SHARD, TableStore
 
@@ -24,27 +24,23 @@ def drain(
     stream: DataFrame, store: TableStore, name: str, write: BatchWriter, mode: str = "append"
 ) -> None:
     """Hand everything that is new to ``write``, then stop. Progress is kept beside the tables."""
+    if mode != "append":
+        stream = _with_few_state_partitions(stream)
     writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(write)
         .option("checkpointLocation", store.root.child(f"_progress/{name}"))
         .trigger(availableNow=True)
     )
-    with nullcontext() if mode == "append" else _few_state_partitions(store.spark):
-        query = writer.start()
-    query.awaitTermination()
+    writer.start().awaitTermination()
 
 
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+def _with_few_state_partitions(stream: DataFrame) -> DataFrame:
     """A stream commits one state file per shuffle partition and batch, and the state is small."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    few = min(int(usual), spark.sparkContext.defaultParallelism, MOST_STATE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, few)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    spark = stream.sparkSession
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    few = min(usual, spark.sparkContext.defaultParallelism, MOST_STATE_PARTITIONS)
+    return with_settings(stream, {_SHUFFLE_PARTITIONS: str(few)})
 
 
 @dataclass(frozen=True)
@@ -52,14 +48,12 @@ class KeyedTable:
     """A stored table with one current row per key.
 
     The integer expression ``shard`` groups the keys; a micro-batch rewrites only the shards that it
-    touches. Without ``combine`` a new row replaces the stored one. With it, the stored and the new
-    rows are handed to it together, and it returns one row per key.
+    touches. A new row replaces the stored one.
     """
 
     name: str
     keys: Sequence[str]
     shard: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def upsert(self, store: TableStore, changes: DataFrame, batch_id: int) -> None:
         """Merge the ``changes`` of a micro-batch, one row per key, unless that was done before."""
@@ -70,12 +64,8 @@ class KeyedTable:
         if store.has(self.name):
             pinned = pin(changes)
             (touched,) = pinned.selectExpr(f"collect_set({self.shard})").first()
-            changes = self._merged(store.read(self.name, touched), pinned)
+            unchanged = store.read(self.name, touched).join(pinned, list(self.keys), "anti")
+            changes = pinned.unionByName(unchanged)
         sharded = extend(changes, **{SHARD: self.shard})
         # Without the hint every task would write a small file into every shard.
         store.replace_shards(self.name, sharded.hint("rebalance", SHARD), batch_id)
-
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        if self.combine:
-            return self.combine(changes.unionByName(stored))
-        return changes.unionByName(stored.join(changes, list(self.keys), "anti"))
