@@ -8,6 +8,9 @@ from collections.abc import Iterable
 
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
+_ZERO = r"\A[^1-9eE]*+(?:[eE]|\z)"
+# No whole number of 64 bits has 20 significant digits.
+_TOO_PRECISE = r"\A[^1-9eE]*+[1-9][0-9]{18,}[1-9]"
 # Fewer than 309 digits cannot overflow a double.
 _PLAIN = r"\A[0-9-]{0,308}+\z"
 
@@ -49,6 +52,7 @@ def lenient_number(cell: str, sql_type: str) -> str:
     return f"""CASE
         WHEN {cell} RLIKE r'{_INTEGER}' THEN try_cast({cell} AS {sql_type})
         WHEN {cell} NOT RLIKE r'{_NUMBER}' OR {nearest} % 1 <> 0 THEN NULL
-        WHEN {nearest} = 0 THEN 0
+        WHEN {nearest} = 0 THEN IF({cell} RLIKE r'{_ZERO}', 0, NULL)
+        WHEN replace({cell}, '.') RLIKE r'{_TOO_PRECISE}' THEN NULL
         WHEN {exact} % 1 = 0 THEN try_cast({exact} AS {sql_type})
     END"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import names_where
 from duecast.functions.numbers import all_plain, lenient_number, strict_number
-from duecast.operators.frames import extend, where_computed
+from duecast.operators.frames import extend
 from duecast.schema import ACCOUNT_FIELDS, BRONZE_COLUMNS, LABEL, MONTHS
+from duecast.sources.scratch import stored
 
 # The headings of the account fields in exports with descriptive headers, in field order.
 _DESCRIPTIVE_HEADINGS = (
@@ -77,12 +78,14 @@ def daily_bronze(upload: DataFrame) -> DataFrame:
 def strict_bronze(upload: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The upload rows whose cells all convert, and the others as text with their ``bad_cells``.
 
-    Header rows and rows without an id cell are in neither.
+    Header rows and rows without an id cell are in neither. The upload is parsed once for both.
     """
     cells = standard_cells(upload).where("id <> 'ID'")
     unreadable = {name: f"{name} IS NOT NULL AND typed_{name} IS NULL" for name in BRONZE_COLUMNS}
     rated = extend(_with_numbers(cells, strict_number), bad_cells=names_where(unreadable))
+    as_text = f"IF(bad_cells <> '', struct({', '.join(BRONZE_COLUMNS)}), NULL) AS cells"
+    parsed = stored(rated.selectExpr(*_TYPED_COLUMNS, as_text, "bad_cells"))
     return (
-        where_computed(rated, "bad_cells = ''").selectExpr(*_TYPED_COLUMNS),
-        where_computed(rated, "bad_cells <> ''").select(*BRONZE_COLUMNS, "bad_cells"),
+        parsed.where("bad_cells = ''").select(*BRONZE_COLUMNS),
+        parsed.where("bad_cells <> ''").select("cells.*", "bad_cells"),
     )

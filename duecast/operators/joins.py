@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from duecast.functions.expressions import literals
 from duecast.sources.scratch import pin
 
+# So many narrow rows are broadcast, about 64 MB; of wider rows, accordingly fewer.
 BROADCAST_ROWS = 1_000_000
+NARROW_ROW_BYTES = 64
 HOT_KEYS = 2_000
 
 
@@ -25,9 +27,9 @@ class Lookup:
     when a lost task is run again.
     """
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, key: str, row_bytes: int = NARROW_ROW_BYTES):
         self.table = pin(table)
-        self.rows = self.table.count()
+        self.bytes = self.table.count() * row_bytes
         self.key = key
 
     def attach_to(self, facts: DataFrame, only_where: str = "true") -> DataFrame:
@@ -36,7 +38,7 @@ class Lookup:
         A caller who knows that only facts ``only_where`` can match spares the rest the shuffle.
         """
         key, table = self.key, self.table
-        if self.rows <= BROADCAST_ROWS:
+        if self.bytes <= BROADCAST_ROWS * NARROW_ROW_BYTES:
             return facts.join(F.broadcast(table), key, "left")
 
         can_match = F.expr(f"({key} IS NOT NULL AND ({only_where})) IS TRUE")

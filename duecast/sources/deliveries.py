@@ -4,18 +4,25 @@ Spark's CSV reader applies one header to all files. Deliveries differ in the nam
 number of their columns, so every line is matched with the layout of its file instead.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.expressions import array_of, literal, literals
 from duecast.layers.bronze import HEADINGS, typed_leniently
-from duecast.operators.frames import extend, spread, summarise, where_computed
+from duecast.operators.frames import extend, spread, summarise
 from duecast.operators.joins import Lookup
 from duecast.sources.folders import Folder, escape_glob
 from duecast.sources.inputs import MissingInputError
+from duecast.sources.scratch import stored
 
-_CSV_FILES = "*.{csv,CSV}*"
+# Spark hides names that begin with a dot or an underscore, and knows these kinds of compression.
+_CSV_FILE = re.compile(r"(?![._]).*\.(?i:csv)(\.(gz|bz2|deflate|lz4|snappy|zst))?")
+# A file's name and the places of its columns, as a row of a broadcast table.
+_LAYOUT_BYTES = 512
 _COMMA_AND_CELL = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
@@ -27,9 +34,23 @@ def _cells(line: str) -> str:
     return f"""IF(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
+def csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the CSV files in a folder, compressed or not, empty ones too."""
+    return list(filter(_CSV_FILE.fullmatch, Folder(spark, folder).glob("*")))
+
+
+def file_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Names as the column ``file_name``."""
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+
+
 @dataclass(frozen=True)
 class Deliveries:
-    """The header line of each file and the lines after it, as ``file_name`` and ``line_text``."""
+    """The header line of each file and the lines after it.
+
+    Both have ``file_name``, ``line_text`` and a ``line_no`` that tells a file's lines apart. An
+    empty file has an empty header without a number.
+    """
 
     headers: DataFrame
     lines: DataFrame
@@ -40,23 +61,43 @@ class Deliveries:
         return cls(lines.where("line_no = 1"), spread(lines.where("line_no > 1")))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Deliveries":
-        """The CSV files in a folder. Large ones are read in splits, like any text file."""
-        if not Folder(spark, folder).glob(_CSV_FILES):
+    def from_folder(
+        cls, spark: SparkSession, folder: str, names: Sequence[str] | None = None
+    ) -> "Deliveries":
+        """The CSV files in a folder, or the named ones. Large files are read in splits.
+
+        The files are read once, into a table, so that every later step sees the same lines.
+        """
+        names = csv_files(spark, folder) if names is None else names
+        if not names:
             raise MissingInputError(f"there are no CSV files in {folder}")
-        files = {"path": escape_glob(folder), "pathGlobFilter": _CSV_FILES}
-        columns = ("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value")
-        text = spark.read.load(format="text", **files)
-        numbered = text.where("_metadata.file_block_start = 0 AND trim(value) <> ''").selectExpr(
-            *columns, "monotonically_increasing_id() AS position"
+        text = spark.read.text([escape_glob(f"{folder}/{name}") for name in names]).selectExpr(
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "monotonically_increasing_id() AS line_no",
+            "value AS line_text",
+            "_metadata.file_block_start = 0 AS in_first_split",
         )
-        # With no separator and no quoting, all that the CSV reader does is skip each header.
-        whole_lines = {"schema": "value string", "sep": "\uffff", "quote": ""}
-        later_lines = spark.read.csv(header=True, **whole_lines, **files)
-        return cls(
-            summarise(numbered, ["file_name"], line_text="min_by(value, position)"),
-            later_lines.selectExpr(*columns).withColumnRenamed("value", "line_text"),
+        text = stored(text)
+        first_lines = summarise(
+            text.where("in_first_split"),
+            ["file_name"],
+            line_no="min(line_no)",
+            line_text="min_by(line_text, line_no)",
         )
+        headers = stored(file_table(spark, names).join(first_lines, "file_name", "left"))
+        header_numbers = Lookup(headers.selectExpr("file_name", "line_no AS header"), "file_name")
+        lines = header_numbers.attach_to(text).where("line_no <> header")
+        return cls(headers.fillna({"line_text": ""}), lines.select(headers.columns))
+
+    def only(self, files: DataFrame) -> "Deliveries":
+        """The deliveries with one of some distinct values of ``file_name``."""
+        chosen = Lookup(files.selectExpr("file_name", "true AS chosen"), "file_name")
+        parts = (chosen.attach_to(part) for part in (self.headers, self.lines))
+        return Deliveries(*(part.where("chosen").drop("chosen") for part in parts))
+
+    def all_lines(self) -> DataFrame:
+        """Every line as it was delivered, headers included."""
+        return self.headers.where("line_no IS NOT NULL").unionByName(self.lines)
 
     def layouts(self) -> DataFrame:
         """Per file, the ``places`` of the bronze columns in its lines, from 0; -1 if absent."""
@@ -69,9 +110,12 @@ class Deliveries:
 
     def accounts(self) -> DataFrame:
         """``file_name`` and the bronze columns of all lines but empty ones and repeated headers."""
-        lines = Lookup(self.layouts(), "file_name").attach_to(self.lines.where("line_text <> ''"))
-        split = lines.selectExpr("file_name", "places", f"{_cells('line_text')} AS cells")
-        is_header = f"get(cells, places[0]) IN ({literals(HEADINGS['id'])})"
+        layouts = Lookup(self.layouts(), "file_name", row_bytes=_LAYOUT_BYTES)
+        lines = layouts.attach_to(self.lines.where("line_text <> ''"))
+        # Looking for the heading first lets a count of the rows do without splitting them.
+        has_heading = " OR ".join(f"contains(line_text, {literal(one)})" for one in HEADINGS["id"])
+        id_cell = f"get({_cells('line_text')}, places[0])"
+        is_header = f"({has_heading}) AND {id_cell} IN ({literals(HEADINGS['id'])})"
+        data = extend(lines.where(f"({is_header}) IS NOT TRUE"), cells=_cells("line_text"))
         cells = {name: f"get(cells, places[{at}])" for at, name in enumerate(HEADINGS)}
-        data = where_computed(split, f"({is_header}) IS NOT TRUE")
         return typed_leniently(extend(data, **cells), "file_name")

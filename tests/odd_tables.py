@@ -34,6 +34,8 @@ EDGE_FILES = {
         "4",
         '1,2,3,"ID"',
     ],
+    "spaces.csv": ["ID,Y", "1,0", "   ", "2,1"],
+    "blank_header.csv": ["", "ID,Y", "1,0"],
     "lower_case.csv": ["id,age", "1,2"],
 }
 
