@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from duecast.operators.quality import RowWindow
 from duecast.plans.catalog import JOBS
+from duecast.plans.refresh import STAGES
 from duecast.plans.training import STUDIES
 from duecast.session import build_session
 from duecast.sources.store import TableStore
@@ -23,6 +24,8 @@ _OPTIONS = {
     "window": {"type": _row_window, "help": "expected rows in bronze: MIN..MAX or MIN.."},
     "enforce": {"action": "store_true", "help": "fail if the gate is blocked"},
     "studies": {"nargs": "+", "choices": STUDIES, "help": "further analyses to run"},
+    "catalog_schema": {"help": "catalog schema to load the source folder into"},
+    "stages": {"nargs": "*", "choices": STAGES, "help": "stages to run; none for an audit alone"},
     "tolerance": {"type": float, "help": "largest error allowed"},
     "rows": {"type": int, "help": "how many rows to return"},
     "groups": {"type": int, "help": "how many groups to return"},
@@ -35,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
-        command.add_argument("source", help="folder of the input tables")
+        command.add_argument("source", help="folder of the input tables, or catalog:SCHEMA")
         command.add_argument("--save", help="new folder for the whole result, instead of a preview")
         options = list(inspect.signature(job).parameters)[2:]
         for option in options:

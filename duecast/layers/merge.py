@@ -1,29 +1,39 @@
-"""Refreshing the gold table from an upload that restates some accounts and adds others."""
+"""Refreshing a stored table from an upload that restates some accounts and adds others."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecast.operators.frames import extend
 from duecast.operators.joins import Lookup
+from duecast.sources.store import SHARD, TableStore, shard_of_row
 
 ROW_ACTION = "row_action"
 
 
-def merge_accounts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Replace all stored rows of each id in ``new`` by all new rows of that id.
+def uploaded_ids(new: DataFrame, book: DataFrame) -> Lookup:
+    """Each id in ``new`` with its ``row_action``: updated if the ``book`` has it, else inserted.
 
-    New rows without an id are skipped. ``row_action`` tells what this merge did to a row:
-    ``updated``, ``inserted`` or ``kept``. Ids are joined as distinct values, so a repeated id
-    never multiplies rows, and merging the same rows again changes nothing else.
+    Ids are joined as distinct values, so a repeated id never multiplies rows.
     """
-    stored = stored.drop(ROW_ACTION)
-    new = new.where("id IS NOT NULL")
-    stored_ids = extend(stored.select("id").distinct(), restated="true")
-    uploaded = Lookup(
-        new.select("id")
-        .distinct()
-        .join(stored_ids, "id", "left")
-        .selectExpr("id", f"IF(restated, 'updated', 'inserted') AS {ROW_ACTION}"),
-        "id",
-    )
-    kept = uploaded.attach_to(stored).where(f"{ROW_ACTION} IS NULL").fillna({ROW_ACTION: "kept"})
-    return kept.unionByName(uploaded.attach_to(new))
+    known = extend(book.select("id").distinct(), restated="true")
+    ids = new.where("id IS NOT NULL").select("id").distinct().join(known, "id", "left")
+    actions = ids.selectExpr("id", f"IF(restated, 'updated', 'inserted') AS {ROW_ACTION}")
+    return Lookup(actions, "id")
+
+
+def merge_accounts(store: TableStore, table: str, new: DataFrame, uploaded: Lookup) -> None:
+    """Replace all stored rows of each uploaded id by all new rows of that id, in one step.
+
+    The id column alone tells which shards hold such rows. Only those are written again, without
+    them; the new rows become further shards. New rows without an id are skipped.
+    """
+    ids = store.read(table).select("id", shard_of_row().alias(SHARD))
+    restated = uploaded.attach_to(ids).where(f"{ROW_ACTION} IS NOT NULL")
+    (touched,) = restated.agg(F.collect_set(SHARD)).first()
+
+    first_new = max(store.shards(table), default=-1) + 1
+    changed = new.where("id IS NOT NULL").withColumn(SHARD, F.spark_partition_id() + first_new)
+    if touched:
+        rows = uploaded.attach_to(store.read(table, touched).withColumn(SHARD, shard_of_row()))
+        changed = changed.unionByName(rows.where(f"{ROW_ACTION} IS NULL").drop(ROW_ACTION))
+    store.replace_shards(table, changed, also=touched)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from duecast.functions.expressions import literal
+from duecast.functions.labels import AGE_SEGMENT, CREDIT_SEGMENT
 from duecast.functions.rounding import rounded
 from duecast.layers.features import feature_values
 from duecast.operators.frames import column_name, extend, summarise
@@ -152,3 +154,43 @@ def four_fifths_rule(scored: DataFrame) -> DataFrame:
         impact_ratio=rounded("coalesce(try_divide(min_rate, max_rate), 1D)", 3),
         status=f"IF({fair}, 'PASS', 'WARNING')",
     )
+
+
+def segment_validation(scored: DataFrame) -> DataFrame:
+    """One model's figures per age segment, credit limit segment and gender.
+
+    Each stands beside the AUC of the untrained ``total_risk_score``, and the gender rows also carry
+    the outcome of the four-fifths rule.
+    """
+    keys = ["dimension", "segment"]
+    dimensions = {
+        "age": AGE_SEGMENT.of("age"),
+        "credit_limit": CREDIT_SEGMENT.of("credit_limit"),
+        "gender": "gender",
+    }
+    pairs = ", ".join(f"{literal(name)}, {segment}" for name, segment in dimensions.items())
+    rows = scored.selectExpr(
+        "actual", "score", "total_risk_score", f"explode(map({pairs})) AS (dimension, segment)"
+    ).where("segment IS NOT NULL")
+    untrained = evaluate(rows.withColumn("score", rows.total_risk_score), keys)
+    impact = four_fifths_rule(scored).selectExpr(
+        "'gender' AS dimension", "impact_ratio", "status AS impact_status"
+    )
+    rates = ("default_rate", "predicted_default_rate", "accuracy")
+    return (
+        evaluate(rows, keys)
+        .where(LARGE_ENOUGH)
+        .join(untrained.selectExpr(*keys, *figures(baseline_auc="auc", decimals=4)), keys)
+        .join(impact, "dimension", "left")
+        .selectExpr(
+            *keys,
+            "records",
+            "defaults",
+            "true_positives",
+            "false_positives",
+            *figures(*rates, avg_risk_probability="mean_score", auc="auc", decimals=4),
+            "baseline_auc",
+            "impact_ratio",
+            "impact_status",
+        )
+    )

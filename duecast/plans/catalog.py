@@ -12,6 +12,8 @@ from duecast.plans import (
     monitoring,
     profiles,
     quality,
+    refresh,
+    release,
     risk_reports,
     scoring,
     streams,
@@ -23,11 +25,13 @@ _MODULES = (
     daily,
     ingest,
     layers,
+    refresh,
     warehouse,
     profiles,
     risk_reports,
     quality,
     training,
+    release,
     scoring,
     drift,
     monitoring,

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecast import schema
 from duecast.layers.bronze import daily_bronze
 from duecast.models.dataset import Dataset
 from duecast.models.families import Boosted
@@ -42,9 +43,9 @@ class Task:
                 log.warning("task %s failed and is tried again: %s", self.name, error)
 
 
-INGEST = Task("ingest", (ingest.BRONZE,), retries=2)
-SILVER = Task("silver", (layers.SILVER,), retries=2)
-GOLD = Task("gold", (layers.GOLD,), retries=2)
+INGEST = Task("ingest", (schema.BRONZE,), retries=2)
+SILVER = Task("silver", (schema.SILVER,), retries=2)
+GOLD = Task("gold", (schema.GOLD,), retries=2)
 BASELINE = Task("baseline", (training.BASELINE_PREDICTIONS,), retries=1)
 ADVANCED = Task("advanced", (training.BOOSTED_PREDICTIONS,), retries=1)
 QUALITY = Task("quality", (quality.QUALITY_LOG,), retries=1)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.layers.features import feature_values, with_gold_columns
+from duecast.layers.features import feature_values, model_features, with_gold_columns
 from duecast.models.scoring import with_probability
 from duecast.models.split import TEST, TRAIN, with_sides
 from duecast.models.storage import serving_model
+from duecast.operators.frames import spread
 from duecast.operators.monitoring import (
     FEATURE_NAME,
     feature_baseline,
@@ -14,17 +15,18 @@ from duecast.operators.monitoring import (
     score_drift,
 )
 from duecast.operators.psi import FEATURE_STATUS
-from duecast.plans.layers import gold_of
+from duecast.plans.layers import book_gold
 from duecast.sources.inputs import Inputs
+from duecast.sources.scratch import stored
 from duecast.sources.store import TableStore
 
 FEATURE_DRIFT_LOG = "feature_drift_log"
 
 
 def split_gold(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The training rows and the test rows of the account book, with their gold columns."""
-    gold = with_sides(gold_of(inputs.accounts()))
-    return gold.where(TRAIN), gold.where(TEST)
+    """The features of the book's training and test rows, derived once for all passes."""
+    features = stored(model_features(with_sides(book_gold(inputs)), "side"), "side")
+    return spread(features.where(TRAIN)), spread(features.where(TEST))
 
 
 def _applicants(spark: SparkSession, source: str) -> DataFrame:

@@ -6,17 +6,21 @@ from duecast.layers.bronze import daily_bronze
 from duecast.operators.frames import extend, summarise
 from duecast.operators.quality import audit_files
 from duecast.plans.reporting import report
-from duecast.schema import LABEL
+from duecast.schema import BRONZE, LABEL
 from duecast.sources.deliveries import Deliveries
-from duecast.sources.inputs import Inputs
+from duecast.sources.inputs import Inputs, MissingInputError
 from duecast.sources.store import TableStore
 
-BRONZE = "bronze"
 DELIVERY_AUDIT = "delivery_audit"
 
 
 def store_bronze(store: TableStore, accounts: DataFrame) -> DataFrame:
-    """Replace the bronze table, reporting how the label is distributed."""
+    """Replace the bronze table, reporting how the label is distributed.
+
+    A load without rows is taken for a failed delivery, and may not replace stored rows.
+    """
+    if store.has(BRONZE) and accounts.isEmpty() and not store.read(BRONZE).isEmpty():
+        raise MissingInputError("the input has no accounts; the stored bronze table is kept")
     bronze = store.replace(BRONZE, accounts, verify=True)
     labels = summarise(
         bronze,

@@ -5,26 +5,35 @@ from pyspark.sql import DataFrame, SparkSession
 from duecast.layers.bronze import daily_bronze
 from duecast.layers.features import model_features, with_gold_columns
 from duecast.layers.gold import daily_gold
-from duecast.layers.merge import ROW_ACTION, merge_accounts
+from duecast.layers.merge import ROW_ACTION, merge_accounts, uploaded_ids
 from duecast.layers.silver import MUST_BE_POSITIVE, daily_silver
 from duecast.operators.frames import summarise
 from duecast.operators.profiling import null_profile
 from duecast.plans.reporting import report
-from duecast.schema import LABEL
+from duecast.schema import GOLD, LABEL, SILVER
 from duecast.session import side_by_side
 from duecast.sources.inputs import Inputs
-from duecast.sources.scratch import pin
+from duecast.sources.scratch import stored
 from duecast.sources.store import TableStore
 
-SILVER = "silver"
-GOLD = "gold"
-
 
 def gold_of(bronze: DataFrame) -> DataFrame:
     """Daily gold straight from bronze, as one projection over its scan."""
     return daily_gold(daily_silver(bronze))
 
 
+def book_silver(inputs: Inputs) -> DataFrame:
+    """The source's stored silver table; if it has none, silver is derived from its accounts."""
+    silver = inputs.layer(SILVER)
+    return daily_silver(inputs.accounts()) if silver is None else silver
+
+
+def book_gold(inputs: Inputs) -> DataFrame:
+    """The source's stored gold table; if it has none, gold is derived from the layer before."""
+    gold = inputs.layer(GOLD)
+    return daily_gold(book_silver(inputs)) if gold is None else gold
+
+
 def store_silver(store: TableStore, bronze: DataFrame) -> DataFrame:
     """Replace the silver table, reporting the gaps and impossible values that bronze has."""
     silver, _ = side_by_side(
@@ -40,13 +49,17 @@ def store_gold(store: TableStore, silver: DataFrame) -> DataFrame:
     return store.replace(GOLD, daily_gold(silver), verify=True)
 
 
-def merge_upload(store: TableStore, upload: DataFrame) -> DataFrame:
-    """Merge an upload into the stored gold table. Readers see it as before or as after."""
-    bronze = pin(daily_bronze(upload))
-    merged = store.replace(GOLD, merge_accounts(store.read(GOLD), gold_of(bronze)))
-    actions = merged.select(ROW_ACTION).union(bronze.where("id IS NULL").selectExpr("'skipped'"))
+def merge_upload(store: TableStore, upload: DataFrame, book: DataFrame) -> DataFrame:
+    """Merge an upload into the stored gold table. Readers see it as before or as after.
+
+    Returns the merged table with a ``row_action`` that says how each row relates to the ``book``.
+    """
+    new = stored(gold_of(daily_bronze(upload)))
+    uploaded = uploaded_ids(new, book)
+    merge_accounts(store, GOLD, new, uploaded)
+    actions = uploaded.attach_to(new.select("id")).fillna({ROW_ACTION: "skipped"})
     report("merged rows", summarise(actions, [ROW_ACTION], rows="count(*)"))
-    return merged
+    return uploaded.attach_to(store.read(GOLD)).fillna({ROW_ACTION: "kept"})
 
 
 def silver_transform(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -56,7 +69,7 @@ def silver_transform(spark: SparkSession, source: str, output: str | None = None
 
 def gold_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the gold table: credit ratios, customer groups and risk scores for every silver row."""
-    return store_gold(TableStore(spark, output), daily_silver(Inputs(spark, source).accounts()))
+    return store_gold(TableStore(spark, output), book_silver(Inputs(spark, source)))
 
 
 def gold_upload_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -66,8 +79,8 @@ def gold_upload_merge(spark: SparkSession, source: str, output: str | None = Non
     """
     store, inputs = TableStore(spark, output), Inputs(spark, source)
     if not store.has(GOLD):
-        store_gold(store, daily_silver(inputs.accounts()))
-    return merge_upload(store, inputs.uploads()).select(
+        store_gold(store, book_silver(inputs))
+    return merge_upload(store, inputs.uploads(), inputs.accounts()).select(
         "id",
         "credit_limit",
         "age",
@@ -81,7 +94,7 @@ def gold_upload_merge(spark: SparkSession, source: str, output: str | None = Non
 
 def feature_matrix(spark: SparkSession, source: str) -> DataFrame:
     """The id, the label and the 38 model features of every account."""
-    return model_features(gold_of(Inputs(spark, source).accounts()), "id", LABEL)
+    return model_features(book_gold(Inputs(spark, source)), "id", LABEL)
 
 
 def application_features(spark: SparkSession, source: str) -> DataFrame:

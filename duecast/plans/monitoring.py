@@ -13,7 +13,7 @@ from duecast.operators.frames import extend, one_row, summarise
 from duecast.operators.joins import Lookup
 from duecast.operators.monitoring import LABELLED
 from duecast.plans.drift import store_holdout_drift
-from duecast.plans.layers import gold_of
+from duecast.plans.layers import book_gold
 from duecast.plans.reporting import report
 from duecast.schema import FEATURES
 from duecast.session import side_by_side
@@ -23,6 +23,8 @@ from duecast.sources.store import RUN_AT, TableStore
 
 PERFORMANCE_LOG = "model_performance_log"
 LOGGED_MODEL_PERFORMANCE = "logged_model_performance"
+MODEL_SEGMENTS = "model_segments"
+MODEL_FAIRNESS = "model_fairness"
 
 
 def _scores(spark: SparkSession, source: str) -> DataFrame:
@@ -123,21 +125,30 @@ def _performance_record(data: Dataset, scored: DataFrame) -> DataFrame:
     )
 
 
+def _test_scores(data: Dataset, model: Boosted) -> DataFrame:
+    traits = ("id", "gender", "age", "credit_limit", "total_risk_score", "actual")
+    return pin(model.score(data.test).selectExpr("'weighted' AS model_name", *traits, "score"))
+
+
+def _store_segments(store: TableStore, scored: DataFrame) -> DataFrame:
+    figures = pin(monitoring.segment_validation(scored).coalesce(1))
+    segments = store.replace(MODEL_SEGMENTS, figures.where("dimension <> 'gender'"), stamp=RUN_AT)
+    fairness = store.replace(MODEL_FAIRNESS, figures.where("dimension = 'gender'"), stamp=RUN_AT)
+    report("performance by age and credit limit", segments)
+    report("fairness by gender", fairness)
+    return segments.union(fairness)
+
+
 def monitor_model(store: TableStore, data: Dataset, model: Boosted) -> DataFrame:
-    """Store the model's performance and the feature drift, report, and return the dashboard."""
-    traits = ("id", "gender", "age", "credit_limit", "actual")
-    scored = pin(model.score(data.test).selectExpr("'weighted' AS model_name", *traits, "score"))
+    """Store the model's performance, segments and fairness and the drift; return the dashboard."""
+    scored = _test_scores(data, model)
     measured = _performance_record(data, scored)
-    by_age = monitoring.segment_performance(scored, AGE_SEGMENT.of("age"))
-    by_limit = monitoring.segment_performance(scored, CREDIT_SEGMENT.of("credit_limit"))
-    performance, drift, stability, *_ = side_by_side(
+    performance, drift, stability, _ = side_by_side(
         store.spark,
         lambda: store.replace(PERFORMANCE_LOG, measured, stamp=RUN_AT),
         lambda: store_holdout_drift(store, data.train, data.test),
         lambda: monitoring.score_stability(scored, ["id"]),
-        lambda: report("performance by age", by_age),
-        lambda: report("performance by credit limit", by_limit),
-        lambda: report("fairness by gender", monitoring.fairness(scored)),
+        lambda: _store_segments(store, scored),
     )
     parts = one_row(
         performance.drop("model_type"),
@@ -152,10 +163,18 @@ def monitor_model(store: TableStore, data: Dataset, model: Boosted) -> DataFrame
 
 def model_monitoring_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Retrain the weighted model and sum up its performance, drift, stability and fairness."""
-    data = Dataset.from_gold(gold_of(Inputs(spark, source).accounts()))
+    data = Dataset.from_gold(book_gold(Inputs(spark, source)))
     return monitor_model(TableStore(spark, output), data, Boosted.fit(data))
 
 
+def trained_model_segments(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Retrain the weighted model and rate it on the test rows by age, credit limit and gender."""
+    data = Dataset.from_gold(book_gold(Inputs(spark, source)))
+    return _store_segments(TableStore(spark, output), _test_scores(data, Boosted.fit(data)))
+
+
 JOBS = (
     model_performance_log,
     classification_report,
@@ -168,4 +187,5 @@ JOBS = (
     fairness_by_gender,
     disparate_impact,
     model_monitoring_run,
+    trained_model_segments,
 )

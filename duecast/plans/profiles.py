@@ -14,9 +14,12 @@ from duecast.plans.layers import gold_of
 from duecast.plans.warehouse import reportable_gold
 from duecast.schema import LABEL
 from duecast.sources.inputs import Inputs
+from duecast.sources.scratch import stored
 
 # 2^14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
+# Beyond 128 sketches a task would sort its rows instead. This many take 64 MB at most.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 _GOLD_FIGURES = {
     "avg_credit_limit": rounded("avg(credit_limit)", 2),
@@ -143,6 +146,7 @@ def unique_applications_approx(spark: SparkSession, source: str) -> DataFrame:
         events="count(*)",
         sketch=f"hll_sketch_agg(application_id, {_SKETCH_BITS})",
     )
+    branches = stored(branches, settings=_SKETCHES_IN_MEMORY)
     overall = summarise(
         branches, [], events="coalesce(sum(events), 0)", sketch="hll_union_agg(sketch)"
     )

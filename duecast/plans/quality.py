@@ -7,6 +7,7 @@ from duecast.layers.silver import daily_silver
 from duecast.operators import quality
 from duecast.operators.quality import DEFAULT_WINDOW, OPEN_WINDOW, RowWindow
 from duecast.plans.reporting import report
+from duecast.schema import GOLD, SILVER
 from duecast.sources.inputs import Inputs
 from duecast.sources.scratch import pin
 from duecast.sources.store import RUN_AT, TableStore
@@ -15,9 +16,12 @@ QUALITY_LOG = "data_quality_log"
 
 
 def _layers(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    bronze = Inputs(spark, source).accounts_as_stored()
-    silver = daily_silver(quality.with_absent_columns(bronze))
-    return bronze, silver, daily_gold(silver)
+    """The layers as the source stores them; one that it lacks is derived from the one before."""
+    inputs = Inputs(spark, source)
+    bronze, silver, gold = inputs.accounts_as_stored(), inputs.layer(SILVER), inputs.layer(GOLD)
+    if silver is None:
+        silver = daily_silver(quality.with_absent_columns(bronze))
+    return bronze, silver, daily_gold(silver) if gold is None else gold
 
 
 def store_quality_log(store: TableStore, checks: DataFrame) -> DataFrame:

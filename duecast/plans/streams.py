@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.models.storage import serving_model
 from duecast.plans.drift import split_gold
+from duecast.sources.deliveries import Deliveries, csv_files, file_table
 from duecast.sources.inputs import Inputs
+from duecast.sources.scratch import pin
 from duecast.sources.store import TableStore
-from duecast.streaming import applications, drift, intake
+from duecast.streaming import admission, applications, drift, intake
+from duecast.streaming.sinks import drain
 
 
 def _scored(spark: SparkSession, source: str, model: str | None) -> DataFrame:
@@ -73,6 +76,31 @@ def stream_daily_drift(spark: SparkSession, source: str, output: str | None = No
     return drift.keep_daily_drift(inputs.event_stream(), baseline, store)
 
 
+def gated_delivery_run(
+    spark: SparkSession, source: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Take new CSV files through the quality gate into bronze, silver, gold and scores.
+
+    ``source`` holds either the ``csv_lines`` table or the CSV files themselves. A file that is
+    blocked goes to a quarantine, and one whose name was seen before changes nothing. Returns every
+    row ever ingested with its outcome.
+    """
+    inputs, store = Inputs(spark, source), TableStore(spark, output)
+    trees = serving_model(inputs, model)
+
+    def admit_lines(lines: DataFrame, _: int) -> None:
+        once_each = pin(lines.dropDuplicates(["file_name", "line_no"]))
+        admission.admit(store, Deliveries.from_lines(once_each), trees)
+
+    if inputs.has("csv_lines"):
+        drain(inputs.csv_line_stream(), store, admission.VERDICTS, admit_lines)
+    else:
+        listed = file_table(spark, csv_files(spark, inputs.folder))
+        if new := [name for (name,) in admission.unjudged(store, listed).collect()]:
+            admission.admit(store, Deliveries.from_folder(spark, inputs.folder, new), trees)
+    return admission.outcomes(store)
+
+
 JOBS = (
     stream_score_applications,
     stream_batch_metrics,
@@ -82,4 +110,5 @@ JOBS = (
     stream_validation,
     stream_score_requests,
     stream_daily_drift,
+    gated_delivery_run,
 )

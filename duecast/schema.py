@@ -9,6 +9,9 @@ BILL_AMOUNTS = tuple(f"bill_amt_{month}" for month in MONTHS)
 PAY_AMOUNTS = tuple(f"pay_amt_{month}" for month in MONTHS)
 MONTHLY_FIELDS = PAY_STATUSES + BILL_AMOUNTS + PAY_AMOUNTS
 
+# The tables of the daily chain, from the upload to the model's inputs.
+RAW, BRONZE, SILVER, GOLD = "raw", "bronze", "silver", "gold"
+
 LABEL = "default_payment"
 
 ACCOUNT_FIELDS = {

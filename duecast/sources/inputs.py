@@ -1,4 +1,4 @@
-"""The input tables: ``<folder>/<name>.parquet``, each a single file or a folder of files."""
+"""The input tables of a job, from a folder or from a catalog schema."""
 
 from collections.abc import Mapping
 
@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast import schema
 from duecast.session import tuned
+from duecast.sources.catalog import CatalogSchema
 from duecast.sources.folders import Folder, escape_glob
+from duecast.sources.store import TableStore
+
+CATALOG_PREFIX = "catalog:"
+# The stored layers that may stand in for an input table.
+_LAYER_OF = {"upload_rows": schema.RAW, "bronze_accounts": schema.BRONZE}
 
 
 class MissingInputError(LookupError):
@@ -28,8 +34,10 @@ def read_parquet(
 
 
 class Inputs:
-    """The tables of one input folder, read in a session that is ``tuned`` for their width.
+    """The tables of one source, read in a session that is ``tuned`` for their width.
 
+    A source is a folder of tables ``<name>.parquet``, each a file or a folder of files; or the
+    output folder of earlier jobs; or ``catalog:<schema>``. Streams need the first kind.
     ``files_per_batch`` limits how many new files a stream takes into one micro-batch.
     """
 
@@ -37,10 +45,19 @@ class Inputs:
         self.spark = tuned(spark)
         self.folder = str(folder).rstrip("/")
         self.files_per_batch = files_per_batch
+        self.catalog = None
+        if self.folder.startswith(CATALOG_PREFIX):
+            self.catalog = CatalogSchema(spark, self.folder.removeprefix(CATALOG_PREFIX))
 
     def has(self, name: str) -> bool:
-        """Whether the folder holds the named table."""
-        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+        """Whether the source holds the named table."""
+        if self.catalog:
+            return self.catalog.has(name)
+        return self._has_file(name) or TableStore(self.spark, self.folder).has(name)
+
+    def layer(self, name: str) -> DataFrame | None:
+        """A layer as it is stored, if the source has it."""
+        return self._table(name) if self.has(name) else None
 
     def accounts(self) -> DataFrame:
         """The typed account book."""
@@ -78,17 +95,32 @@ class Inputs:
         """Credit applications as a stream: every new file is a delivery."""
         return self._stream("application_events", schema.EVENT_COLUMNS)
 
+    def csv_line_stream(self) -> DataFrame:
+        """Delivered CSV files as a stream. A batch takes all that is new, so it divides no file."""
+        return self._stream("csv_lines", schema.CSV_LINE_COLUMNS, whole=True)
+
     def request_stream(self) -> DataFrame:
         """Scoring requests as a stream: every new file is a delivery."""
         return self._stream("scoring_requests", schema.REQUEST_COLUMNS)
 
-    def _table(self, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
-        return read_parquet(self.spark, f"{escape_glob(self.folder)}/{name}.parquet", columns)
+    def _has_file(self, name: str) -> bool:
+        return not self.catalog and Folder(self.spark, self.folder).has(f"{name}.parquet")
 
-    def _stream(self, name: str, columns: Mapping[str, str]) -> DataFrame:
-        if not self.has(name):
+    def _table(self, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+        if self._has_file(name):
+            return read_parquet(self.spark, f"{escape_glob(self.folder)}/{name}.parquet", columns)
+        if self.has(name):
+            table = (self.catalog or TableStore(self.spark, self.folder)).read(name)
+            return table.select(*columns) if columns else table
+        if name in _LAYER_OF and self.has(_LAYER_OF[name]):
+            return self._table(_LAYER_OF[name], columns)
+        raise MissingInputError(f"there is no input table {name} in {self.folder}")
+
+    def _stream(self, name: str, columns: Mapping[str, str], whole: bool = False) -> DataFrame:
+        if not self._has_file(name):
             raise MissingInputError(f"there is no input table at {self.folder}/{name}.parquet")
         # The file source refuses the plain path of a single file, but takes a glob that matches it.
         pattern = f"{escape_glob(self.folder)}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(schema.ddl(columns))
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
+        limit = {} if whole else {"maxFilesPerTrigger": self.files_per_batch}
+        return reader.options(**limit).parquet(pattern)

@@ -5,7 +5,7 @@ import pytest
 
 from duecast.plans import daily, layers
 from duecast.sources.store import TableStore
-from tests.support import deliver, in_duckdb, read_table
+from tests.support import deliver, in_duckdb, read_table, upload_rows_by_side
 
 
 def fail_at_first(monkeypatch, name: str, failures: int) -> None:
@@ -31,7 +31,7 @@ def test_a_failed_run_is_finished_by_the_next_one(spark, small_tables, tmp_path,
     events = len(read_table(small_tables, "application_events"))
     assert sizes == {
         **dict.fromkeys(["bronze", "silver", "gold"], accounts),
-        "model_predictions": pytest.approx(accounts / 5, rel=0.1),
+        "model_predictions": upload_rows_by_side(small_tables, tmp_path / "book")["test"],
         "boosted_predictions": sizes["model_predictions"],
         "data_quality_log": 37,
         "model_performance_log": 1,

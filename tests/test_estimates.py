@@ -5,8 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from duecast.operators.quantiles import SKETCH_SIZE
 from duecast.plans import drift, monitoring, profiles
-from tests.support import in_duckdb, read_table
+from tests.support import in_duckdb, read_table, stability_index
 
 
 def test_approximate_quartiles(spark, odd_tables):
@@ -29,6 +30,29 @@ def test_drift_over_sketched_bins_is_close_to_the_exact_one(spark, tables):
     assert {row.current_records for row in rows} == {len(read_table(tables, "application_events"))}
 
 
+def test_sketched_edges_of_more_rows_than_a_sketch_holds(spark, large_tables):
+    book, sides, applicants = (
+        in_duckdb(large_tables, name).to_pandas()
+        for name in ("feature_matrix", "stratified_split", "application_features")
+    )
+    train = book[book.default_payment.isin([0, 1])].merge(sides.query("side == 'train'"), on="id")
+    rows = drift.application_drift_approx(spark, large_tables).collect()
+    assert len(rows) == 38 and len(train) > 4 * SKETCH_SIZE
+    for row in rows:
+        values, size = np.sort(train[row.feature]), len(train)
+        assert (row.train_records, row.current_records) == (size, len(applicants))
+        assert len(row.edges) <= 11 and (np.diff(row.edges) > 0).all()
+        # Logarithms differ between the two engines in their last bit.
+        edges = values[np.abs(values[:, None] - row.edges).argmin(axis=0)]
+        assert row.edges == pytest.approx([values[0], *edges[1:-1], values[-1]], rel=1e-14)
+        below, up_to = (np.searchsorted(values, edges, side) for side in ("left", "right"))
+        slack = 0.001 * size + 1
+        for rank in np.arange(1, 10) * size / 10:
+            assert any((below <= rank + slack) & (up_to >= rank - slack))
+        psi = stability_index(values, applicants[row.feature], edges)
+        assert row.psi == pytest.approx(psi, abs=5.1e-5)
+
+
 def test_approximate_auc(spark, odd_tables):
     exact = in_duckdb(odd_tables, "model_performance_log").to_pylist()
     found = {row.model_name: row for row in monitoring.roc_auc_approx(spark, odd_tables).collect()}

@@ -1,14 +1,17 @@
 """Uploads and CSV deliveries. The damaged cells here are made up for the tests."""
 
+import gzip
+
 import pyarrow as pa
 import pytest
 
 from duecast.layers.bronze import UnknownLayoutError, daily_bronze, strict_bronze
+from duecast.layers.silver import daily_silver
 from duecast.plans import ingest, layers, warehouse
-from duecast.schema import CSV_LINE_COLUMNS
+from duecast.schema import BRONZE, CSV_LINE_COLUMNS, GOLD
 from duecast.sources.inputs import MissingInputError
 from duecast.sources.store import TableStore
-from tests.support import arrow_table, assert_same_rows, deliver, read_table
+from tests.support import account, arrow_table, assert_same_rows, deliver, frame_of, read_table
 
 # A cell, and how it reads as a double, as a lenient integer and as a strict integer.
 CELLS = [
@@ -23,6 +26,9 @@ CELLS = [
     ("1200E-2", 12.0, 12, None),
     ("0e99", 0.0, 0, None),
     ("1e-30", 1e-30, None, None),
+    ("1e-400", 0.0, None, None),
+    ("2.00000000000000000000001", 2.0, None, None),
+    ("2.00000000000000000000000", 2.0, 2, None),
     ("2147483648", 2.0**31, None, None),
     ("1e300", 1e300, None, None),
     *((junk, None, None, None) for junk in ("", " ", "-", "1-2", ".", "e5", "NaN", "Infinity")),
@@ -91,9 +97,29 @@ def test_a_folder_of_files_loads_like_their_lines(spark, odd_tables, tmp_path, s
             file.write(line["line_text"] + "\r\n")
     as_table = deliver(tmp_path / "table", "csv_lines", arrow_table(lines, CSV_LINE_COLUMNS))
     setting("spark.sql.files.maxPartitionBytes", 3_000)
-    assert_same_rows(
-        ingest.bronze_ingest_csv(spark, str(files)), ingest.bronze_ingest_csv(spark, as_table)
-    )
+    for job in (ingest.bronze_ingest_csv, ingest.csv_delivery_audit):
+        assert_same_rows(job(spark, str(files)), job(spark, as_table))
+
+
+def test_exactly_the_csv_files_of_a_folder_are_audited(spark, tmp_path):
+    text = b"ID,Y\n1,0\n   \n2,1\n"
+    files = {"a.csv": text, "a.csv.bak": text, "b.Csv": text, "c.csv.gz": gzip.compress(text)}
+    for name, content in {**files, "empty.csv": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    verdicts = ingest.csv_delivery_audit(spark, str(tmp_path))
+    assert sorted(verdicts.select("file_name", "records", "target_status", "gate").collect()) == [
+        *((name, 3, "FAIL", "BLOCKED") for name in ("a.csv", "b.Csv", "c.csv.gz")),
+        ("empty.csv", 0, "PASS", "BLOCKED"),
+    ]
+
+
+def test_an_empty_upload_cannot_wipe_bronze(spark, small_tables, tmp_path):
+    output = str(tmp_path / "output")
+    rows = ingest.bronze_ingest_upload(spark, small_tables, output).count()
+    empty = deliver(tmp_path, "upload_rows", read_table(small_tables, "upload_rows")[:0])
+    with pytest.raises(MissingInputError, match="no accounts"):
+        ingest.bronze_ingest_upload(spark, empty, output)
+    assert TableStore(spark, output).read(BRONZE).count() == rows > 0
 
 
 def test_the_audit_history_keeps_one_verdict_per_file(spark, tmp_path):
@@ -112,8 +138,23 @@ def test_the_audit_history_keeps_one_verdict_per_file(spark, tmp_path):
 
 def test_merging_an_upload_again_changes_no_gold_row(spark, odd_tables, tmp_path):
     first, second = (layers.gold_upload_merge(spark, odd_tables, str(tmp_path)) for _ in range(2))
-    assert_same_rows(second.drop("row_action"), first.drop("row_action"))
-    assert second.where("row_action = 'inserted'").isEmpty()
+    assert_same_rows(second, first)
+    assert second.select("row_action").distinct().count() == 3
+    assert len(TableStore(spark, str(tmp_path)).read(GOLD).columns) == 45
+
+
+def test_a_small_upload_leaves_the_other_gold_files_untouched(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    book = frame_of(spark, [account(id=n) for n in range(9)])
+    layers.store_gold(store, daily_silver(book).repartitionByRange(9, "id"))
+    before = set(store.read(GOLD).inputFiles())
+    upload = spark.createDataFrame([("4", "77"), ("4", "78"), ("50", "79")], ["ID", "AGE"])
+    layers.merge_upload(store, upload, book)
+
+    gold = TableStore(spark, str(tmp_path)).read(GOLD)
+    assert len(before) == 9 and len(before - set(gold.inputFiles())) == 1
+    expected = [(4, 77), (4, 78), (50, 79), *((n, 41) for n in range(9) if n != 4)]
+    assert sorted(gold.select("id", "age").collect()) == sorted(expected)
 
 
 def test_a_second_warehouse_run_leaves_the_same_tables(spark, small_tables, tmp_path):

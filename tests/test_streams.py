@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut, stopped and restarted."""
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,8 +13,10 @@ from duecast.streaming import applications, intake
 from duecast.streaming.recovery import recovery_drill
 from tests.support import assert_same_rows, deliver, in_duckdb, read_table
 
+EVENT_JOBS = [job for job in streams.JOBS if job is not streams.gated_delivery_run]
 
-@pytest.mark.parametrize("job", streams.JOBS)
+
+@pytest.mark.parametrize("job", EVENT_JOBS)
 def test_a_crash_between_deliveries_changes_nothing(spark, odd_tables, tmp_path, monkeypatch, job):
     source, output = tmp_path / "source", str(tmp_path / "output")
     for name in ("model_nodes", "bronze_accounts"):
@@ -49,7 +52,7 @@ def test_batches_are_cut_again_from_the_first_late_event(spark, small_tables, tm
         assert_same_rows(found, in_duckdb(source, "stream_batch_metrics"))
 
 
-@pytest.mark.parametrize("job", streams.JOBS)
+@pytest.mark.parametrize("job", EVENT_JOBS)
 def test_a_stream_may_start_before_its_first_delivery(spark, small_tables, tmp_path, job):
     for name in ("model_nodes", "bronze_accounts"):
         deliver(tmp_path, name, read_table(small_tables, name))
@@ -68,6 +71,25 @@ def test_each_micro_batch_gets_a_row_of_metrics(spark, odd_tables, tmp_path):
     assert metrics.high_risk_count.sum() == scores.where("risk_label = 'HIGH'").count()
 
 
+@pytest.mark.parametrize("ids", [range(2**40, 2**40 + 10), range(0, 10 << 36, 1 << 36)])
+def test_ten_events_write_ten_decisions(spark, small_tables, tmp_path, ids):
+    events, output = read_table(small_tables, "application_events"), tmp_path / "output"
+    source = deliver(tmp_path / "source", "model_nodes", read_table(small_tables, "model_nodes"))
+    for delivery in (events, events[:10].set_column(1, "application_id", pa.array(ids))):
+        earlier = set(output.rglob("*.parquet"))
+        deliver(tmp_path / "source", "application_events", delivery)
+        streams.stream_latest_decision(spark, source, str(output))
+    assert spark.read.parquet(*map(str, set(output.rglob("*.parquet")) - earlier)).count() == 10
+
+
+def test_compacting_the_decisions_changes_none(spark, odd_tables, tmp_path):
+    inputs, store = Inputs(spark, odd_tables, files_per_batch=1), TableStore(spark, str(tmp_path))
+    scored = applications.score_events(inputs.event_stream(), serving_model(inputs))
+    decisions = applications.keep_decisions(scored, store, compact_every=2)
+    assert_same_rows(decisions, in_duckdb(odd_tables, "stream_latest_decision"))
+    assert len(store.superseded(applications.DECISIONS)) == 2
+
+
 def test_valid_events_are_completed_and_invalid_ones_left_as_they_came(spark, odd_tables, tmp_path):
     streams.stream_validation(spark, odd_tables, str(tmp_path))
     store, events = TableStore(spark, str(tmp_path)), Inputs(spark, odd_tables).events()

@@ -1,17 +1,28 @@
 """The training jobs, rated on held-out rows against the untrained risk score."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from duecast.models import selection, storage, trees
-from duecast.plans import drift, monitoring, scoring, training
+from duecast.models import boosting, selection, storage, trees
+from duecast.plans import drift, layers, monitoring, release, scoring, training
 from duecast.plans.layers import gold_of
 from duecast.schema import FEATURES
 from duecast.sources.inputs import Inputs
 from duecast.sources.store import TableStore
-from tests.support import assert_same_rows, in_duckdb, pairwise_auc
+from tests.support import (
+    assert_same_rows,
+    deliver,
+    in_duckdb,
+    pairwise_auc,
+    read_table,
+    stability_index,
+    upload_rows_by_side,
+)
 
 
 def labelled_rows(folder):
@@ -37,6 +48,35 @@ def held_out(rows):
     return rows[rows.side == "test"]
 
 
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def trained(spark, tables, outputs):
+    """The result of each job that boosts 200 trees. They mostly wait, so all run at once."""
+    gold, studies = str(outputs / "gold"), ["model_comparison"]
+    layers.gold_features(spark, tables, gold)
+    runs = {
+        "advanced": (training.advanced_model_training, tables, outputs / "advanced", studies),
+        "folds": (training.cross_validated_auc, tables),
+        "grid": (training.grid_search_boosting, tables),
+        "monitoring": (monitoring.model_monitoring_run, tables, outputs / "monitoring"),
+        "segments": (monitoring.trained_model_segments, gold, outputs / "segments"),
+        "export": (training.model_train_export, tables, outputs / "export"),
+        "release": (release.model_release_run, tables, outputs / "release"),
+    }
+    with ThreadPoolExecutor(len(runs)) as pool:
+        running = {name: pool.submit(job, spark, *given) for name, (job, *given) in runs.items()}
+    return lambda name: running[name].result()
+
+
+@pytest.fixture(scope="module")
+def predictions(trained):
+    return trained("advanced").toPandas()
+
+
 def test_logistic_regression_reaches_the_minimum(spark, odd_tables):
     train = labelled_rows(odd_tables).query("side == 'train'")
     values, actual = train[list(FEATURES)].to_numpy(), train.default_payment.to_numpy()
@@ -65,15 +105,14 @@ def test_baseline_models(spark, tables, held_out, tmp_path, caplog):
     assert "best by AUC" in caplog.text and "macro avg" in caplog.text
 
 
-def test_advanced_model_and_the_comparison_of_all_four(spark, tables, held_out, tmp_path):
-    found = training.advanced_model_training(spark, tables, str(tmp_path), ["model_comparison"])
-    found = found.toPandas()
+def test_advanced_model_and_the_comparison_of_all_four(spark, predictions, held_out, outputs):
+    found = predictions
     assert sorted(found.id) == sorted(held_out.id) and found.base_value.nunique() == 1
     explained = found.base_value + np.stack(found.contributions).sum(axis=1)
     log_odds = np.log(found.probability / (1 - found.probability))
     assert explained.tolist() == pytest.approx(log_odds.tolist())
 
-    store = TableStore(spark, str(tmp_path))
+    store = TableStore(spark, outputs / "advanced")
     ranking = store.read("model_comparison").toPandas().set_index("model")
     assert ranking.sort_values("auc").auc_rank.tolist() == [4, 3, 2, 1]
     assert ranking.baseline_auc.tolist() == pytest.approx([untrained_auc(held_out)] * 4)
@@ -92,8 +131,29 @@ def test_forest_importances(spark, tables, held_out):
     assert (found.test_auc > untrained_auc(held_out) + 0.02).all()
 
 
-def test_cross_validation(spark, tables, rows):
-    found = training.cross_validated_auc(spark, tables).toPandas().set_index("fold")
+def test_the_forest_is_the_same_from_one_file_and_from_many(spark, small_tables, tmp_path):
+    accounts = read_table(small_tables, "bronze_accounts")
+    for part in range(11):
+        deliver(tmp_path, "bronze_accounts", accounts.take(list(range(part, len(accounts), 11))))
+    from_many = training.random_forest_importance(spark, str(tmp_path))
+    assert_same_rows(from_many, training.random_forest_importance(spark, small_tables))
+
+
+def test_all_folds_use_the_class_weight_of_the_training_side(spark, small_tables, monkeypatch):
+    weights = []
+
+    def fit(rows, settings):
+        weights.append(settings.default_weight)
+        return [[trees.constant(0.0)]]
+
+    monkeypatch.setattr(boosting, "fit", fit)
+    training.cross_validated_auc(spark, small_tables)
+    balance = in_duckdb(small_tables, "class_balance").to_pandas().set_index("side")
+    assert weights == [balance.positive_weight["train"]] * 5
+
+
+def test_cross_validation(trained, rows):
+    found = trained("folds").toPandas().set_index("fold")
     for fold, inside in rows.groupby("cv_fold"):
         assert found.fold_rows[fold] == len(inside)
         assert found.fold_defaults[fold] == inside.default_payment.sum()
@@ -104,6 +164,15 @@ def test_cross_validation(spark, tables, rows):
     assert found.baseline_auc.mean() + 0.02 < found.auc.mean() < 0.9
 
 
+def test_the_whole_grid_is_ranked(trained, rows):
+    grid = trained("grid").orderBy("auc_rank").collect()
+    assert {row[:3] for row in grid} == set(product((4, 6, 8), (0.05, 0.1), (100, 200)))
+    assert [row.auc_rank for row in grid] == list(range(1, 13))
+    assert (np.diff([row.mean_auc for row in grid]) < 0).all()
+    assert [row.mean_auc for row in grid] == pytest.approx([sum(row.fold_aucs) / 3 for row in grid])
+    assert grid[0].mean_auc > grid[0].baseline_auc + 0.02
+
+
 def test_grid_search_rates_each_combination_as_if_trained_alone(spark, tables, rows):
     gold = gold_of(Inputs(spark, tables).accounts())
     grid = selection.grid_search(gold, (2, 4), (0.05, 0.1), (5, 20)).orderBy("auc_rank").collect()
@@ -117,25 +186,87 @@ def test_grid_search_rates_each_combination_as_if_trained_alone(spark, tables, r
     assert alone[:4] in [row[:4] for row in grid]
 
 
-def test_monitoring_dashboard(spark, tables, rows, held_out, tmp_path):
-    (found,) = monitoring.model_monitoring_run(spark, tables, str(tmp_path)).collect()
+def test_monitoring_dashboard(spark, tables, rows, held_out, trained, predictions, outputs):
+    (found,) = trained("monitoring").collect()
     assert (found.train_size, found.test_size) == (len(rows) - len(held_out), len(held_out))
     assert found.default_rate_test == pytest.approx(held_out.default_payment.mean(), abs=5e-5)
     assert found.auc > untrained_auc(held_out) + 0.02
-    assert 0 <= found.prediction_psi < 0.1 and 0 < found.disparate_impact_ratio <= 1
-
-    store, expected = TableStore(spark, str(tmp_path)), in_duckdb(tables, "feature_drift_log")
+    scores = predictions.sort_values(["id", "probability"]).probability.to_numpy()
+    assert found.prediction_psi == round(stability_index(*np.split(scores, [len(scores) // 2])), 4)
+    rates = trained("segments").where("dimension = 'gender'").toPandas().predicted_default_rate
+    assert found.disparate_impact_ratio == round(rates.min() / rates.max(), 3)
+
+    store = TableStore(spark, outputs / "monitoring")
+    segments = store.read(monitoring.MODEL_SEGMENTS).union(store.read(monitoring.MODEL_FAIRNESS))
+    assert_same_rows(segments.drop("run_at"), trained("segments"))
+    expected = in_duckdb(tables, "feature_drift_log")
     assert_same_rows(store.read(drift.FEATURE_DRIFT_LOG), expected)
     assert found.stable_features == expected["status"].to_pylist().count("STABLE")
     (logged,) = store.read(monitoring.PERFORMANCE_LOG).collect()
     assert logged.auc == found.auc and logged.run_at and logged.model_type
 
 
-def test_an_exported_model_scores_accounts_it_has_never_seen(spark, tables, rows, tmp_path):
-    (metadata,) = training.model_train_export(spark, tables, str(tmp_path)).collect()
+def test_segments_of_a_known_model_by_pairwise_auc(spark, tables, held_out, monkeypatch):
+    monkeypatch.setattr(boosting, "fit", lambda *_: [storage.serving_model(Inputs(spark, tables))])
+    names = {"default_payment": "actual", "probability": "score"}
+    book = in_duckdb(tables, "model_scores").to_pandas().rename(columns=names)
+    rows = book[book.id.isin(held_out.id) & book.actual.isin([0, 1])]
+    ages = ["Young (<30)", "Adult (30-40)", "Middle (40-50)", "Senior (50+)"]
+    limits = ["Low", "Medium", "High", "Very High"]
+    dimensions = {
+        "age": pd.cut(rows.age, [0, 30, 40, 50, 100], labels=ages),
+        "credit_limit": pd.cut(rows.credit_limit, [0, 5e4, 15e4, 3e5, np.inf], labels=limits),
+        "gender": rows.gender,
+    }
+    groups = {
+        (dimension, segment): inside
+        for dimension, segments in dimensions.items()
+        for segment, inside in rows.groupby(segments, observed=True)
+        if len(inside) > 50
+    }
+    found = {row[:2]: row for row in monitoring.trained_model_segments(spark, tables).collect()}
+    assert found.keys() == groups.keys()
+    for key, inside in groups.items():
+        assert (found[key].records, found[key].defaults) == (len(inside), inside.actual.sum())
+        aucs = [pairwise_auc(inside.actual, own) for own in (inside.score, inside.total_risk_score)]
+        assert [found[key].auc, found[key].baseline_auc] == pytest.approx(aucs, abs=5e-5)
+        assert (found[key].impact_status is None) == (key[0] != "gender")
+
+
+def test_the_better_model_is_released_and_serves(spark, tables, trained, predictions, outputs):
+    book = trained("release").toPandas()
+    test = book[book.side == "test"]
+    assert sorted(test.retrained_probability) == pytest.approx(sorted(predictions.probability))
+    deployed = in_duckdb(tables, "portfolio_scoring")["default_probability"].to_pylist()
+    assert sorted(book.deployed_probability) == pytest.approx(sorted(deployed))
+    assert (book.side.isna() == (book.id.isna() | ~book.actual.isin([0, 1]))).all()
+
+    names = ("deployed", "retrained")
+    better = max(names, key=lambda name: pairwise_auc(test.actual, test[f"{name}_probability"]))
+    assert set(book.released) == {better}
+    assert book.default_probability.equals(book[f"{better}_probability"])
+    served = scoring.portfolio_scoring(spark, tables, model=outputs / "release").toPandas()
+    assert sorted(served.default_probability) == sorted(book.default_probability)
+
+
+def test_a_retrained_model_replaces_a_worse_one_but_not_an_equal_one(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    model = storage.serving_model(Inputs(spark, small_tables))
+    monkeypatch.setattr(boosting, "fit", lambda *_: [model])
+    storage.export_model(TableStore(spark, tmp_path), [trees.constant(0.0)], "a coin", None, None)
+    for expected in ("retrained", "deployed"):
+        run = release.model_release_run(spark, small_tables, str(tmp_path), model=str(tmp_path))
+        assert run.select("released").distinct().collect() == [(expected,)]
+        assert storage.exported_metadata(spark, str(tmp_path)).first().auc_score > 0.5
+
+
+def test_an_exported_model_scores_accounts_it_has_never_seen(spark, tables, rows, trained, outputs):
+    (metadata,) = trained("export").collect()
     assert (metadata.feature_names, metadata.version) == (list(FEATURES), "1.0.0")
-    assert metadata.training_samples > 0 and metadata.auc_score > 0.6
-    scores = scoring.portfolio_scoring(spark, tables, model=str(tmp_path)).toPandas()
+    assert metadata.training_samples == upload_rows_by_side(tables, outputs / "book")["train"]
+    assert metadata.auc_score > 0.6
+    scores = scoring.portfolio_scoring(spark, tables, model=outputs / "export").toPandas()
     assert pairwise_auc(scores.actual, scores.default_probability) > untrained_auc(rows) + 0.02
 
 
