@@ -35,11 +35,15 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Slices of whole texts, about ``CHUNK_BYTES`` each: working arrays then stay in the cache."""
-    _, bounds = raw_bytes(texts)
-    firsts = np.flatnonzero(run_starts(bounds[:-1] // CHUNK_BYTES)).tolist()
-    return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
+def slices(bounds: np.ndarray, size: int) -> Iterator[slice]:
+    """Slices of the runs with these bounds, each about ``size`` long in all."""
+    firsts = np.flatnonzero(run_starts(bounds[:-1] // size)).tolist()
+    return (slice(first, end) for first, end in pairwise([*firsts, len(bounds) - 1]))
+
+
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Slices of whole texts, about ``size`` bytes each, which keeps working arrays small."""
+    return slices(raw_bytes(texts)[1], size)
 
 
 def whole_groups(

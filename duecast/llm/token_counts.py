@@ -2,9 +2,9 @@
 
 A unigram tokenizer cuts a pre-token (a word with the spaces before it) into the pieces with the
 highest total score. The best score of a prefix, its forward score, does not depend on what
-follows. So each task inserts its distinct pre-tokens into a trie, computes one forward score per
-node, and stores the count at the pre-token's end, where every later occurrence finds it. No text
-or word is shuffled.
+follows. So a task inserts the distinct pre-tokens of its texts into a trie, computes one forward
+score per node, and stores the token count at each pre-token's terminal node, where all its
+occurrences find it. No text or word is shuffled.
 """
 
 import math
@@ -12,21 +12,28 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from duecast.llm.batches import binary_array, bounds_of, chunks, raw_bytes
 from duecast.llm.columns import whole_text
+from duecast.llm.words import Words
 
+_SPACE_MARK = "▁".encode()
 _PRE_TOKEN = re.compile("▁*[^▁]+|▁+")
 _UNKNOWN_PENALTY = 10.0
-# Longer prefixes are hardly ever shared, so they are scored without being kept.
-_SHARED_DEPTH = 64
-
-# The best cut of a prefix: its score, its number of tokens, and whether it ends in an unknown one.
-Forward = tuple[float, int, bool]
+_CODE_POINTS = 0x110000
+_LONGER_IN_UTF8_FROM = (0x80, 0x800, 0x10000)
+# Longer pre-tokens are few and share little, so each is scored on its own.
+_TRIE_DEPTH = 64
+# The states of matching a piece: nothing read yet, and read what no piece begins with.
+_START, _DEAD = 0, -1
 
 
 class UnigramModel:
@@ -40,95 +47,158 @@ class UnigramModel:
     def __init__(self, model_file: bytes):
         self.processor = model = SentencePieceProcessor(model_proto=model_file)
         ids = list(range(len(model)))
-        kinds = model.is_control(ids), model.is_unknown(ids), model.is_unused(ids), model.is_byte(ids)
-        ordinary = [id_ for id_, special in zip(ids, zip(*kinds)) if not any(special)]
+        is_byte = model.is_byte(ids)
+        kinds = zip(is_byte, model.is_control(ids), model.is_unknown(ids), model.is_unused(ids))
+        ordinary = [id_ for id_, special in zip(ids, kinds) if not any(special)]
         pieces, scores = model.id_to_piece(ordinary), model.get_score(ordinary)
         if not all(map(_PRE_TOKEN.fullmatch, pieces)):
             raise ValueError("the model has pieces that span words")
         if all(score.is_integer() for score in scores):
-            ranks = range(1, len(pieces) + 1)
-            harmonic = sum(1 / rank for rank in ranks)
-            scores = [-math.log(rank * harmonic) for rank in ranks]
+            ranks = np.arange(1, len(pieces) + 1)
+            scores = (-np.log(ranks * np.sum(1 / ranks))).tolist()
 
-        self.byte_fallback = any(kinds[-1])
+        self.byte_fallback = any(is_byte)
         self.unknown_score = min(scores) - _UNKNOWN_PENALTY
         self.longest_piece = max(map(len, pieces))
-        # Every ending of a piece is a key, so a search leftwards can stop at its first miss.
-        self.endings = {piece[at:]: -math.inf for piece in pieces for at in range(1, len(piece))}
-        self.endings.update(zip(pieces, scores))
-
-    def pre_tokens(self, text: str) -> list[str]:
-        """The parts of a text that no piece reaches across."""
-        return _PRE_TOKEN.findall(self.processor.normalize(text))
-
-
-class PrefixTrie(dict[str, int]):
-    """Maps a pre-token to its token count, inserting it on first sight.
-
-    A trie that has outgrown ``max_nodes`` starts afresh, which costs time but changes no count.
+        # Every beginning of a piece is a state; one that is no piece itself has no score.
+        self.scores = {piece[:end]: -math.inf for piece in pieces for end in range(len(piece))}
+        self.scores.update(zip(pieces, scores))
+        beginnings = sorted(self.scores, key=lambda text: (len(text), text))
+        states = {text: state for state, text in enumerate(beginnings)}
+        self.state_scores = np.array([*map(self.scores.get, beginnings), -math.inf])
+        # In this order the moves into states 1, 2, ... are sorted.
+        self._moves = np.array([states[t[:-1]] * _CODE_POINTS + ord(t[-1]) for t in beginnings[1:]])
+
+    def advance(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """The states after each row of ``states`` has read its character."""
+        live = np.nonzero(states != _DEAD)
+        moves = states[live] * _CODE_POINTS + characters[live[0]]
+        found = np.searchsorted(self._moves, moves)
+        advanced = np.full(states.shape, _DEAD)
+        advanced[live] = np.where(self._moves.take(found, mode="clip") == moves, found + 1, _DEAD)
+        return advanced
+
+    def unknown_tokens(self, characters: np.ndarray, after_unknown: np.ndarray) -> np.ndarray:
+        """What characters without a piece cost: their bytes, or one token for each run of them."""
+        if self.byte_fallback:
+            return 1 + np.searchsorted(_LONGER_IN_UTF8_FROM, characters, "right")
+        return np.where(after_unknown, 0, 1)
+
+    def pre_tokens(self, texts: pa.Array) -> Words:
+        """The parts of the normalised texts that no piece reaches across."""
+        normalised = [self.processor.normalize(text) for text in texts.to_pylist()]
+        data, bounds = raw_bytes(pa.array(normalised, pa.string()))
+        marks = np.flatnonzero(data == _SPACE_MARK[0])
+        marks = marks[(data[marks + 1] == _SPACE_MARK[1]) & (data[marks + 2] == _SPACE_MARK[2])]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[marks] = True
+        is_cut[marks + len(_SPACE_MARK)] = False
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(data, cuts).dictionary_encode()
+        return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, bounds))
+
+
+class TrieLevel(NamedTuple):
+    """The nodes at one depth of the trie, one row each.
+
+    The columns are a node's nearest ancestors and, last, the node itself: their forward scores, the
+    tokens of those best cuts, and the state of a piece that begins after them.
     """
 
-    def __init__(self, model: UnigramModel, max_nodes: int):
-        self.model = model
-        self.max_nodes = max_nodes
-        self.children: dict[int, int] = {}
-        self.forward: list[Forward] = [(0.0, 0, False)]
-
-    def count(self, text: str) -> int:
-        """The number of tokens in a text."""
-        return sum(map(self.__getitem__, self.model.pre_tokens(text)))
-
-    def __missing__(self, word: str) -> int:
-        children, forward = self.children, self.forward
-        if len(forward) > self.max_nodes:
-            self.clear()
-            children.clear()
-            del forward[1:]
-
-        node, path = 0, deque(forward[:1], self.model.longest_piece)
-        for end, character in enumerate(word[:_SHARED_DEPTH], 1):
-            node = children.setdefault(node << 21 | ord(character), len(forward))
-            if node == len(forward):
-                forward.append(self._extend(path, word, end))
-            path.appendleft(forward[node])
-        for end in range(_SHARED_DEPTH + 1, len(word) + 1):
-            path.appendleft(self._extend(path, word, end))
-
-        tokens = path[0][1]
-        if len(word) <= _SHARED_DEPTH:
-            self[word] = tokens
-        return tokens
-
-    def _extend(self, path: deque[Forward], word: str, end: int) -> Forward:
-        """The best cut of ``word[:end]``, from those of its prefixes, which come longest first."""
-        model, last = self.model, word[end - 1]
-        best = (-math.inf, 0, False)
-        if model.endings.get(last, -math.inf) == -math.inf:
-            score, tokens, after_unknown = path[0]
-            added = len(last.encode()) if model.byte_fallback else int(not after_unknown)
-            best = (score + model.unknown_score, tokens + added, True)
-        for length, (score, tokens, _) in enumerate(path, 1):
-            piece_score = model.endings.get(word[end - length : end])
-            if piece_score is None:
+    forward: np.ndarray
+    tokens: np.ndarray
+    states: np.ndarray
+    ends_unknown: np.ndarray
+
+    @classmethod
+    def root(cls) -> "TrieLevel":
+        """The level of the empty prefix."""
+        return cls(np.zeros((1, 1)), np.zeros((1, 1), int), np.array([[_START]]), np.array([False]))
+
+    def children(self, model: UnigramModel, edges: np.ndarray) -> "TrieLevel":
+        """The next level, for edges that are each a parent's row and a character in one number."""
+        parents, characters = np.divmod(edges, _CODE_POINTS)
+        forward, tokens, states = (own[parents, -model.longest_piece :] for own in self[:3])
+        states = model.advance(states, characters)
+        last_piece = model.state_scores[states]
+        is_unknown = last_piece[:, -1] == -math.inf
+        last_piece[is_unknown, -1] = model.unknown_score
+
+        totals = forward + last_piece
+        best = np.arange(len(edges)), totals.argmax(axis=1)
+        is_unknown &= best[1] == totals.shape[1] - 1
+        added = np.where(is_unknown, model.unknown_tokens(characters, self.ends_unknown[parents]), 1)
+        return TrieLevel(
+            np.column_stack([forward, totals[best]]),
+            np.column_stack([tokens, tokens[best] + added]),
+            np.column_stack([states, np.full(len(edges), _START)]),
+            is_unknown,
+        )
+
+
+def _count_alone(model: UnigramModel, word: str) -> int:
+    """The same recurrence along one long pre-token, in constant memory."""
+    unreached = (-math.inf, 0, False)
+    ahead = deque([(0.0, 0, False), *[unreached] * model.longest_piece])
+    for start, character in enumerate(word):
+        forward, tokens, after_unknown = ahead.popleft()
+        ahead.append(unreached)
+        for extra in range(min(model.longest_piece, len(word) - start)):
+            score = model.scores.get(word[start : start + extra + 1])
+            if score is None:
                 break
-            if score + piece_score >= best[0]:
-                best = (score + piece_score, tokens + 1, False)
-        return best
-
-
-def with_token_counts(docs: DataFrame, model_path: str, max_nodes: int = 600_000) -> DataFrame:
+            if forward + score > ahead[extra][0]:
+                ahead[extra] = (forward + score, tokens + 1, False)
+        is_unknown = model.scores.get(character, -math.inf) == -math.inf
+        if is_unknown and forward + model.unknown_score > ahead[0][0]:
+            added = model.unknown_tokens(ord(character), after_unknown)
+            ahead[0] = (forward + model.unknown_score, tokens + int(added), True)
+    return ahead[0][1]
+
+
+def terminal_counts(model: UnigramModel, pre_tokens: pa.Array) -> np.ndarray:
+    """The token count of each distinct pre-token. All are inserted together, level by level."""
+    pre_tokens = pre_tokens.cast(pa.string())
+    lengths = pc.utf8_length(pre_tokens).to_numpy()
+    characters = np.frombuffer(raw_bytes(pre_tokens)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    starts, counts = bounds_of(lengths), np.zeros(len(lengths), np.int64)
+    for word in np.flatnonzero(lengths > _TRIE_DEPTH):
+        counts[word] = _count_alone(model, pre_tokens[word].as_py())
+
+    words = np.flatnonzero(lengths <= _TRIE_DEPTH)
+    level, nodes, depth = TrieLevel.root(), np.zeros(len(words), np.int64), 0
+    while len(words):
+        steps = nodes * _CODE_POINTS + characters[starts[words] + depth]
+        edges, nodes = np.unique(steps, return_inverse=True)
+        level, depth = level.children(model, edges), depth + 1
+        ends_here = lengths[words] == depth
+        counts[words[ends_here]] = level.tokens[nodes[ends_here], -1]
+        words, nodes = words[~ends_here], nodes[~ends_here]
+    return counts
+
+
+def count_tokens(model: UnigramModel, texts: pa.Array) -> np.ndarray:
+    """The number of tokens in each text, from one trie."""
+    words = model.pre_tokens(texts)
+    return np.diff(bounds_of(terminal_counts(model, words.distinct)[words.codes])[words.bounds])
+
+
+def with_token_counts(docs: DataFrame, model_path: str, trie_bytes: int = 8 << 20) -> DataFrame:
     """Add ``n_tokens``, the number of tokens in ``text``, replacing a column of that name.
 
-    ``model_path`` is a SentencePiece file, and ``max_nodes`` bounds a task's trie at about 250
-    bytes a node. Every row stays, repeated or not. A null or empty text has 0 tokens; texts and
-    words of any length are counted whole. Of cuts that tie, the longest last piece wins.
+    ``model_path`` is a SentencePiece file. Each ``trie_bytes`` of text share a trie, which bounds a
+    task's memory and changes no count. Every row stays, repeated or not. A null or empty text has
+    0 tokens; texts and words of any length are counted whole. Of cuts that tie, the one with the
+    longest last piece wins.
     """
     model_file = Path(model_path).read_bytes()
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie = PrefixTrie(UnigramModel(model_file), max_nodes)
+        model = UnigramModel(model_file)
         for texts in batches:
-            yield pa.array([trie.count(text.as_py()) for text in texts], pa.int64())
+            counts = [count_tokens(model, texts[part]) for part in chunks(texts, trie_bytes)]
+            yield pa.array(np.concatenate(counts))
 
     return docs.withColumn("n_tokens", token_count(whole_text()))
