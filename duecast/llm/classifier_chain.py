@@ -85,10 +85,10 @@ class Link(NamedTuple):
         return _sigmoid(by_words + earlier @ self.chain_weights)
 
 
-def _minimise(loss_and_gradient: Callable, point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search, for a strictly convex loss."""
+def _minimise(objective: Callable, point: np.ndarray) -> np.ndarray:
+    """Limited-memory BFGS with a backtracking line search, given a convex loss and gradient."""
     history: deque = deque(maxlen=_MEMORY)
-    loss, gradient = loss_and_gradient(point)
+    loss, gradient = objective(point)
     for _ in range(_STEPS):
         direction, shares = -gradient, []
         for move, change in reversed(history):
@@ -100,7 +100,7 @@ def _minimise(loss_and_gradient: Callable, point: np.ndarray) -> np.ndarray:
         for move, change in history:
             direction += (shares.pop() - change @ direction / (move @ change)) * move
 
-        while (trial := loss_and_gradient(point + direction))[0] > loss + gradient @ direction / 1e4:
+        while (trial := objective(point + direction))[0] > loss + gradient @ direction / 1e4:
             direction /= 2
         if loss - trial[0] <= 1e-7 * loss:
             break
@@ -109,7 +109,9 @@ def _minimise(loss_and_gradient: Callable, point: np.ndarray) -> np.ndarray:
     return point
 
 
-def _fit_link(features: Features, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray) -> Link:
+def _fit_link(
+    features: Features, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray
+) -> Link:
     """Logistic regression on the ``used`` rows, with each word scaled by its log-count ratio."""
     if not (used & labels).any():
         never = np.append(-np.inf, np.zeros(earlier.shape[1] - 1))

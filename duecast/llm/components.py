@@ -1,7 +1,7 @@
 """Connected components of a graph of any size, by alternating large-star and small-star steps.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Both steps are a
-minimum per node and a join, so no task gathers the neighbours of a node, and the number of rounds
+minimum per node and a join, so no task gathers the neighbours of a node, and the number of steps
 grows with the logarithm of a component's size.
 """
 

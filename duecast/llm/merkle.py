@@ -66,7 +66,8 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
 
     Every row stays, repeated or not.
     """
-    return docs.withColumn("tree", merkle_tree("text")).withColumn("fingerprint", F.col("tree.root"))
+    trees = docs.withColumn("tree", merkle_tree("text"))
+    return trees.withColumn("fingerprint", F.col("tree.root"))
 
 
 def likeness(tree: Column, other: Column) -> Column:
@@ -114,8 +115,8 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
 
     sides = unmatched([side.select("doc_id", "tree.*") for side in (before, after)], "root")
     sides = unmatched([side.select("doc_id", F.inline("sections")) for side in sides], "hash")
-    leaves = "posexplode(leaves) AS (at, leaf)"
-    sides = unmatched([side.selectExpr("doc_id", "first_paragraph", leaves) for side in sides], "leaf")
+    leaves = ("doc_id", "first_paragraph", "posexplode(leaves) AS (at, leaf)")
+    sides = unmatched([side.selectExpr(*leaves) for side in sides], "leaf")
     removed, added = (
         side.selectExpr("doc_id", f"'{change}' AS change", "first_paragraph + at AS paragraph")
         for side, change in zip(sides, ("removed", "added"))

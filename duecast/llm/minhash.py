@@ -82,7 +82,7 @@ def sketch_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` rows, the lowest row that the links from left to right connect it to."""
+    """For each of ``count`` rows, the lowest that links between left and right connect it to."""
     roots = np.arange(count)
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]

@@ -35,7 +35,7 @@ def word_count(text: Column | str = "text") -> Column:
 
 
 def capped_targets(weights: np.ndarray, caps: np.ndarray, budget: float) -> np.ndarray:
-    """Share a budget by weight; what exceeds a cap goes to the others until none is above its own."""
+    """Share a budget by weight; what exceeds a cap goes to the others, until nothing does."""
     targets = np.zeros(len(weights))
     has_room = weights > 0
     while has_room.any():
@@ -78,7 +78,8 @@ def _position(due: Column, all_rates: np.ndarray) -> Column:
         root = F.sqrt(F.greatest(rate * rate + 2 * slope * rest, F.lit(0.0)))
         time = F.zeroifnull(F.try_divide(2 * rest, rate + root))
         total_rate, total_slope = line(total_rates, period)
-        return F.get(total_demand, period) + let(time, lambda t: (total_rate + total_slope * t / 2) * t)
+        since = let(time, lambda t: (total_rate + total_slope * t / 2) * t)
+        return F.get(total_demand, period) + since
 
     return F.floor(let(F.size(F.filter("demand", lambda reached: reached <= due)) - 1, within))
 

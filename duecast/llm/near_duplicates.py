@@ -49,7 +49,7 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _by_cell(rows: DataFrame) -> DataFrame:
-    return rows.repartition("cell").sortWithinPartitions("cell")
+    return rows.repartition("cell").sortWithinPartitions("cell", "doc_id")
 
 
 def _cells_of(batch: pa.RecordBatch) -> Iterator[slice]:
@@ -73,7 +73,6 @@ def _confirmed_links(cells: DataFrame, texts: DataFrame, similarity: Similarity)
             yield pa.record_batch({"doc_id": ids, "reached": reached}).filter(ids != reached)
 
     members = _by_cell(texts.join(broadcast_if_fits(stored(cells)), "doc_id"))
-    members = members.sortWithinPartitions("cell", "doc_id")
     return members.mapInArrow(confirm, "doc_id long, reached long")
 
 
@@ -139,7 +138,7 @@ def _outsider_cells(divided: DataFrame, sketches: DataFrame, similarity: Similar
         .join(broadcast_if_fits(stored(blocks)), "core")
         .withColumn("block", F.expr(f"IF(component_id = core, {in_core}, {outside})"))
         .withColumn("partner", F.expr(f"explode({partners})"))
-        .withColumn("cell", F.expr("xxhash64(core, least(block, partner), greatest(block, partner))"))
+        .withColumn("cell", F.expr("xxhash64(core, sort_array(array(block, partner)))"))
         .select("cell", "doc_id", "component_id", "sketch")
     )
     return _by_cell(meetings).mapInArrow(near_another_component, "cell long, doc_id long")
@@ -171,7 +170,7 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     A text with fewer words than a shingle is one shingle; a null one or one without words has none
     and is linked with nothing. Rows with a null id take no part. Rows that share an id are one
-    document, which has the links of all its texts and the size of the largest.
+    document, with the greatest size and the smallest component among its texts.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
@@ -184,7 +183,8 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     components = _near_components(distinct, texts, similarity).toDF("original", "component_id")
 
     # A set's first document is linked, then its copies follow; Spark splits a join's hot digest.
-    classes = distinct.selectExpr("digest", "doc_id AS original").join(components, "original", "left")
+    originals = distinct.selectExpr("digest", "doc_id AS original")
+    classes = originals.join(components, "original", "left")
     smallest = F.min(F.coalesce("component_id", "original", "doc_id"))
     return (
         signatures.join(classes, "digest", "left")

@@ -101,7 +101,9 @@ def _prune_by_coordinates(queries: Vectors, bucket: Vectors, needed: np.ndarray)
     return cosines * np.outer(queries.norms, bucket.norms) >= needed[:, None]
 
 
-def _verify(queries: Vectors, rows: np.ndarray, bucket: Vectors, kept: np.ndarray) -> Iterator[Hits]:
+def _verify(
+    queries: Vectors, rows: np.ndarray, bucket: Vectors, kept: np.ndarray
+) -> Iterator[Hits]:
     """The full products, in the vectors' own type, of the pairs that were ``kept`` for ``rows``."""
     at, columns = np.nonzero(kept)
     is_other = queries.ids[rows[at]] != bucket.ids[columns]

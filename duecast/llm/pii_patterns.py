@@ -22,7 +22,8 @@ NAME = r"\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
 # The look-ahead spares almost every word the lists.
-PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{TITLE} (?:{GIVEN} ){{0,2}}|(?:{GIVEN} ){{1,2}}){NAME}"
+_TWO_CAPITALISED = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
+PERSON = f"{_TWO_CAPITALISED}(?:{TITLE} (?:{GIVEN} ){{0,2}}|(?:{GIVEN} ){{1,2}}){NAME}"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # Kinds that begin with a digit, a plus or a bracket. Where several match, the first one counts.

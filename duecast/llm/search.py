@@ -36,7 +36,7 @@ def _shape(vectors: DataFrame) -> tuple[int, int]:
 
 
 def _with_reach(queries: DataFrame, shards: DataFrame, k: int, width: int) -> DataFrame:
-    """Add the ``threshold`` that the longest vectors set, and the ``last_shard`` that can meet it."""
+    """Add the ``threshold`` that the longest vectors set, and the ``last_shard`` in reach."""
     ceilings = shards.groupBy("shard").agg(F.max("norm").alias("norm")).orderBy("shard").toArrow()
     numbers, lengths = ceilings["shard"].to_numpy(), ceilings["norm"].to_numpy()
     first_shard = shards.where(F.col("shard") == int(numbers[0]))
@@ -63,7 +63,7 @@ def top_k(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, which is an exact long if both sides hold integers
-    (whose products must fit one) and else a double. A task holds about ``block_bytes`` of each side.
+    (whose products must fit one) and else a double. A task holds ``block_bytes`` of each side.
 
     A query never finds its own id, and ties go to the smaller id. A row takes no part if its id or
     vector is null, or a component is null or not finite. Missing trailing components count as 0.

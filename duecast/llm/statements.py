@@ -6,13 +6,13 @@ tests compare the two.
 
 NEAREST_VECTORS = """
 WITH vectors AS (
-    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS components
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
 scored AS (
     SELECT asked.vec_id AS query_id, found.vec_id,
-           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(asked.components, found.components)]), 0)
+           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(asked.vector, found.vector)]), 0)
                ::BIGINT AS score
     FROM vectors asked JOIN vectors found ON asked.vec_id <> found.vec_id
     WHERE asked.vec_id % 50 = 0

@@ -1,4 +1,4 @@
-"""A generalised suffix automaton: it recognises every run of symbols in any of several sequences."""
+"""A generalised suffix automaton: it recognises every run of symbols in several sequences."""
 
 from collections.abc import Iterable, Iterator, Sequence
 

@@ -32,9 +32,9 @@ _ALPHABETS = {
 _HEX_ALPHABETS = {r"\d": string.digits, "[a-f]": "abcdef", "[A-F]": "ABCDEF"}
 # Consonants and vowels for surnames. They cannot spell a gendered ending.
 _SYLLABLES = {
-    r"\p{IsCyrillic}": ("бгджзлмпрт", "аеиоу"),
-    r"\p{IsGreek}": ("βγδζκλμνπρτ", "ειοω"),
-    ".": ("bdfgklmnprstvz", "aeiou"),
+    r"\p{IsCyrillic}": ["бгджзлмпрт", "аеиоу"],
+    r"\p{IsGreek}": ["βγδζκλμνπρτ", "ειοω"],
+    ".": ["bdfgklmnprstvz", "aeiou"],
 }
 _ONLY_DIGITS_COUNT = ("card", "ssn", "phone")
 _NAMES = ("given", "surname")
@@ -107,12 +107,13 @@ def _email(value: Column, seed: Column, key: str, extra: int) -> Column:
     """Addresses at one domain stay at one domain, under the same top-level domain."""
     local, domain, top = (F.regexp_extract(value, r"(.*)(@.*)(\..*)", group) for group in (1, 2, 3))
     local = F.concat(F.repeat(F.left(local, F.lit(1)), extra), local)
-    return F.concat(_scramble(local, seed), let(keyed(key, domain), lambda s: _scramble(domain, s)), top)
+    new_domain = let(keyed(key, domain), lambda domain_seed: _scramble(domain, domain_seed))
+    return F.concat(_scramble(local, seed), new_domain, top)
 
 
 def _surname(stem: Column, seed: Column, extra: int) -> Column:
     """Alternating consonants and vowels in the script of the stem."""
-    letters = _first_of((stem.rlike(script), F.lit(list(own))) for script, own in _SYLLABLES.items())
+    letters = _first_of((stem.rlike(script), F.lit(own)) for script, own in _SYLLABLES.items())
     template = F.concat(stem, F.lit("?" * extra))
     return _rewrite(template, lambda _, at: _pick(letters[at % 2], seed, at))
 
@@ -179,7 +180,7 @@ def written_like(surface: Column, kind: Column, surrogate: Column) -> Column:
     """A surrogate with the separators, case and gendered ending of one mention."""
 
     def into_layout(symbols: Column) -> Column:
-        """Fill the mention's letters and digits from the right; a country code on the left stays."""
+        """Fill in letters and digits from the right; a country code on the left stays."""
 
         def fill(character: Column, at: Column) -> Column:
             from_right = F.regexp_count(F.substr(surface, at + 1), F.lit(r"\w"))

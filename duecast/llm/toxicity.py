@@ -51,11 +51,11 @@ def _sample(
     docs: DataFrame, labels: DataFrame, targets: Column, max_rows: int, max_characters: int
 ) -> DataFrame:
     """The labelled documents that come first in a hashed order, as far as both bounds allow."""
-    labels = labels.drop("text").dropna()
+    labels, draw = labels.drop("text").dropna(), F.xxhash64("doc_id")
     greatest = (F.max(name).alias(name) for name in labels.drop("doc_id").columns)
-    chosen = labels.groupBy("doc_id").agg(*greatest).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    chosen = labels.groupBy("doc_id").agg(*greatest).orderBy(draw).limit(max_rows)
     joined = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = stored(joined.select(F.xxhash64("doc_id").alias("draw"), "text", targets.alias("labels")))
+    sample = stored(joined.select(draw.alias("draw"), "text", targets.alias("labels")))
     sizes = sample.groupBy("draw").agg(F.sum(F.length("text") + 1)).orderBy("draw").toArrow()
     draws, sizes = (column.to_numpy() for column in sizes.columns)
     beyond = draws[sizes.cumsum() > max_characters]

@@ -183,7 +183,8 @@ def _read_ranges(ranges: DataFrame, archive: str, schema: pa.Schema) -> DataFram
                 reader = SeekableReader(file)
                 for number, in_frame in groupby(in_bundle, itemgetter("frame")):
                     frame = reader.frame(number)
-                    parts = (frame[row["offset"] : row["offset"] + row["length"]] for row in in_frame)
+                    places = map(itemgetter("offset", "length"), in_frame)
+                    parts = (frame[offset : offset + length] for offset, length in places)
                     records = [record for part in parts for record in parse_records(part)]
                     yield pa.RecordBatch.from_pylist(records, schema)
 

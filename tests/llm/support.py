@@ -53,7 +53,7 @@ def document_table(texts: Iterable[str | None], ids=None, sources=None) -> pa.Ta
     return pa.table(list(map(list, columns)), DOCUMENTS)
 
 
-def documents(spark: SparkSession, texts: Iterable[str | None], ids=None, sources=None) -> DataFrame:
+def documents(spark: SparkSession, texts: Iterable, ids=None, sources=None) -> DataFrame:
     return spark.createDataFrame(document_table(texts, ids, sources)).repartition(3)
 
 

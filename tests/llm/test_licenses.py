@@ -56,7 +56,8 @@ def test_edited_notices_are_chained_but_fragments_are_not_reported(spark):
         " ".join([MIT] * 500),
         "GNU General Public License, version 7",
     ]
-    chained, torn, shuffled, repeated, unknown = by_id(scan_licenses(documents(spark, texts)), "spans")
+    scanned = scan_licenses(documents(spark, texts))
+    chained, torn, shuffled, repeated, unknown = by_id(scanned, "spans")
     coverage = (len(plain) - edited.count("Example")) / len(plain)
     assert chained == [("mit", 0, len(plain) + 20, coverage)]
     assert torn == shuffled == unknown == []

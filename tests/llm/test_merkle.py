@@ -2,8 +2,6 @@
 
 from hashlib import sha256
 
-import pytest
-
 from duecast.llm.merkle import first_edit, likeness, locate_edits, merkle_tree, with_fingerprints
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose
 
@@ -25,7 +23,8 @@ def root_of(text: str) -> str:
 def compare(spark, pairs):
     frame = spark.createDataFrame(pairs, "one string, other string")
     trees = frame.select(merkle_tree("one").alias("one"), merkle_tree("other").alias("other"))
-    return trees.select(likeness(trees.one, trees.other), first_edit(trees.one, trees.other)).collect()
+    both = trees.one, trees.other
+    return trees.select(likeness(*both), first_edit(*both)).collect()
 
 
 def test_roots_are_those_of_a_plain_tree_and_tell_texts_apart(spark, capsys):
@@ -39,7 +38,7 @@ def test_roots_are_those_of_a_plain_tree_and_tell_texts_apart(spark, capsys):
 
 def test_likeness_weighs_shared_paragraphs_by_their_length(spark):
     pairs = [(None, ""), ("abc", "xyz"), ("abcdefg\nx", "abcdefg\ny\ny"), ("a", "a\nb"), ("", "a")]
-    assert compare(spark, pairs) == [(1, None), (0, 0), (pytest.approx(8 / 12), 1), (0.5, 1), (0, 0)]
+    assert compare(spark, pairs) == [(1, None), (0, 0), (8 / 12, 1), (0.5, 1), (0, 0)]
 
 
 def test_the_first_edit_is_found_wherever_it_is(spark):

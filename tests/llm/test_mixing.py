@@ -64,13 +64,15 @@ def test_the_plan_does_not_depend_on_partitioning(corpus, stream, setting):
 
 def test_sources_are_ranked_by_code_point_with_null_last(spark):
     names, ranked = [None, "b", "", "B", "\uff21", "😀"], []
-    plan_curriculum(documents(spark, ["x"] * 6, sources=names), lambda *own: ranked.append(own) or [1])
+    docs = documents(spark, ["x"] * 6, sources=names)
+    plan_curriculum(docs, lambda *own: ranked.append(own) or [1])
     assert ranked == list(enumerate(["", "B", "b", "\uff21", "😀", None]))
 
 
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, ODD_TEXTS, [*range(10), 9], [None] * 11)
-    plan = plan_curriculum(docs.selectExpr("*", "'x' AS size", "'y' AS slice"), lambda *_: [1], 9, 2)
+    docs = docs.selectExpr("*", "'x' AS size", "'y' AS slice")
+    plan = plan_curriculum(docs, lambda *_: [1], 9, 2)
     assert by_id(plan, "size") == [len((text or "").encode().split()) for text in ODD_TEXTS]
     assert list(map(len, by_id(plan, "positions"))) == [0] * 4 + [2] * 7
     assert plan.columns[5:] == ["slice", "size", "source_size", "target", "positions"]

@@ -1,4 +1,4 @@
-"""Surrogates for personal data. Every name, address, number and key here is made up for the tests."""
+"""Surrogates. Every name, address, number and key here is made up for the tests."""
 
 import ipaddress
 import re
@@ -38,7 +38,7 @@ PEOPLE = [
     "Иван Тестов и Ольга Тестова",
     "Ελένη Δοκιμοπούλου",
 ]
-SPELLINGS = ["JO.81@MAIL7.EXAMPLE.COM!!", "al@mail7.example.com", "017.555.7713", "4111111111111111"]
+SPELLINGS = ["JO.81@MAIL7.EXAMPLE.COM!!", "a@mail7.example.com", "017.555.7713", "4111111111111111"]
 TEXTS = [*(f"See {mention}, please." for mention, *_ in MENTIONS), *CLEAN, *PEOPLE, *SPELLINGS]
 
 
@@ -95,9 +95,8 @@ def test_names_keep_gender_script_and_coreference(replaced):
 
 
 def test_the_key_decides_and_partitioning_does_not(spark, replaced):
-    same, other = (
-        by_id(replace_pii(documents(spark, TEXTS).coalesce(1), key), "text") for key in (KEY, "other")
-    )
+    docs = documents(spark, TEXTS).coalesce(1)
+    same, other = (by_id(replace_pii(docs, key), "text") for key in (KEY, "other"))
     assert same == [replaced[text].text for text in TEXTS]
     assert not set(same[: len(MENTIONS)]) & set(other)
 
@@ -111,7 +110,7 @@ def test_surrogates_stay_distinct_in_a_crowded_format(spark):
 
 def test_a_format_without_a_free_value_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(pii, "MAX_ATTEMPTS", 2)
-    entities = spark.createDataFrame([("ssn", str(digit)) for digit in range(10)], ["kind", "value"])
+    entities = spark.createDataFrame([("ssn", digit) for digit in "0123456789"], ["kind", "value"])
     with pytest.raises(NoFreeSurrogateError):
         assign_surrogates(entities, KEY)
 

@@ -64,7 +64,7 @@ def test_integer_scores_are_exact_beyond_the_precision_of_doubles(spark):
 
 
 def test_odd_rows(spark):
-    unusable = [(7, None), (8, [None, 1.0]), (9, [float("nan")]), (10, [float("-inf")]), (None, [9.0])]
+    unusable = [(7, None), (8, [None, 1.0]), (9, [np.nan]), (10, [-np.inf]), (None, [9.0])]
     usable = [(1, [1.0, 2.0]), (2, [-3.0]), (2, [-3.0]), (3, []), (4, [0.0, 0.0, 5.0])]
     vectors = table(spark, unusable + usable, "float").selectExpr("*", "1 AS norm", "2 AS score")
     found = top_k(vectors.where("vec_id IN (1, 8)"), vectors, 5).collect()

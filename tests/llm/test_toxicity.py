@@ -61,7 +61,7 @@ def test_later_links_learn_from_out_of_fold_probabilities():
 @pytest.mark.parametrize(("bound", "rows"), [({"max_rows": 7}, 7), ({"max_characters": 55}, 5)])
 def test_the_training_sample_is_bounded(spark, monkeypatch, bound, rows):
     seen = []
-    monkeypatch.setattr(toxicity, "fit_chain", lambda features, *_: (seen.append(features.count), 0))
+    monkeypatch.setattr(toxicity, "fit_chain", lambda sample, *_: (seen.append(sample.count), 0))
     train(documents(spark, ["ten chars!"] * 50), labels_of(spark, enumerate([0, 1] * 25)), **bound)
     assert seen == [rows]
 

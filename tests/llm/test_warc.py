@@ -3,7 +3,6 @@
 The pages, and the damage done to the files, are made up for the tests.
 """
 
-import io
 import struct
 from datetime import UTC, datetime
 from hashlib import sha256
@@ -16,6 +15,7 @@ from duecast.llm.warc import fetch_records, read_archive, read_index, write_arch
 from tests.llm.support import ODD_TEXTS, prose
 
 DATE = datetime(2020, 1, 2, tzinfo=UTC)
+SMALL = {"frame_bytes": 4_000, "bundle_bytes": 9_000}
 HTML = [*ODD_TEXTS, "x\r\n\r\nWARC/1.1\r\n\r\n", *(prose(seed, 60) for seed in range(150))]
 PAGES = [(at, f"https://example.com/{at}", html) for at, html in enumerate(HTML)]
 
@@ -28,7 +28,7 @@ def pages_of(spark, rows):
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("web") / "an archive [1]"
-    write_archive(pages_of(spark, PAGES), str(folder), DATE, frame_bytes=4_000, bundle_bytes=9_000)
+    write_archive(pages_of(spark, PAGES), str(folder), DATE, **SMALL)
     return folder
 
 
@@ -58,7 +58,7 @@ def test_bundles_are_plain_zstandard_with_a_seek_table_that_the_index_matches(sp
             records.append(frame[row.offset : row.offset + row.length])
             assert len(frame) == sizes[row.frame][1]
             assert f"WARC-Record-ID: <{row.record_id}>".encode() in records[-1][:200]
-        whole = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data), read_across_frames=True)
+        whole = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
         assert whole.readall() == b"".join(records)
 
 
@@ -66,7 +66,7 @@ def test_a_rerun_writes_the_same_files_and_records_are_fetched_from_their_frames
     spark, archive, tmp_path
 ):
     folder = f"file://{tmp_path}"
-    index = write_archive(pages_of(spark, PAGES), folder, DATE, frame_bytes=4_000, bundle_bytes=9_000)
+    index = write_archive(pages_of(spark, PAGES), folder, DATE, **SMALL)
     assert sorted(index.collect()) == sorted(read_index(spark, str(archive)).collect())
 
     wanted = index.where("frame = 2 AND offset > 0").first()
