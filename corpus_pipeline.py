@@ -1,11 +1,12 @@
-"""From raw documents to token ids: drop abuse, drop near copies, replace personal data, mix, encode.
+"""From documents to token ids: drop abuse and near copies, replace personal data, mix, encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
 All but the last return the columns that they were given. The operators in ``duecast.llm`` say what
 happens to null, empty, long and repeated rows; an empty table stays empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.llm import bpe, jobs, mixing
@@ -38,7 +39,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The curriculum in training order: each document as often as it is taken, which may be never."""
+    """The curriculum in training order: each document as often as it is taken, if at all."""
     sized = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=mixing.word_count())
     plan = mixing.plan_curriculum(
         sized, jobs.even_start, jobs.MIX_BUDGET, jobs.MAX_EPOCHS, F.col("size")
@@ -46,14 +47,29 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return unpacked(mixing.training_order(plan))
 
 
+def _stored_order(docs: DataFrame) -> Column:
+    """A number that rises with the rows of a table as Spark wrote it; null for any other rows."""
+    try:
+        metadata = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(None).cast("long")
+    part = F.regexp_extract(metadata.file_name, r"^part-(\d+)", 1).try_cast("long")
+    return F.shiftleft(part, 32) + metadata.row_index
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row: ``doc_id``, ``token_ids``, ``n_tokens`` and the digest of what they decode to."""
-    tokenizer = jobs.byte_level_bpe()
-    encoded = bpe.encode(docs, tokenizer).selectExpr(
-        "doc_id", "ids", "ids AS token_ids", "bigint(size(ids)) AS n_tokens"
+    """For each row: ``doc_id``, its token ``ids`` and the digest of the text that they decode to.
+
+    Encoding shuffles the rows; sorting by ``stream_order`` puts them in training order again.
+    """
+    ordered = docs.select("doc_id", _stored_order(docs).alias("stream_order"), "text")
+    return bpe.encode_and_decode(ordered, jobs.byte_level_bpe()).selectExpr(
+        "doc_id",
+        "stream_order",
+        "ids",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(text, 256) AS decoded_sha256",
     )
-    decoded = bpe.decode(encoded, tokenizer)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,12 +19,13 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
-from duecast.llm.batches import binary_array, bounds_of, chunks, raw_bytes, whole_groups
-from duecast.llm.columns import unpacked, whole_text
+from duecast.llm.batches import bounds_of, chunks
+from duecast.llm.columns import packed, unpacked, whole_text
 from duecast.llm.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES
+from duecast.llm.sequence_join import join_sequences
 from duecast.sources.scratch import stored
 
 # Unicode's white space.
@@ -109,94 +111,84 @@ def _fits_broadcast(table: DataFrame, budget: int) -> Column:
     return F.col("occurrences") > int(too_many.max(initial=0))
 
 
-def _join_in_place(
-    rows: DataFrame, row: Column, items: Column, table: DataFrame, compress: bool = False
-) -> DataFrame:
-    """Join each row's ``items`` to a broadcast ``table`` and put their values together again.
-
-    Returns ``row``, the ``joined`` bytes, and as ``holes`` the offsets in them of the items that
-    the table lacks. The items of a row stay adjacent in such a join, so gathering them takes
-    neither a shuffle nor a sort.
-    """
-
-    def row_starts(batch: pa.RecordBatch) -> np.ndarray:
-        return np.flatnonzero(batch["position"].to_numpy() <= 0)
-
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor()
-        for batch in whole_groups(batches, row_starts):
-            positions, starts = batch["position"].to_numpy(), row_starts(batch)
-            bounds = np.append(starts, len(batch))
-            row_start = np.repeat(starts, np.diff(bounds))
-            if not np.array_equal(np.arange(len(batch)) - row_start, np.maximum(positions, 0)):
-                raise RuntimeError("the join has reordered the items of a row")
-
-            data, offsets = raw_bytes(batch["value"])
-            joined = binary_array(data, offsets[bounds])
-            if compress:
-                joined = pa.array(map(compressor.compress, joined.to_pylist()), pa.binary())
-            missing = np.flatnonzero(np.asarray(batch["value"].is_null()) & (positions >= 0))
-            holes = pa.array(offsets[missing] - offsets[row_start[missing]], pa.int32())
-            holes = pa.ListArray.from_arrays(np.searchsorted(missing, bounds), holes)
-            yield pa.record_batch({"row": batch["row"].flatten(), "joined": joined, "holes": holes})
-
-    # Only a row's first item carries the row; one without items has position -1.
-    rows = rows.select(F.array(row).alias("row"), F.posexplode_outer(items).alias("at", "item"))
-    joined = rows.join(F.broadcast(table), "item", "left").selectExpr(
-        "IF(at > 0, NULL, row) AS row", "coalesce(at, -1) AS position", "value"
-    )
-    schema = StructType().add("row", rows.schema["row"].dataType.elementType)
-    schema.add("joined", BinaryType()).add("holes", ArrayType(IntegerType()))
-    return joined.mapInArrow(gather, schema)
-
-
-def encode(docs: DataFrame, bpe: ByteLevelBpe, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of each ``text``, exactly as the tokenizer gives them.
-
-    No special token is added, but one that is spelt out in a text gets its id. There is one row for
-    each row of ``docs``, also where ids are null or repeat; other columns are ignored. A null or
-    empty text has no ids, and a long one is encoded whole. ``broadcast_bytes`` decides which words
-    are shuffled, never the result.
-    """
-    table, id_type = stored(word_table(docs, bpe)), bpe.id_type
+def _joined_ids(docs: DataFrame, bpe: ByteLevelBpe, broadcast_bytes: int) -> DataFrame:
+    """Per ``row``: the ``joined`` ids of its frequent words, and ``holes`` with ``fillings``."""
+    table = stored(word_table(docs, bpe))
     is_frequent = _fits_broadcast(table, broadcast_bytes)
     frequent, rare = (table.where(c).select("item", "value") for c in (is_frequent, ~is_frequent))
 
     document = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    fillings = (
-        docs.select(document.alias("row"), F.posexplode(_words()).alias("position", "item"))
+    fillings = stored(
+        docs.select(document.alias("document"), F.posexplode(_words()).alias("position", "item"))
         .join(F.broadcast(frequent), "item", "left_anti")
         .join(rare.hint("merge"), "item")
-        .groupBy("row")
+        .groupBy("document")
         .agg(F.sort_array(F.collect_set(F.struct("position", "value")))["value"].alias("fillings"))
     )
+    rows = packed(docs, document=document, items=_words())
+    carried = F.struct("document", F.col("row").dropFields("text").alias("row"))
+    with_holes = join_sequences(rows.select(carried.alias("row"), "items"), frequent, compress=True)
+    # With few or no fillings Spark would skip this shuffle, and every task would then start the
+    # Python workers of the steps before it and after it at once.
+    paired = with_holes.select("row.*", "joined", "holes").repartition("document")
+    return paired.join(fillings, "document", "left")
+
+
+def _fill_holes(id_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompressor = zstandard.ZstdDecompressor()
+    for batch in (batch[part] for batch in batches for part in chunks(batch["joined"])):
+        filled = []
+        for row in batch.select(["joined", "holes", "fillings"]).to_pylist():
+            joined = decompressor.decompress(row["joined"])
+            parts = (joined[start:end] for start, end in pairwise([0, *row["holes"], None]))
+            pairs = zip(parts, [*(row["fillings"] or ()), b""], strict=True)
+            filled.append(np.frombuffer(b"".join(map(b"".join, pairs)), id_type))
+        ids = np.concatenate(filled).astype(np.int32)
+        ids = pa.ListArray.from_arrays(bounds_of(list(map(len, filled))), ids)
+        yield pa.record_batch({"row": batch["row"], "ids": ids})
+
 
-    def fill_holes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decompressor = zstandard.ZstdDecompressor()
-        for batch in (batch[part] for batch in batches for part in chunks(batch["joined"])):
-            filled = []
-            for row in batch.drop_columns("doc_id").to_pylist():
-                joined = decompressor.decompress(row["joined"])
-                parts = (joined[start:end] for start, end in pairwise([0, *row["holes"], None]))
-                pairs = zip(parts, [*(row["fillings"] or ()), b""], strict=True)
-                filled.append(np.frombuffer(b"".join(map(b"".join, pairs)), id_type))
-            ids = np.concatenate(filled).astype(np.int32)
-            ids = pa.ListArray.from_arrays(bounds_of(list(map(len, filled))), ids)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
-    with_holes = _join_in_place(docs, document, _words(), frequent, compress=True)
-    paired = with_holes.join(fillings, "row", "left")
-    paired = paired.select("row.doc_id", "joined", "holes", "fillings")
-    schema = StructType([paired.schema["doc_id"]]).add("ids", ArrayType(IntegerType()))
-    return paired.mapInArrow(fill_holes, schema)
+def _with_ids(joined: DataFrame) -> StructType:
+    return StructType([joined.schema["row"]]).add("ids", ArrayType(IntegerType()))
+
+
+def _spelt_text() -> Column:
+    return whole_text(F.col("joined").cast("string")).alias("text")
+
+
+def encode(docs: DataFrame, bpe: ByteLevelBpe, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Replace ``text`` by its token ``ids``, exactly as the tokenizer gives them.
+
+    No special token is added, but one that is spelt out in a text gets its id. Every row stays,
+    also where ``doc_id`` is null or repeats, and so does every other column but one named ``ids``.
+    A null or empty text has no ids, and a long one is encoded whole. ``broadcast_bytes`` decides
+    which words are shuffled, never the result.
+    """
+    joined = _joined_ids(docs, bpe, broadcast_bytes)
+    return unpacked(joined.mapInArrow(partial(_fill_holes, bpe.id_type), _with_ids(joined)), "ids")
 
 
 def decode(encoded: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
-    """Replace ``ids`` by the ``text`` that they spell, special tokens included.
+    """Add the ``text`` that ``ids`` spell, special tokens included, replacing a column so named.
 
-    Every row and every other column stays; one named ``text`` is replaced. Null or no ids give an
-    empty text, null and unknown ids are skipped, and bytes that form no character become U+FFFD.
+    Every row stays. Null or no ids give an empty text, null and unknown ids are skipped, and bytes
+    that form no character become U+FFFD.
     """
-    row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in encoded.drop("ids").columns))
-    joined = _join_in_place(encoded, row, F.col("ids"), bpe.piece_table(encoded.sparkSession))
-    return unpacked(joined.withColumn("text", whole_text(F.col("joined").cast("string"))), "text")
+    pieces = bpe.piece_table(encoded.sparkSession)
+    joined = join_sequences(packed(encoded, items=F.col("ids").cast("array<int>")), pieces)
+    return unpacked(joined.select("row", _spelt_text()), "text")
+
+
+def encode_and_decode(
+    docs: DataFrame, bpe: ByteLevelBpe, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """``decode`` of ``encode``, at less cost: the ids pass between them inside one worker."""
+    joined, id_type = _joined_ids(docs, bpe, broadcast_bytes), bpe.id_type
+
+    def ids_as_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _fill_holes(id_type, batches):
+            yield pa.record_batch({"row": batch.to_struct_array(), "items": batch["ids"]})
+
+    pieces = bpe.piece_table(docs.sparkSession)
+    decoded = join_sequences(joined, pieces, ids_as_items, row_type=_with_ids(joined))
+    return unpacked(decoded.select("row.*", _spelt_text()), "ids", "text")

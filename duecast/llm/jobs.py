@@ -15,6 +15,7 @@ from duecast.llm.pii import replace_pii
 from duecast.llm.search import top_k
 from duecast.llm.token_counts import with_token_counts
 from duecast.operators.frames import spread
+from duecast.session import tuned
 from duecast.sources.folders import escape_glob
 from duecast.sources.inputs import read_parquet
 from duecast.sources.scratch import scratch_folder, stored
@@ -32,8 +33,8 @@ MAX_EPOCHS = 2
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The table ``<source>/<name>.parquet``."""
-    return read_parquet(spark, f"{escape_glob(str(source))}/{name}.parquet")
+    """The table ``<source>/<name>.parquet``, in a session that is ``tuned`` for wide rows."""
+    return read_parquet(tuned(spark), f"{escape_glob(str(source))}/{name}.parquet")
 
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
@@ -109,15 +110,12 @@ def byte_level_bpe(path: str | None = None) -> bpe.ByteLevelBpe:
 
 def bpe_round_trip(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of its ids and text."""
-    tokenizer = byte_level_bpe(model)
-    encoded = bpe.encode(_documents(spark, source), tokenizer).selectExpr(
+    return bpe.encode_and_decode(_documents(spark, source), byte_level_bpe(model)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
-        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
-        "ids",
+        "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
     )
-    decoded = bpe.decode(encoded, tokenizer)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def even_start(rank: int, source: str | None) -> Sequence[float]:
@@ -157,7 +155,7 @@ def pii_key(spark: SparkSession) -> str:
 
 
 def pii_surrogates(spark: SparkSession, source: str) -> DataFrame:
-    """Each text with surrogates for its personal data, and how many mentions of which kinds it has."""
+    """Each text with surrogates for its personal data, and the number and kinds of its mentions."""
     replaced = replace_pii(_documents(spark, source), pii_key(spark))
     return replaced.withColumn("pii_kinds", F.array_join("pii_kinds", ","))
 
@@ -170,5 +168,5 @@ def archive_pages(spark: SparkSession, source: str, output: str | None = None) -
     archive = output or scratch_folder(spark)
     warc.write_archive(read_table(spark, source, "pages"), archive)
     return warc.read_archive(spark, archive, payloads=False).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
