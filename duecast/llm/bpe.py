@@ -1,6 +1,6 @@
 """Byte-level BPE through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words and counts them, and the tokenizer sees each distinct word of the
+Tasks split the texts into words, Spark counts them, and the tokenizer sees each distinct word of a
 corpus once. The ids are then joined back to the words' positions. The most frequent words, as many
 as fit a byte budget, are broadcast and join where the text lies; that takes every hot key out of
 the shuffle. Only the rare words travel to their ids, and then fill the holes they left behind.
@@ -8,32 +8,28 @@ the shuffle. Only the rare words travel to their ids, and then fill the holes th
 
 import json
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
-from duecast.llm.batches import bounds_of, chunks
+from duecast.llm.batches import binary_array, bounds_of, chunks
+from duecast.llm.bpe_words import bpe_words
 from duecast.llm.columns import packed, unpacked, whole_text
 from duecast.llm.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES
 from duecast.llm.sequence_join import join_sequences
+from duecast.session import tuned
 from duecast.sources.scratch import stored
 
-# Unicode's white space.
-_SPACE = r"\t-\r \x85\xA0  -     　"
-# A word ends only where the byte-level pre-tokenizer cuts too, whichever Unicode version either
-# side knows: between a letter and an ASCII character that is none, or where white space begins.
-# The tokenizer makes any finer cuts itself.
-_WORD = rf" ?\p{{L}}++(?![^\x00-\x7F])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"
 # The bytes that stand for themselves in a byte-level vocabulary. The rest follow from U+0100.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -68,7 +64,7 @@ class ByteLevelBpe:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and all(
-                re.fullmatch(r"[^\w\s]\S*", token["content"])
+                len(bpe_words(pa.array([token["content"]])).values) == 1
                 and not (token["lstrip"] or token["rstrip"] or token["single_word"])
                 for token in settings["added_tokens"]
             )
@@ -80,8 +76,10 @@ class ByteLevelBpe:
         return spark.createDataFrame(pa.table({"item": ids, "value": list(self.pieces.values())}))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(_WORD), 0)
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = bpe_words(batch["text"]).values.value_counts()
+        yield pa.record_batch(counts.flatten(), ["item", "occurrences"])
 
 
 def word_table(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
@@ -94,10 +92,13 @@ def word_table(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
         tokenizer = Tokenizer.from_buffer(definition)
         for words in batches:
             encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-            yield pa.array([np.array(word.ids, id_type).tobytes() for word in encoded], pa.binary())
+            ids = [word.ids for word in encoded]
+            packed_ids = np.fromiter(chain.from_iterable(ids), id_type)
+            yield binary_array(packed_ids, id_type.itemsize * bounds_of(list(map(len, ids))))
 
-    words = docs.select(F.explode(_words()).alias("item"))
-    counted = words.groupBy("item").agg(F.count("*").alias("occurrences"))
+    texts = docs.select(whole_text().alias("text"))
+    words = texts.mapInArrow(_count_words, "item string, occurrences long")
+    counted = words.groupBy("item").agg(F.sum("occurrences").alias("occurrences"))
     return counted.withColumn("value", word_ids("item"))
 
 
@@ -111,27 +112,53 @@ def _fits_broadcast(table: DataFrame, budget: int) -> Column:
     return F.col("occurrences") > int(too_many.max(initial=0))
 
 
+def _rare_words(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """A row's other columns for each word of its ``text`` that ``frequent`` lacks."""
+    known = frequent.select("item").toArrow()["item"].combine_chunks()
+
+    def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = bpe_words(batch["text"])
+            bounds = words.offsets.to_numpy()
+            rare = np.flatnonzero(pc.invert(pc.is_in(words.values, known)))
+            owners = np.searchsorted(bounds, rare, "right") - 1
+            found = batch.drop_columns("text").take(owners)
+            found = found.append_column("position", pa.array(rare - bounds[owners]))
+            yield found.append_column("item", words.values.take(rare))
+
+    schema = f"{rows.drop('text').schema.toDDL()}, position long, item string"
+    return rows.mapInArrow(rare_words, schema)
+
+
+def _words_as_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"row": batch["row"], "items": bpe_words(batch["text"])})
+
+
 def _joined_ids(docs: DataFrame, bpe: ByteLevelBpe, broadcast_bytes: int) -> DataFrame:
     """Per ``row``: the ``joined`` ids of its frequent words, and ``holes`` with ``fillings``."""
+    tuned(docs.sparkSession)
     table = stored(word_table(docs, bpe))
     is_frequent = _fits_broadcast(table, broadcast_bytes)
     frequent, rare = (table.where(c).select("item", "value") for c in (is_frequent, ~is_frequent))
 
-    document = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # Equal texts have equal fillings; the id only keeps copies from gathering in one task.
+    key = {"id_hash": F.hash("doc_id"), "text_hash": F.xxhash64("text")}
+    rows = packed(docs, **key, text=whole_text())
     fillings = stored(
-        docs.select(document.alias("document"), F.posexplode(_words()).alias("position", "item"))
-        .join(F.broadcast(frequent), "item", "left_anti")
+        _rare_words(rows.drop("row"), frequent)
         .join(rare.hint("merge"), "item")
-        .groupBy("document")
+        .repartition(*key)
+        .groupBy(*key)
         .agg(F.sort_array(F.collect_set(F.struct("position", "value")))["value"].alias("fillings"))
     )
-    rows = packed(docs, document=document, items=_words())
-    carried = F.struct("document", F.col("row").dropFields("text").alias("row"))
-    with_holes = join_sequences(rows.select(carried.alias("row"), "items"), frequent, compress=True)
+    carried = F.struct(*key, F.col("row").dropFields("text").alias("row"))
+    rows = rows.select(carried.alias("row"), "text")
+    with_holes = join_sequences(rows, frequent, _words_as_items, compress=True)
     # With few or no fillings Spark would skip this shuffle, and every task would then start the
     # Python workers of the steps before it and after it at once.
-    paired = with_holes.select("row.*", "joined", "holes").repartition("document")
-    return paired.join(fillings, "document", "left")
+    paired = with_holes.select("row.*", "joined", "holes").repartition(*key)
+    return paired.join(fillings, list(key), "left")
 
 
 def _fill_holes(id_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 from duecast.llm.batches import binary_array, bounds_of, raw_bytes, slices, whole_groups
 from duecast.session import tuned
 
-_BLOCK_ITEMS = 1 << 20
+_BLOCK_ITEMS = 1_400_000
 _BLOCK_SLOT = -1
 
 Step = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]

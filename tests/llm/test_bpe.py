@@ -11,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents
 
 # Fragments at whose borders the pre-tokenizer's rules change; the texts made of them are nonsense.
 FRAGMENTS = [
-    *"aZé東𐐀𞤀1²٣_.,!<|>'’-😀\u0301\x00\x1c\x7f\u180e\u200b\ufeff\U00031350",
+    *"aZéà×÷Ā東𐐀𞤀1²٣_.,!<|>'’-😀\u0301\x00\x1c\x7f\u180e\u200b\ufeff\U00031350",
     *" \n\t\r\x0b\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000",
     *[" ", "  ", "'s", "'ll", "'T", "the", "<|endoftext|>", "endoftext"],
 ]
