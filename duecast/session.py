@@ -19,7 +19,7 @@ QUERY_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A batch for Python exists in several copies outside the heap; at 64 MB they outgrow a core's
     # share of memory. Only rows as wide as documents reach this bound.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 STARTUP_SETTINGS = {
