@@ -1,5 +1,6 @@
 """Arrow data inside a task: its raw buffers, pieces of bounded size, and runs of equal keys."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -46,6 +47,18 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices(raw_bytes(texts)[1], size)
 
 
+def frugally[T](batches: Iterable[T]) -> Iterator[T]:
+    """The same batches; after each, the memory that is free again goes back to the system.
+
+    Spark reuses its Python workers in turn, so otherwise each would keep the peak of every step.
+    """
+    trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", lambda padding: None)
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        trim_heap(0)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], group_starts: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
-from duecast.llm.batches import binary_array, bounds_of, chunks
+from duecast.llm.batches import binary_array, bounds_of, chunks, frugally
 from duecast.llm.bpe_words import bpe_words
 from duecast.llm.columns import packed, unpacked, whole_text
 from duecast.llm.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES
@@ -77,7 +77,7 @@ class ByteLevelBpe:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in frugally(batches):
         counts = bpe_words(batch["text"]).values.value_counts()
         yield pa.record_batch(counts.flatten(), ["item", "occurrences"])
 
@@ -90,7 +90,7 @@ def word_table(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     def word_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(definition)
-        for words in batches:
+        for words in frugally(batches):
             encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
             ids = [word.ids for word in encoded]
             packed_ids = np.fromiter(chain.from_iterable(ids), id_type)
@@ -117,7 +117,7 @@ def _rare_words(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     known = frequent.select("item").toArrow()["item"].combine_chunks()
 
     def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in frugally(batches):
             words = bpe_words(batch["text"])
             bounds = words.offsets.to_numpy()
             rare = np.flatnonzero(pc.invert(pc.is_in(words.values, known)))
@@ -131,7 +131,7 @@ def _rare_words(rows: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def _words_as_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in frugally(batches):
         yield pa.record_batch({"row": batch["row"], "items": bpe_words(batch["text"])})
 
 
@@ -163,7 +163,7 @@ def _joined_ids(docs: DataFrame, bpe: ByteLevelBpe, broadcast_bytes: int) -> Dat
 
 def _fill_holes(id_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor()
-    for batch in (batch[part] for batch in batches for part in chunks(batch["joined"])):
+    for batch in (batch[part] for batch in batches for part in chunks(batch["joined"], 1 << 20)):
         filled = []
         for row in batch.select(["joined", "holes", "fillings"]).to_pylist():
             joined = decompressor.decompress(row["joined"])

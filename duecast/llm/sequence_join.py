@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
-from duecast.llm.batches import binary_array, bounds_of, raw_bytes, slices, whole_groups
+from duecast.llm.batches import binary_array, bounds_of, frugally, raw_bytes, slices, whole_groups
 from duecast.session import tuned
 
-_BLOCK_ITEMS = 1_400_000
+_BLOCK_ITEMS = 800_000
 _BLOCK_SLOT = -1
 
 Step = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -40,7 +40,6 @@ def _distinct_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 "block": pa.concat_arrays([block, pa.nulls(len(distinct), block.type)]),
             }
             yield pa.record_batch(columns)
-            pa.default_memory_pool().release_unused()
 
 
 def _block_starts(batch: pa.RecordBatch) -> np.ndarray:
@@ -80,13 +79,12 @@ def join_sequences(
     """
 
     def distinct_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _distinct_items(prepare(batches))
+        return frugally(_distinct_items(prepare(batches)))
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, _block_starts):
+        for batch in frugally(whole_groups(batches, _block_starts)):
             for start, end in pairwise([0, *_block_starts(batch)[1:], len(batch)]):
                 yield _assemble(batch[start:end], compress)
-            pa.default_memory_pool().release_unused()
 
     tuned(rows.sparkSession)
     slots = StructType().add("item", table.schema["item"].dataType)
