@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecast.cli import main
 from duecast.llm import bpe, jobs, mixing
 from duecast.llm.columns import packed, unpacked
 from duecast.llm.near_duplicates import drop_near_duplicates
@@ -87,3 +88,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duecast.llm import bpe, mixing, toxicity, warc
 from duecast.llm.chosen_path import Similarity
 from duecast.llm.licenses import scan_licenses
+from duecast.llm.merkle import with_fingerprints
 from duecast.llm.near_duplicates import duplicate_groups
 from duecast.llm.pii import replace_pii
 from duecast.llm.search import top_k
@@ -48,9 +49,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def token_counts(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+def token_counts(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """The number of unigram tokens in each document, over the pieces of a SentencePiece file."""
-    model = model or tokenizer_file("piece_bpe_32k.model")
+    model = tokenizer or tokenizer_file("piece_bpe_32k.model")
     return with_token_counts(_documents(spark, source), model).select("doc_id", "n_tokens")
 
 
@@ -66,6 +67,11 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's Merkle tree and its root; keep them to locate edits in a later crawl."""
+    return with_fingerprints(_documents(spark, source)).select("doc_id", "fingerprint", "tree")
+
+
 def toxicity_model(spark: SparkSession, source: str) -> toxicity.ToxicityModel:
     """The classifier chain, trained on the documents that the folder's labels cover."""
     labels = read_table(spark, source, "labels").select("doc_id", "toxic")
@@ -108,9 +114,9 @@ def byte_level_bpe(path: str | None = None) -> bpe.ByteLevelBpe:
     return bpe.ByteLevelBpe(path or tokenizer_file("byte_bpe_50k.json"))
 
 
-def bpe_round_trip(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of its ids and text."""
-    return bpe.encode_and_decode(_documents(spark, source), byte_level_bpe(model)).selectExpr(
+    return bpe.encode_and_decode(_documents(spark, source), byte_level_bpe(tokenizer)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",
@@ -160,13 +166,30 @@ def pii_surrogates(spark: SparkSession, source: str) -> DataFrame:
     return replaced.withColumn("pii_kinds", F.array_join("pii_kinds", ","))
 
 
-def archive_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def archive_pages(spark: SparkSession, source: str, archive: str | None = None) -> DataFrame:
     """Write the pages as a web archive, and describe each record as it is read back.
 
-    Without ``output``, the archive lasts as long as the application.
+    Without a folder for the ``archive``, it lasts as long as the application.
     """
-    archive = output or scratch_folder(spark)
+    archive = archive or scratch_folder(spark)
     warc.write_archive(read_table(spark, source, "pages"), archive)
     return warc.read_archive(spark, archive, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        token_counts,
+        nearest_vectors,
+        fingerprints,
+        toxicity_scores,
+        license_report,
+        bpe_round_trip,
+        curriculum_mix,
+        near_duplicate_groups,
+        pii_surrogates,
+        archive_pages,
+    )
+}

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from duecast.cli import main
 from duecast.llm import jobs, statements
 from duecast.llm.licenses import LicenseScanner
 from duecast.sources.scratch import stored
@@ -88,10 +89,13 @@ def test_the_mix_meets_its_capped_targets(spark, folder):
     assert ((totals.taken - totals.target).abs() <= totals.largest / 2).all()
 
 
-@pytest.mark.parametrize("job", [jobs.token_counts, jobs.toxicity_scores, jobs.pii_surrogates])
-def test_a_job_has_a_row_for_each_document(spark, odd_corpus, job):
+@pytest.mark.parametrize(
+    "command", ["token_counts", "fingerprints", "toxicity_scores", "pii_surrogates"]
+)
+def test_a_command_saves_a_row_for_each_document(spark, odd_corpus, tmp_path, command):
+    main([command, odd_corpus, "--save", str(tmp_path / "result.parquet")], jobs.JOBS)
     ids = read_table(odd_corpus, "documents")["doc_id"].to_pylist()
-    assert sorted(row.doc_id for row in job(spark, odd_corpus).collect()) == sorted(ids)
+    assert sorted(read_table(tmp_path, "result")["doc_id"].to_pylist()) == sorted(ids)
 
 
 def test_round_trip_digests_are_those_of_the_library(spark, odd_corpus):
