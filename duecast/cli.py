@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from duecast.operators.quality import RowWindow
 from duecast.plans.catalog import JOBS
@@ -17,7 +17,7 @@ def _row_window(text: str) -> RowWindow:
     return RowWindow(*(int(bound) for bound in text.removesuffix("..").split("..")))
 
 
-# How each optional parameter of a job is given on the command line.
+# How the optional parameters of jobs are given on the command line; any other is plain text.
 _OPTIONS = {
     "output": {"help": "folder for the job's tables; without it they are not kept"},
     "model": {"help": "folder of an exported model, to use instead of the deployed one"},
@@ -32,32 +32,33 @@ _OPTIONS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("duecast", description="Credit-default analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("source", help="folder of the input tables, or catalog:SCHEMA")
         command.add_argument("--save", help="new folder for the whole result, instead of a preview")
         options = list(inspect.signature(job).parameters)[2:]
         for option in options:
-            command.add_argument(f"--{option}", default=argparse.SUPPRESS, **_OPTIONS[option])
+            settings = _OPTIONS.get(option, {})
+            command.add_argument(f"--{option}", default=argparse.SUPPRESS, **settings)
         if "output" in options:
             command.add_argument("--schema", help="catalog schema for views of the output tables")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, and show or save its result. A failed job ends the process with an error."""
-    parser = _parser()
+    parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
-    job, save, schema = JOBS[options.pop("job")], options.pop("save"), options.pop("schema", None)
+    job, save, schema = jobs[options.pop("job")], options.pop("save"), options.pop("schema", None)
     if schema and "output" not in options:
         parser.error("--schema needs --output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("duecast").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(), options.pop("source"), **options)
     if schema:
         TableStore(result.sparkSession, options["output"]).register_views(schema)
     if save:
