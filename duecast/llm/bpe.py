@@ -90,6 +90,8 @@ def word_table(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     def word_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(definition)
+        # Its cache of words is no use for distinct ones, and would outlive the task in the worker.
+        tokenizer.model._resize_cache(0)
         for words in frugally(batches):
             encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
             ids = [word.ids for word in encoded]
