@@ -6,9 +6,8 @@ splits, and the contributions are worked out for all 256 ways to answer them. A
 one byte per record and group, and holds one table at a time, however large the model is.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -63,14 +62,13 @@ def _groups(trees: Iterable[Tree]) -> Iterator[tuple[list[Split], list[_Leaf]]]:
         yield sorted(splits), leaves
 
 
-@cache
 def _quadrature(players: int) -> tuple[np.ndarray, np.ndarray]:
     """Points and weights on [0, 1] that integrate polynomials of degree < ``players`` exactly."""
     points, weights = np.polynomial.legendre.leggauss((players + 1) // 2)
     return (points + 1) / 2, weights / 2
 
 
-def _tabulate(splits: list[Split], leaves: list[_Leaf]) -> _Table:
+def _tabulate(splits: list[Split], leaves: list[_Leaf], quadrature: Callable) -> _Table:
     """Solve the game of each leaf for every set of answers.
 
     A leaf is reached with a product of one factor per feature: 0 or 1 if the feature is known,
@@ -90,7 +88,7 @@ def _tabulate(splits: list[Split], leaves: list[_Leaf]) -> _Table:
 
     gain = known - unknown
     others = np.zeros_like(known)
-    for point, weight in zip(*_quadrature(len(features))):
+    for point, weight in zip(*quadrature(len(features))):
         factors = unknown + point * gain
         others += weight * factors.prod(axis=1, keepdims=True) / factors
     values = np.array([leaf.value for leaf in leaves])
@@ -106,7 +104,10 @@ def base_value(trees: Iterable[Tree]) -> float:
 def contributions(trees: Iterable[Tree], batch: np.ndarray) -> np.ndarray:
     """Each feature's contribution to each record's log-odds, in the shape of ``batch``."""
     totals = np.zeros(batch.shape)
-    for table in starmap(_tabulate, _groups(trees)):
+    # A function cached at the top of the module could not be shipped with the tasks.
+    quadrature = cache(_quadrature)
+    for splits, leaves in _groups(trees):
+        table = _tabulate(splits, leaves, quadrature)
         answers = np.zeros(batch.shape[1], np.min_scalar_type(table.values.shape[1] - 1))
         for feature, threshold in reversed(table.splits):
             answers += answers

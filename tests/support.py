@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
+import subprocess
+import sys
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.plans.sql import statement
@@ -119,6 +122,12 @@ def upload_rows_by_side(folder: str, scratch: Path) -> dict[str, int]:
     return {row["side"]: row["records"] for row in in_duckdb(book, "class_balance").to_pylist()}
 
 
+def assert_loads_without_the_package(task_code) -> None:
+    """Unpickle in an isolated interpreter, which stands for an executor that lacks this library."""
+    command = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(command, input=cloudpickle.dumps(task_code), check=True)
+
+
 def selected(request, parameter: str) -> list:
     """The values of a parameter among the tests of the requesting module that are to run."""
     tests = (test for test in request.session.items if test.module is request.module)

@@ -12,7 +12,13 @@ from duecast.plans import scoring
 from duecast.schema import BRONZE_COLUMNS, FEATURES
 from duecast.sources.inputs import Inputs
 from tests.odd_tables import EDGE_ACCOUNTS
-from tests.support import arrow_table, deliver, in_duckdb, read_table
+from tests.support import (
+    arrow_table,
+    assert_loads_without_the_package,
+    deliver,
+    in_duckdb,
+    read_table,
+)
 
 
 def worth(tree: Tree, record, known, node=0) -> float:
@@ -78,6 +84,10 @@ def test_200_full_trees_of_depth_8_can_be_explained():
     assert explained == pytest.approx(trees.margins(model, batch), abs=1e-9)
 
 
+def test_the_explaining_code_travels_with_its_tasks():
+    assert_loads_without_the_package(shapley.contributions)
+
+
 @pytest.fixture(scope="module")
 def book(small_tables, tmp_path_factory):
     """Ordinary and edge accounts under ids of their own, and the smallest deployed trees."""
