@@ -1,22 +1,25 @@
 """The jobs against their SQL, and the pipeline. The odd tables are made up for the tests."""
 
-import os
-import subprocess
-import sys
 from hashlib import sha256
 
 import pyarrow as pa
 import pytest
-from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from duecast.cli import main
 from duecast.llm import jobs, statements
 from duecast.llm.licenses import LicenseScanner
+from duecast.llm.token_counts import count_tokens
 from duecast.sources.scratch import stored
 from tests.llm.support import ODD_TEXTS, document_table, prose, run_sql
-from tests.support import assert_same_rows, deliver, read_table, selected
+from tests.support import (
+    assert_loads_without_the_package,
+    assert_same_rows,
+    deliver,
+    read_table,
+    selected,
+)
 
 STATED = {
     "nearest_vectors": statements.NEAREST_VECTORS,
@@ -139,9 +142,5 @@ def test_the_pipeline_runs_on_empty_tables(spark, small_tables, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
-def test_task_code_needs_no_installed_package(tmp_path):
-    shipped = cloudpickle.dumps(LicenseScanner([("a", "b c")], [], 0.5, 1))
-    script = "import pickle, sys; pickle.load(sys.stdin.buffer)"
-    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    command = [sys.executable, "-c", script]
-    subprocess.run(command, input=shipped, cwd=tmp_path, env=environment, check=True)
+def test_task_code_needs_no_installed_package():
+    assert_loads_without_the_package([LicenseScanner, count_tokens])
