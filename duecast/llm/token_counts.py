@@ -128,7 +128,8 @@ class TrieLevel(NamedTuple):
         totals = forward + last_piece
         best = np.arange(len(edges)), totals.argmax(axis=1)
         is_unknown &= best[1] == totals.shape[1] - 1
-        added = np.where(is_unknown, model.unknown_tokens(characters, self.ends_unknown[parents]), 1)
+        if_unknown = model.unknown_tokens(characters, self.ends_unknown[parents])
+        added = np.where(is_unknown, if_unknown, 1)
         return TrieLevel(
             np.column_stack([forward, totals[best]]),
             np.column_stack([tokens, tokens[best] + added]),
@@ -161,7 +162,8 @@ def terminal_counts(model: UnigramModel, pre_tokens: pa.Array) -> np.ndarray:
     """The token count of each distinct pre-token. All are inserted together, level by level."""
     pre_tokens = pre_tokens.cast(pa.string())
     lengths = pc.utf8_length(pre_tokens).to_numpy()
-    characters = np.frombuffer(raw_bytes(pre_tokens)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    end_to_end = raw_bytes(pre_tokens)[0].tobytes().decode()
+    characters = np.frombuffer(end_to_end.encode("utf-32-le"), "<u4")
     starts, counts = bounds_of(lengths), np.zeros(len(lengths), np.int64)
     for word in np.flatnonzero(lengths > _TRIE_DEPTH):
         counts[word] = _count_alone(model, pre_tokens[word].as_py())
