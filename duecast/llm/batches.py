@@ -47,16 +47,21 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices(raw_bytes(texts)[1], size)
 
 
+def release_memory() -> None:
+    """Give the memory that this process has freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim_heap(0)
+
+
 def frugally[T](batches: Iterable[T]) -> Iterator[T]:
-    """The same batches; after each, the memory that is free again goes back to the system.
+    """The same batches, with memory released after each.
 
     Spark reuses its Python workers in turn, so otherwise each would keep the peak of every step.
     """
-    trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", lambda padding: None)
     for batch in batches:
         yield batch
-        pa.default_memory_pool().release_unused()
-        trim_heap(0)
+        release_memory()
 
 
 def whole_groups(

@@ -59,7 +59,7 @@ class Features(NamedTuple):
         """The matrix of the given columns, numbered in their order."""
         numbers = np.zeros(FEATURES, np.int32)
         numbers[columns] = np.arange(1, len(columns) + 1)
-        kept = np.flatnonzero(numbers[self.columns])
+        kept = np.flatnonzero((numbers > 0)[self.columns])
         renumbered = numbers[self.columns[kept]] - 1
         return Features(self.count, self.rows[kept], renumbered, self.values[kept])
 
@@ -118,7 +118,9 @@ def _fit_link(
         return Link(np.empty(0, np.int32), np.empty(0), never)
     groups = (used * (1 + labels)).astype(np.int8)[features.rows]
     columns, hits = np.unique(features.columns[groups == 2], return_counts=True)
-    misses = np.bincount(features.columns[groups == 1], minlength=FEATURES)[columns]
+    misses = np.zeros(FEATURES, np.int32)
+    np.add.at(misses, features.columns[groups == 1], np.int32(1))
+    misses = misses[columns]
     odds = ((used & labels).sum() + 1) / ((used & ~labels).sum() + 1)
     lift = (hits + 0.5) / (misses * odds + 0.5)
     columns, scales = columns[lift >= _MIN_LIFT], np.log(lift[lift >= _MIN_LIFT])

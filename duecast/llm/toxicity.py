@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.llm.batches import chunks
+from duecast.llm.batches import binary_array, chunks, release_memory
 from duecast.llm.classifier_chain import FEATURES, Features, Link, fit_chain, predict_chain
 from duecast.llm.columns import whole_text
 from duecast.sources.scratch import stored
@@ -66,11 +66,24 @@ def _feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in (batch[part] for batch in batches for part in chunks(batch["text"])):
         features = Features.of(batch["text"])
         bounds = np.searchsorted(features.rows, np.arange(len(batch) + 1))
-        columns, values = (pa.ListArray.from_arrays(bounds, own) for own in features[2:])
+        columns, values = (binary_array(own, own.itemsize * bounds) for own in features[2:])
         rows = batch.drop_columns("text")
         yield rows.append_column("columns", columns).append_column("values", values)
 
 
+def _training_set(sample: DataFrame) -> tuple[Features, np.ndarray, np.ndarray]:
+    """The sample's features, labels and draws, fetched a partition at a time to spare memory."""
+    schema = "draw long, labels array<boolean>, columns binary, values binary"
+    rows = sorted(stored(sample.mapInArrow(_feature_rows, schema)).toLocalIterator())
+    columns = np.frombuffer(b"".join(row["columns"] for row in rows), np.int32)
+    values = np.frombuffer(b"".join(row["values"] for row in rows), np.float32)
+    lengths = [len(row["columns"]) // columns.itemsize for row in rows]
+    owners = np.repeat(np.arange(len(rows), dtype=np.int32), lengths)
+    labels = np.array([row.labels for row in rows], bool)
+    draws = np.array([row.draw for row in rows], np.int64)
+    return Features(len(rows), owners, columns, values), labels, draws
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -92,17 +105,11 @@ def train(
     categories = categories or refined_categories()
     targets = F.array(*(F.coalesce(c.cast("boolean"), F.lit(False)) for c in categories.values()))
     sample = _sample(docs, labels, targets, max_rows, max_characters)
-    schema = "draw long, labels array<boolean>, columns array<int>, values array<float>"
-    rows = sample.mapInArrow(_feature_rows, schema).toArrow().sort_by("draw")
-
-    def flat(name: str) -> np.ndarray:
-        return rows[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-
-    lengths = rows["columns"].combine_chunks().value_lengths().to_numpy()
-    owners = np.repeat(np.arange(len(rows), dtype=np.int32), lengths)
-    features = Features(len(rows), owners, flat("columns"), flat("values"))
-    labelled = flat("labels").reshape(-1, len(categories))
-    links, _ = fit_chain(features, labelled, rows["draw"].to_numpy() % folds)
+    features, labelled, draws = _training_set(sample)
+    release_memory()
+    links, _ = fit_chain(features, labelled.reshape(-1, len(categories)), draws % folds)
+    del features
+    release_memory()
     return ToxicityModel(tuple(categories), links)
 
 
