@@ -2,6 +2,7 @@
 
 import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -64,6 +65,22 @@ def frugally[T](batches: Iterable[T]) -> Iterator[T]:
         release_memory()
 
 
+def frugal[T, U](
+    step: Callable[[Iterable[T]], Iterator[U]],
+) -> Callable[[Iterable[T]], Iterator[U]]:
+    """A task's step that leaves its worker small: memory is released once its variables are gone.
+
+    Idle workers stay alive, and count against their executor's memory during all later steps.
+    """
+
+    @wraps(step)
+    def run(batches: Iterable[T]) -> Iterator[U]:
+        yield from step(batches)
+        release_memory()
+
+    return run
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], group_starts: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:

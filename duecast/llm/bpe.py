@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
-from duecast.llm.batches import binary_array, bounds_of, chunks, frugally
+from duecast.llm.batches import binary_array, bounds_of, chunks, frugal, frugally
 from duecast.llm.bpe_words import bpe_words
 from duecast.llm.columns import packed, unpacked, whole_text
 from duecast.llm.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES
@@ -76,6 +76,7 @@ class ByteLevelBpe:
         return spark.createDataFrame(pa.table({"item": ids, "value": list(self.pieces.values())}))
 
 
+@frugal
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in frugally(batches):
         counts = bpe_words(batch["text"]).values.value_counts()
@@ -87,6 +88,7 @@ def word_table(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     definition, id_type = bpe.definition, bpe.id_type
 
     @F.arrow_udf("binary")
+    @frugal
     def word_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(definition)
@@ -118,6 +120,7 @@ def _rare_words(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     """A row's other columns for each word of its ``text`` that ``frequent`` lacks."""
     known = frequent.select("item").toArrow()["item"].combine_chunks()
 
+    @frugal
     def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in frugally(batches):
             words = bpe_words(batch["text"])

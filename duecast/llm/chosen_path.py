@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.llm.batches import raw_bytes, run_starts, whole_keys
+from duecast.llm.batches import frugal, raw_bytes, run_starts, whole_keys
 from duecast.llm.joins import broadcast_if_fits
 from duecast.llm.minhash import SKETCH_BITS, TOKENS, lowest_reachable, sketch_distance
 from duecast.sources.scratch import stored
@@ -159,6 +159,7 @@ def candidate_groups(signatures: DataFrame, similarity: Similarity) -> DataFrame
 
     leaf_rows, radius = similarity.leaf_rows, similarity.sketch_radius
 
+    @frugal
     def resolve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_resolve(batch, leaf_rows, radius) for batch in whole_keys(batches, "node"))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.llm.batches import binary_array, chunks, run_starts, whole_keys
+from duecast.llm.batches import binary_array, chunks, frugal, run_starts, whole_keys
 from duecast.llm.chosen_path import Similarity, candidate_groups, sketch_rows
 from duecast.llm.columns import packed, unpacked, whole_text
 from duecast.llm.components import connected_components
@@ -31,6 +31,7 @@ _LEAVES_PER_BLOCK = 4
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     width, seed = similarity.shingle_words, similarity.seed
 
+    @frugal
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[part] for batch in batches for part in chunks(batch["text"])):
             sets = ShingleSets.of(batch["text"], width)
@@ -61,6 +62,7 @@ def _confirmed_links(cells: DataFrame, texts: DataFrame, similarity: Similarity)
     """Compare the full sets in each ``cell``; link each document to the first that it reaches."""
     width, threshold = similarity.shingle_words, similarity.exact_threshold
 
+    @frugal
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_keys(batches, "cell"):
             parts = (batch["text"][part] for part in chunks(batch["text"]))
@@ -117,6 +119,7 @@ def _outsider_cells(divided: DataFrame, sketches: DataFrame, similarity: Similar
     """
     rows, radius = _LEAVES_PER_BLOCK * similarity.leaf_rows, similarity.sketch_radius
 
+    @frugal
     def near_another_component(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_keys(batches, "cell"):
             bits, components = sketch_rows(batch), batch["component_id"].to_numpy()

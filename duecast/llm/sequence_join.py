@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
-from duecast.llm.batches import binary_array, bounds_of, frugally, raw_bytes, slices, whole_groups
+from duecast.llm.batches import (
+    binary_array,
+    bounds_of,
+    frugal,
+    frugally,
+    raw_bytes,
+    slices,
+    whole_groups,
+)
 from duecast.session import tuned
 
 _BLOCK_ITEMS = 800_000
@@ -78,9 +86,11 @@ def join_sequences(
     offsets in them of the items that the table lacks.
     """
 
+    @frugal
     def distinct_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return frugally(_distinct_items(prepare(batches)))
 
+    @frugal
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in frugally(whole_groups(batches, _block_starts)):
             for start, end in pairwise([0, *_block_starts(batch)[1:], len(batch)]):

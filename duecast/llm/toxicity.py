@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.llm.batches import binary_array, chunks, release_memory
+from duecast.llm.batches import binary_array, chunks, frugal, release_memory
 from duecast.llm.classifier_chain import FEATURES, Features, Link, fit_chain, predict_chain
 from duecast.llm.columns import whole_text
 from duecast.sources.scratch import stored
@@ -62,6 +62,7 @@ def _sample(
     return sample.where(F.col("draw") < int(beyond[0])) if len(beyond) else sample
 
 
+@frugal
 def _feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (batch[part] for batch in batches for part in chunks(batch["text"])):
         features = Features.of(batch["text"])
@@ -117,6 +118,7 @@ def _probabilities(model: ToxicityModel) -> Column:
     categories, links = model
 
     @F.arrow_udf(", ".join(f"`{name}` double" for name in categories))
+    @frugal
     def chain_probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         wanted = np.zeros(FEATURES, bool)
         for link in links:
