@@ -136,7 +136,7 @@ def _rare_words(rows: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def _words_as_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in frugally(batches):
+    for batch in (batch[part] for batch in batches for part in chunks(batch["text"], 1100 << 10)):
         yield pa.record_batch({"row": batch["row"], "items": bpe_words(batch["text"])})
 
 
@@ -168,7 +168,7 @@ def _joined_ids(docs: DataFrame, bpe: ByteLevelBpe, broadcast_bytes: int) -> Dat
 
 def _fill_holes(id_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor()
-    for batch in (batch[part] for batch in batches for part in chunks(batch["joined"], 1 << 20)):
+    for batch in (batch[part] for batch in batches for part in chunks(batch["joined"], 320 << 10)):
         filled = []
         for row in batch.select(["joined", "holes", "fillings"]).to_pylist():
             joined = decompressor.decompress(row["joined"])

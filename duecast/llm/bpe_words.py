@@ -10,7 +10,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from duecast.llm.batches import binary_array, raw_bytes
+from duecast.llm.batches import binary_array, chunks, raw_bytes
 
 _LETTER, _SPACE, _PUNCTUATION = 1, 2, 3
 _MEMBERS = {
@@ -27,10 +27,17 @@ _KINDS = bytes(
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 _ACCENTED = 0xC3
 _OPERATORS = (0x97, 0xB7)
+# Finding the cuts takes about ten times the memory of the text, so it is done in parts.
+_PART_BYTES = 256 << 10
 
 
 def bpe_words(texts: pa.Array) -> pa.ListArray:
     """The words of each text, which put together give the text again."""
+    parts = [texts[part] for part in chunks(texts, _PART_BYTES)] or [texts]
+    return pa.concat_arrays(list(map(_words, parts)))
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
     data, bounds = raw_bytes(texts)
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     places = np.flatnonzero((kinds[1:] >= _SPACE) & (kinds[:-1] != _SPACE)) + 1

@@ -25,6 +25,7 @@ _SHORT_TEXT_WORDS = 100
 _MIN_LIFT = 6.0
 _PENALTY = 0.1
 _STEPS, _MEMORY = 200, 10
+_ENTRIES_AT_ONCE = 1 << 18
 
 
 class Features(NamedTuple):
@@ -55,12 +56,20 @@ class Features(NamedTuple):
         values = counts / np.maximum(lengths / _SHORT_TEXT_WORDS, 1)[rows]
         return cls(len(texts), rows, columns, np.log1p(values, dtype=np.float32))
 
+    def occurrences(self, columns: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """For each of the columns, how many of the texts that ``among`` marks have it."""
+        counts = np.zeros(FEATURES, np.min_scalar_type(self.count))
+        for start in range(0, len(self.rows), _ENTRIES_AT_ONCE):
+            part = slice(start, start + _ENTRIES_AT_ONCE)
+            np.add.at(counts, self.columns[part][among[self.rows[part]]], counts.dtype.type(1))
+        return counts[columns]
+
     def project(self, columns: np.ndarray) -> "Features":
         """The matrix of the given columns, numbered in their order."""
-        numbers = np.zeros(FEATURES, np.int32)
+        numbers = np.zeros(FEATURES, np.min_scalar_type(len(columns)))
         numbers[columns] = np.arange(1, len(columns) + 1)
         kept = np.flatnonzero((numbers > 0)[self.columns])
-        renumbered = numbers[self.columns[kept]] - 1
+        renumbered = numbers[self.columns[kept]].astype(np.int32) - 1
         return Features(self.count, self.rows[kept], renumbered, self.values[kept])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
@@ -116,11 +125,8 @@ def _fit_link(
     if not (used & labels).any():
         never = np.append(-np.inf, np.zeros(earlier.shape[1] - 1))
         return Link(np.empty(0, np.int32), np.empty(0), never)
-    groups = (used * (1 + labels)).astype(np.int8)[features.rows]
-    columns, hits = np.unique(features.columns[groups == 2], return_counts=True)
-    misses = np.zeros(FEATURES, np.int32)
-    np.add.at(misses, features.columns[groups == 1], np.int32(1))
-    misses = misses[columns]
+    columns, hits = np.unique(features.columns[(used & labels)[features.rows]], return_counts=True)
+    misses = features.occurrences(columns, used & ~labels)
     odds = ((used & labels).sum() + 1) / ((used & ~labels).sum() + 1)
     lift = (hits + 0.5) / (misses * odds + 0.5)
     columns, scales = columns[lift >= _MIN_LIFT], np.log(lift[lift >= _MIN_LIFT])

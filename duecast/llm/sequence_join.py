@@ -26,7 +26,8 @@ from duecast.llm.batches import (
 )
 from duecast.session import tuned
 
-_BLOCK_ITEMS = 800_000
+# Two workers and the JVM between them each hold a block several times over, for every core.
+_BLOCK_ITEMS = 250_000
 _BLOCK_SLOT = -1
 
 Step = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -38,7 +39,9 @@ def _distinct_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         lengths = batch["items"].value_lengths().fill_null(0).to_numpy()
         for part in slices(bounds_of(lengths), _BLOCK_ITEMS):
             items = batch["items"][part].flatten().dictionary_encode(null_encoding="encode")
-            slots = pa.ListArray.from_arrays(bounds_of(lengths[part]), items.indices)
+            narrowest = pa.from_numpy_dtype(np.min_scalar_type(len(items.dictionary)))
+            slots = items.indices.cast(narrowest)
+            slots = pa.ListArray.from_arrays(bounds_of(lengths[part]), slots)
             block = pa.record_batch({"row": batch["row"][part], "slots": slots})
             block = pa.array([b"".join([block.schema.serialize(), block.serialize()])])
             distinct = items.dictionary

@@ -4,7 +4,9 @@ Spark draws a bounded sample of the labelled documents and turns it into feature
 fitted on that (``classifier_chain``), and every document is then scored where it lies.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.llm.batches import binary_array, chunks, frugal, release_memory
+from duecast.llm.batches import binary_array, bounds_of, chunks, frugal, release_memory
 from duecast.llm.classifier_chain import FEATURES, Features, Link, fit_chain, predict_chain
 from duecast.llm.columns import whole_text
 from duecast.sources.scratch import stored
@@ -73,16 +75,28 @@ def _feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _training_set(sample: DataFrame) -> tuple[Features, np.ndarray, np.ndarray]:
-    """The sample's features, labels and draws, fetched a partition at a time to spare memory."""
+    """The sample's features, labels and draws, in the order of the draws.
+
+    The rows' sizes are fetched first, so that each row can go straight to its place in the matrix.
+    """
     schema = "draw long, labels array<boolean>, columns binary, values binary"
-    rows = sorted(stored(sample.mapInArrow(_feature_rows, schema)).toLocalIterator())
-    columns = np.frombuffer(b"".join(row["columns"] for row in rows), np.int32)
-    values = np.frombuffer(b"".join(row["values"] for row in rows), np.float32)
-    lengths = [len(row["columns"]) // columns.itemsize for row in rows]
-    owners = np.repeat(np.arange(len(rows), dtype=np.int32), lengths)
-    labels = np.array([row.labels for row in rows], bool)
-    draws = np.array([row.draw for row in rows], np.int64)
-    return Features(len(rows), owners, columns, values), labels, draws
+    table = stored(sample.mapInArrow(_feature_rows, schema))
+    table = table.withColumn("key", F.struct("draw", F.xxhash64("labels", "columns", "values")))
+    heads = sorted(table.selectExpr("key", "labels", "length(columns) DIV 4 AS entries").collect())
+    lengths = np.array([head.entries for head in heads], np.int64)
+    bounds, places = bounds_of(lengths), defaultdict(list)
+    for head, (start, end) in zip(heads, pairwise(bounds.tolist())):
+        places[head.key].append(slice(start, end))
+
+    columns, values = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
+    for row in table.select("key", "columns", "values").toLocalIterator():
+        place = places[row.key].pop()
+        columns[place] = np.frombuffer(row["columns"], np.int32)
+        values[place] = np.frombuffer(row["values"], np.float32)
+    owners = np.repeat(np.arange(len(heads), dtype=np.min_scalar_type(len(heads))), lengths)
+    labels = np.array([head.labels for head in heads], bool)
+    draws = np.array([head.key.draw for head in heads], np.int64)
+    return Features(len(heads), owners, columns, values), labels, draws
 
 
 def train(
